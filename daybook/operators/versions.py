@@ -73,3 +73,18 @@ def distinct_with_null(c: Column | str) -> Column:
     """Aggregate: distinct values of a column, counting null as one value."""
     col = _c(c)
     return F.count_distinct(col) + F.max(col.isNull().cast("int"))
+
+
+def duck_latest(source_sql: str, keys: Sequence[str], order_by: Sequence[str], tiebreak: Sequence[str]) -> str:
+    """DuckDB SQL keeping the row :func:`latest_per_key` keeps, for oracle queries.
+
+    ``order_by`` and ``tiebreak`` are SQL expressions ranked descending with
+    nulls lowest, in the order given; ``tiebreak`` must list the source's
+    other columns in the order :func:`latest_per_key` would use them.
+    """
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in list(order_by) + list(tiebreak))
+    part = ", ".join(keys)
+    return (
+        f"SELECT * EXCLUDE (_rank) FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY {part} ORDER BY {order}) AS _rank FROM ({source_sql})) WHERE _rank = 1"
+    )

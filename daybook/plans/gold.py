@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import AMOUNT, amount, line_value
 from daybook.functions.times import utc_date
+from daybook.plans.state import CURRENT_ITEMS_SQL, CURRENT_ORDERS_SQL
 
 CANCELLED = "CANCELLED"
 
@@ -181,3 +182,85 @@ def price_mismatch_items(items: DataFrame, products: DataFrame) -> DataFrame:
         "list_price",
         (charged - F.col("list_price")).cast("decimal(12,2)").alias("diff"),
     )
+
+
+# ------------------------------------------------------------ oracle SQL
+# DuckDB statements over the feed tables registered as views, stating what
+# each report returns; the tests compare the Spark jobs with them.
+
+_COUNTED = "coalesce(status <> 'CANCELLED', TRUE)"
+_VALUE = "CAST(CAST(qty AS DECIMAL(18,0)) * CAST(unit_price AS DECIMAL(12,2)) AS DECIMAL(18,2))"
+
+ITEM_VALUES_SQL = (
+    "SELECT order_id, count(*) AS item_count, count(" + _VALUE + ") AS valued_items, "
+    "CAST(coalesce(sum(qty), 0) AS BIGINT) AS units, "
+    "CAST(coalesce(sum(" + _VALUE + "), 0) AS DECIMAL(18,2)) AS total "
+    "FROM (" + CURRENT_ITEMS_SQL + ") GROUP BY order_id"
+)
+
+ORDER_VALUES_SQL = (
+    "SELECT s.*, CAST(coalesce(v.item_count, 0) AS BIGINT) AS item_count, "
+    "CAST(coalesce(v.valued_items, 0) AS BIGINT) AS valued_items, "
+    "CAST(coalesce(v.units, 0) AS BIGINT) AS units, "
+    "CAST(coalesce(v.total, 0) AS DECIMAL(18,2)) AS total "
+    "FROM (" + CURRENT_ORDERS_SQL + ") s LEFT JOIN (" + ITEM_VALUES_SQL + ") v USING (order_id)"
+)
+
+ORDER_TOTALS_SQL = "SELECT order_id, status, item_count, units, total FROM (" + ORDER_VALUES_SQL + ")"
+
+DAILY_REVENUE_SQL = (
+    "SELECT CAST(order_ts AS DATE) AS order_date, count(*) AS orders, "
+    "CAST(sum(valued_items) AS BIGINT) AS items, CAST(sum(total) AS DECIMAL(18,2)) AS revenue "
+    "FROM (" + ORDER_VALUES_SQL + ") WHERE " + _COUNTED + " AND order_ts IS NOT NULL GROUP BY 1"
+)
+
+PRODUCT_SALES_DAILY_SQL = (
+    "SELECT CAST(s.order_ts AS DATE) AS order_date, i.product_id, "
+    "CAST(coalesce(sum(i.qty), 0) AS BIGINT) AS units, "
+    "CAST(coalesce(sum(CAST(CAST(i.qty AS DECIMAL(18,0)) * CAST(i.unit_price AS DECIMAL(12,2)) AS DECIMAL(18,2))), 0) "
+    "AS DECIMAL(18,2)) AS revenue "
+    "FROM (" + CURRENT_ITEMS_SQL + ") i JOIN (" + CURRENT_ORDERS_SQL + ") s USING (order_id) "
+    "WHERE coalesce(s.status <> 'CANCELLED', TRUE) AND s.order_ts IS NOT NULL GROUP BY 1, 2"
+)
+
+CATEGORY_REVENUE_DAILY_SQL = (
+    "SELECT order_date, p.category, CAST(sum(units) AS BIGINT) AS units, "
+    "CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue "
+    "FROM (" + PRODUCT_SALES_DAILY_SQL + ") d LEFT JOIN products p USING (product_id) GROUP BY 1, 2"
+)
+
+TOP_PRODUCTS_BY_REVENUE_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY t.revenue DESC, t.product_id) AS INTEGER) AS rank, "
+    "t.product_id, p.product_name, p.category, t.revenue FROM ("
+    "SELECT product_id, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue FROM (" + PRODUCT_SALES_DAILY_SQL + ") "
+    "GROUP BY 1 ORDER BY revenue DESC, product_id LIMIT 10) t LEFT JOIN products p USING (product_id)"
+)
+
+CUSTOMER_ORDER_SUMMARY_SQL = (
+    "SELECT customer_id, count(*) AS orders, count(*) FILTER (WHERE NOT " + _COUNTED + ") AS cancelled, "
+    "min(order_ts) AS first_order_ts, max(order_ts) AS last_order_ts, "
+    "CAST(coalesce(sum(total) FILTER (WHERE " + _COUNTED + "), 0) AS DECIMAL(18,2)) AS spend "
+    "FROM (" + ORDER_VALUES_SQL + ") WHERE customer_id IS NOT NULL AND customer_id <> '' GROUP BY 1"
+)
+
+TOP_CUSTOMERS_BY_SPEND_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY spend DESC, customer_id) AS INTEGER) AS rank, "
+    "customer_id, spend, orders, customer_id IN (SELECT customer_id FROM customers) AS known FROM ("
+    + CUSTOMER_ORDER_SUMMARY_SQL
+    + " ORDER BY spend DESC, customer_id LIMIT 20)"
+)
+
+REVENUE_BY_COUNTRY_SQL = (
+    "SELECT c.country_code, CAST(sum(o.orders) AS BIGINT) AS orders, "
+    "CAST(coalesce(sum(o.revenue), 0) AS DECIMAL(18,2)) AS revenue FROM ("
+    "SELECT customer_id, count(*) AS orders, sum(total) AS revenue FROM (" + ORDER_VALUES_SQL + ") "
+    "WHERE " + _COUNTED + " GROUP BY 1) o LEFT JOIN customers c USING (customer_id) GROUP BY 1"
+)
+
+PRICE_MISMATCH_ITEMS_SQL = (
+    "SELECT i.order_item_id, i.product_id, CAST(i.unit_price AS DECIMAL(12,2)) AS unit_price, "
+    "CAST(p.unit_price AS DECIMAL(12,2)) AS list_price, "
+    "CAST(CAST(i.unit_price AS DECIMAL(12,2)) - CAST(p.unit_price AS DECIMAL(12,2)) AS DECIMAL(12,2)) AS diff "
+    "FROM (" + CURRENT_ITEMS_SQL + ") i JOIN products p ON i.product_id = p.product_id "
+    "WHERE i.unit_price IS NOT NULL AND CAST(i.unit_price AS DECIMAL(12,2)) <> CAST(p.unit_price AS DECIMAL(12,2))"
+)

@@ -22,12 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.functions.times import days_between, parse_instant
+from daybook.functions.times import days_between, duck_instant, parse_instant
 from daybook.operators.guards import assert_not_empty, require_columns
 from daybook.operators.lineage import drop_columns, for_day, for_days, stamp_load
-from daybook.operators.versions import latest_per_key, rows_with_repeated_key
+from daybook.operators.versions import duck_latest, latest_per_key, rows_with_repeated_key
 from daybook.sources.partitions import replace_partitions
-from daybook.sources.schemas import DROPPED_FOR_HISTORY, REQUIRED_COLUMNS
+from daybook.sources.schemas import DROPPED_FOR_HISTORY, ITEM_COLUMNS, ORDER_COLUMNS, REQUIRED_COLUMNS
 from daybook.sources.tables import read_table
 
 ORDER_KEYS = ("order_id",)
@@ -219,3 +219,51 @@ def audit_preview(audit: DataFrame, n: int = 100) -> DataFrame:
         "ingested_at",
         total.cast("bigint").alias("audit_rows"),
     )
+
+
+# ------------------------------------------------------------ oracle SQL
+# DuckDB statements over the feed tables registered as views. History rows
+# also carry ``_loaded_at``, the load instant, which no statement can know;
+# the history statements state every other column.
+
+BRONZE_ORDERS_SQL = "SELECT * FROM raw_orders WHERE ingest_date = (SELECT max(ingest_date) FROM raw_orders)"
+BRONZE_ITEMS_SQL = (
+    "SELECT * FROM raw_order_items WHERE ingest_date = (SELECT max(ingest_date) FROM raw_order_items)"
+)
+
+
+def history_sql(table: str, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str], where: str = "TRUE") -> str:
+    """DuckDB SQL of the history rows (without ``_loaded_at``) of ``table`` rows matching ``where``."""
+    group = list(keys) + ["ingest_date"]
+    tiebreak = [c for c in columns if c not in group]
+    order = [duck_instant(c) for c in order_by]
+    latest = duck_latest(f"SELECT * FROM {table} WHERE {where}", group, order, tiebreak)
+    kept = [c for c in columns if c not in DROPPED_FOR_HISTORY]
+    return f"SELECT {', '.join(kept)}, ingest_date AS process_date FROM ({latest})"
+
+
+ORDER_HISTORY_ALL_DAYS_SQL = history_sql("raw_orders", ORDER_KEYS, ORDER_VERSION_ORDER, ORDER_COLUMNS)
+ORDER_HISTORY_LATEST_DAY_SQL = history_sql(
+    "raw_orders", ORDER_KEYS, ORDER_VERSION_ORDER, ORDER_COLUMNS, "ingest_date = (SELECT max(ingest_date) FROM raw_orders)"
+)
+ITEM_HISTORY_ALL_DAYS_SQL = history_sql("raw_order_items", ITEM_KEYS, ITEM_VERSION_ORDER, ITEM_COLUMNS)
+ITEM_HISTORY_LATEST_DAY_SQL = history_sql(
+    "raw_order_items",
+    ITEM_KEYS,
+    ITEM_VERSION_ORDER,
+    ITEM_COLUMNS,
+    "ingest_date = (SELECT max(ingest_date) FROM raw_order_items)",
+)
+
+_AUDIT_ROWS = (
+    "SELECT * FROM (" + ORDER_HISTORY_ALL_DAYS_SQL + ") h WHERE order_id IN ("
+    "SELECT order_id FROM (" + ORDER_HISTORY_ALL_DAYS_SQL + ") WHERE order_id IS NOT NULL "
+    "GROUP BY order_id HAVING count(*) >= 2)"
+)
+
+VERSION_AUDIT_PREVIEW_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY order_id DESC, " + duck_instant("ingested_at") + " DESC NULLS LAST, "
+    "ingest_date DESC) AS INTEGER) AS rank, order_id, ingest_date, status, updated_ts, ingested_at, "
+    "(SELECT count(*) FROM (" + _AUDIT_ROWS + ")) AS audit_rows FROM (" + _AUDIT_ROWS + ") "
+    "ORDER BY order_id DESC, " + duck_instant("ingested_at") + " DESC NULLS LAST, ingest_date DESC LIMIT 100"
+)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.status import is_open
-from daybook.functions.times import parse_instant
-from daybook.operators.versions import latest_per_key
+from daybook.functions.times import duck_instant, parse_instant
+from daybook.operators.versions import duck_latest, latest_per_key
 
 STATE_COLUMNS = ("order_id", "customer_id", "order_ts", "status", "updated_ts", "ingest_date", "ingested_at")
 ITEM_STATE_COLUMNS = ("order_item_id", "order_id", "product_id", "qty", "unit_price", "ingest_date", "ingested_at")
@@ -97,3 +97,56 @@ def merge_versions(state: DataFrame, day_rows: DataFrame) -> DataFrame:
 def open_orders(state: DataFrame) -> DataFrame:
     """Orders whose status is neither SHIPPED nor CANCELLED nor null."""
     return state.where(is_open("status"))
+
+
+# ------------------------------------------------------------ oracle SQL
+
+
+_ORDER_TEXT = ("customer_id", "order_ts", "status", "updated_ts", "ingest_date", "run_id", "ingested_at", "source_system")
+_ORDER_INSTANTS = ", ".join(f"{duck_instant(c)} AS _{c}" for c in ("order_ts", "updated_ts", "ingested_at"))
+
+
+def current_orders_sql(where: str = "TRUE") -> str:
+    """DuckDB SQL of :func:`current_orders` over ``raw_orders`` rows matching ``where``."""
+    source = f"SELECT *, {_ORDER_INSTANTS} FROM raw_orders WHERE order_id IS NOT NULL AND ({where})"
+    latest = duck_latest(
+        source, ["order_id"], ["_updated_ts", "_ingested_at"], list(_ORDER_TEXT) + ["_order_ts", "_updated_ts", "_ingested_at"]
+    )
+    return (
+        "SELECT order_id, customer_id, _order_ts AS order_ts, status, _updated_ts AS updated_ts, "
+        f"ingest_date, _ingested_at AS ingested_at FROM ({latest})"
+    )
+
+
+CURRENT_ORDERS_SQL = current_orders_sql()
+
+_ITEM_TEXT = ("order_id", "product_id", "qty", "unit_price", "ingest_date", "run_id", "ingested_at", "source_system")
+
+CURRENT_ITEMS_SQL = (
+    "SELECT order_item_id, order_id, product_id, qty, unit_price, ingest_date, _ingested_at AS ingested_at FROM ("
+    + duck_latest(
+        f"SELECT *, {duck_instant('ingested_at')} AS _ingested_at FROM raw_order_items",
+        ["order_item_id"],
+        ["_ingested_at"],
+        list(_ITEM_TEXT) + ["_ingested_at"],
+    )
+    + ")"
+)
+
+LATEST_DAY_SQL = "(SELECT max(ingest_date) FROM raw_orders)"
+PRIOR_DAY_SQL = f"(SELECT max(ingest_date) FROM raw_orders WHERE ingest_date < {LATEST_DAY_SQL})"
+
+ORDERS_STATE_AS_OF_SQL = (
+    "SELECT order_id, customer_id, order_ts, status, updated_ts, ingest_date FROM ("
+    + current_orders_sql(f"ingest_date <= coalesce({PRIOR_DAY_SQL}, {LATEST_DAY_SQL})")
+    + ")"
+)
+
+# Merging the latest day into the state of earlier days equals the state over all days.
+CURRENT_STATE_MERGE_DAY_SQL = current_orders_sql(f"ingest_date <= {LATEST_DAY_SQL}")
+
+NEXT_STATUS_SQL = (
+    "SELECT order_id, status, CASE status WHEN 'CREATED' THEN 'PAID' WHEN 'PAID' THEN 'SHIPPED' "
+    "WHEN 'SHIPPED' THEN 'SHIPPED' WHEN 'CANCELLED' THEN 'CANCELLED' ELSE 'CREATED' END AS next_status "
+    f"FROM ({CURRENT_ORDERS_SQL})"
+)
