@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from daybook.functions.status import next_status as next_status_of
 from daybook.functions.times import parse_instant
 from daybook.operators import guards, versions
-from daybook.plans import gold, history, state
+from daybook.plans import gold, history, lifecycle, quality, state
 from daybook.session import fresh_folder
 from daybook.sources import schemas
 from daybook.sources.tables import read_named, read_table
@@ -267,3 +267,100 @@ def latest_event_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """The latest event of each user: the latest-version rule applied to another feed."""
     events = read_named(spark, folder, "events").select("user_id", "event_id", "ts", "event_type", "value")
     return versions.latest_per_key(events, ["user_id"], ["ts", "event_id"])
+
+
+# ---------------------------------------------------------------- quality
+
+
+def feed_counts_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.feed_counts_per_day(raw_orders(spark, folder), raw_items(spark, folder))
+
+
+def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.exact_duplicate_rows(raw_orders(spark, folder), raw_items(spark, folder))
+
+
+def dq_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every landed day, stored in a quality table and read back."""
+    path = fresh_folder(spark, "dq-results")
+    results = quality.dq_results(
+        raw_orders(spark, folder), raw_items(spark, folder), read_named(spark, folder, "landing_lines")
+    )
+    quality.write_dq_results(results, path)
+    return spark.read.schema(
+        "check_name string, value bigint, dataset string, ingest_date string"
+    ).parquet(path).select("dataset", "ingest_date", "check_name", "value")
+
+
+def id_format_check(spark: SparkSession, folder: str) -> DataFrame:
+    tables = {t: read_named(spark, folder, t) for t in ("raw_orders", "raw_order_items", "customers", "products")}
+    return quality.id_format_check(tables)
+
+
+def hot_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.hot_keys_report(raw_orders(spark, folder), raw_items(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrival_report(raw_orders(spark, folder))
+
+
+def redelivered_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.redelivered_versions(raw_orders(spark, folder))
+
+
+def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.out_of_order_arrivals(raw_orders(spark, folder))
+
+
+def orphan_items(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_items(raw_items(spark, folder), raw_orders(spark, folder))
+
+
+def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orders_without_items(raw_orders(spark, folder), raw_items(spark, folder))
+
+
+def run_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.run_log_reconciliation(read_named(spark, folder, "feed_runs"), raw_orders(spark, folder))
+
+
+# -------------------------------------------------------------- lifecycle
+
+
+def order_status_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.order_status_intervals(raw_orders(spark, folder))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.status_transitions(raw_orders(spark, folder))
+
+
+def invalid_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.invalid_status_transitions(raw_orders(spark, folder))
+
+
+def open_orders_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.open_orders_per_day(raw_orders(spark, folder))
+
+
+def stuck_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders open at the end of the latest landing day although placed more than three days before."""
+    orders = raw_orders(spark, folder)
+    return lifecycle.stuck_open_orders(orders, latest_landing_day(orders), 3)
+
+
+def lookback_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders open going into the latest landing day (latest version first, then open only)."""
+    orders = raw_orders(spark, folder)
+    return lifecycle.lookback_open_orders(orders, latest_landing_day(orders))
+
+
+def lookback_open_orders_filter_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lookback with terminal rows dropped before the latest version is picked."""
+    orders = raw_orders(spark, folder)
+    return lifecycle.lookback_open_orders(orders, latest_landing_day(orders), filter_first=True)
+
+
+def hourly_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.hourly_order_counts(state.current_orders(raw_orders(spark, folder)))

@@ -162,7 +162,7 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     type_ok = F.lit(True)
     typed = {}
     for name, kind in fields.items():
-        raw = F.variant_get(v, f"$.{name}")
+        raw = F.variant_get(v, f"$.{name}", "variant")
         type_ok = type_ok & _json_type_ok(raw, kind)
         if kind == "string":
             value = F.try_variant_get(v, f"$.{name}", "string")
