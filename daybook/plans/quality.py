@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from daybook.functions import ids
 from daybook.functions.times import duck_instant, parse_instant, utc_date
 from daybook.operators.versions import duck_latest, latest_per_key
-from daybook.sources.landing import parse_lines, rejected_lines
+from daybook.sources.landing import LANDING_REJECT_QUARANTINE_SQL, parse_lines, rejected_lines
 from daybook.sources.schemas import ITEM_COLUMNS, ORDER_COLUMNS
 
 ORDER_TIMES = ("order_ts", "updated_ts", "ingested_at")
@@ -105,8 +105,8 @@ def dq_results(orders: DataFrame, items: DataFrame, lines: DataFrame) -> DataFra
     feeds = profiles.selectExpr(
         "dataset", "ingest_date", f"stack({len(FEED_CHECKS)}, {stack}) AS (check_name, value)"
     )
-    rejected = rejected_lines(
-        parse_lines(lines, "orders").unionByName(parse_lines(lines, "order_items"))
+    rejected = rejected_lines(parse_lines(lines, "orders")).unionByName(
+        rejected_lines(parse_lines(lines, "order_items"))
     )
     line_counts = lines.groupBy("ingest_date").agg(F.count("*").alias("lines"))
     reject_counts = rejected.groupBy("ingest_date").agg(F.count("*").alias("rejected_lines"))
@@ -412,3 +412,18 @@ RUN_LOG_RECONCILIATION_SQL = (
     "(WHERE status = 'CREATED' AND source_system = 'checkout_api') AS landed_new_orders FROM raw_orders GROUP BY 1) f "
     "ON l.run_id = f.run_id"
 )
+
+_FEED_CHECKS_SQL = (
+    "SELECT dataset, ingest_date, check_name, value FROM (SELECT dataset, ingest_date, rows, null_keys, repeated_keys, "
+    "surplus_rows AS duplicate_rows, unreadable_times FROM (" + FEED_PROFILES_SQL + ")) "
+    "UNPIVOT (value FOR check_name IN (rows, null_keys, repeated_keys, duplicate_rows, unreadable_times))"
+)
+
+DQ_RESULTS_SQL = (
+    "SELECT dataset, ingest_date, check_name, CAST(value AS BIGINT) AS value FROM (" + _FEED_CHECKS_SQL + ") "
+    "UNION ALL SELECT 'landing', l.ingest_date, 'lines', l.n FROM (SELECT ingest_date, count(*) AS n FROM landing_lines "
+    "GROUP BY 1) l UNION ALL SELECT 'landing', l.ingest_date, 'rejected_lines', CAST(coalesce(r.n, 0) AS BIGINT) FROM "
+    "(SELECT DISTINCT ingest_date FROM landing_lines) l LEFT JOIN (SELECT ingest_date, count(*) AS n FROM ("
+    + LANDING_REJECT_QUARANTINE_SQL
+    + ") GROUP BY 1) r USING (ingest_date)"
+)

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.status import next_status as next_status_of
-from daybook.functions.times import parse_instant
+from daybook.functions.times import duck_instant, parse_instant
 from daybook.operators import guards, versions
 from daybook.plans import gold, history, lifecycle, quality, state
 from daybook.session import fresh_folder
-from daybook.sources import schemas
+from daybook.sources import landing, schemas
 from daybook.sources.tables import read_named, read_table
 
 SEED = 42
@@ -364,3 +364,102 @@ def lookback_open_orders_filter_first(spark: SparkSession, folder: str) -> DataF
 
 def hourly_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.hourly_order_counts(state.current_orders(raw_orders(spark, folder)))
+
+
+# ---------------------------------------------------------------- landing
+
+
+def _landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_named(spark, folder, "landing_lines")
+
+
+def _load_landing(spark: SparkSession, folder: str) -> dict[str, str]:
+    base = fresh_folder(spark, "landing-load")
+    paths = {"orders": f"{base}/orders", "order_items": f"{base}/order_items", "quarantine": f"{base}/quarantine"}
+    landing.load_landing_lines(
+        _landing_lines(spark, folder),
+        {"orders": paths["orders"], "order_items": paths["order_items"]},
+        paths["quarantine"],
+    )
+    return paths
+
+
+_ORDERS_LOADED = (
+    "line_id bigint, order_id string, customer_id string, order_ts timestamp, status string, "
+    "updated_ts timestamp, run_id string, ingested_at timestamp, source_system string, ingest_date string"
+)
+_ITEMS_LOADED = (
+    "line_id bigint, order_item_id string, order_id string, product_id string, qty bigint, unit_price double, "
+    "run_id string, ingested_at timestamp, source_system string, ingest_date string"
+)
+
+
+def landing_orders_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order rows of the second source's good lines (rejects go to quarantine in the same run)."""
+    path = _load_landing(spark, folder)["orders"]
+    return spark.read.schema(_ORDERS_LOADED).parquet(path).select("line_id", *schemas.ORDER_COLUMNS)
+
+
+def landing_items_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed item rows of the second source's good lines (rejects go to quarantine in the same run)."""
+    path = _load_landing(spark, folder)["order_items"]
+    return spark.read.schema(_ITEMS_LOADED).parquet(path).select("line_id", *schemas.ITEM_COLUMNS)
+
+
+def landing_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed line that cannot be loaded, with its reason, as stored in the quarantine table."""
+    path = _load_landing(spark, folder)["quarantine"]
+    return spark.read.schema(
+        "line_id bigint, file_name string, line_no int, line string, reason string, dataset string, ingest_date string"
+    ).parquet(path).select("line_id", "dataset", "ingest_date", "file_name", "line_no", "line", "reason")
+
+
+def landing_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.undeclared_fields(_landing_lines(spark, folder))
+
+
+def landing_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.infer_day_schemas(_landing_lines(spark, folder))
+
+
+def combined_order_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The main order feed and the second source's good order lines as one typed feed."""
+    main = guards.conform_orders(raw_orders(spark, folder)).select(*schemas.ORDER_COLUMNS)
+    second = landing.good_lines(landing.parse_lines(_landing_lines(spark, folder), "orders"), "orders")
+    return main.unionByName(second.drop("line_id"))
+
+
+def write_landing_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the latest day of the order feed as JSON lines and read the folder back as text."""
+    orders = raw_orders(spark, folder)
+    day = latest_landing_day(orders)
+    root = fresh_folder(spark, "landing")
+    landing.write_landing(orders.where(F.col("ingest_date") == F.lit(day)), root, "orders", day)
+    return landing.read_landing(spark, root, "orders", day, landing.orders_text_schema())
+
+
+# ------------------------------------------------------------ oracle SQL
+# DuckDB statements for the jobs defined in this module.
+
+PARSE_FEED_TIMES_SQL = (
+    "SELECT order_id, order_ts AS order_ts_text, " + duck_instant("order_ts") + " AS order_ts, "
+    "updated_ts AS updated_ts_text, " + duck_instant("updated_ts") + " AS updated_ts, "
+    "ingested_at AS ingested_at_text, " + duck_instant("ingested_at") + " AS ingested_at FROM raw_orders"
+)
+
+REPEATED_KEYS_SQL = (
+    "SELECT order_id, ingest_date, count(*) AS count FROM raw_orders GROUP BY 1, 2 HAVING count(*) >= 2"
+)
+
+ROWS_WITH_REPEATED_KEY_SQL = (
+    "SELECT r.* FROM raw_orders r JOIN (SELECT order_id, ingest_date FROM raw_orders WHERE order_id IS NOT NULL "
+    "AND ingest_date IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2) k "
+    "ON r.order_id = k.order_id AND r.ingest_date = k.ingest_date"
+)
+
+LATEST_EVENT_PER_USER_SQL = versions.duck_latest(
+    "SELECT user_id, event_id, ts, event_type, value FROM events",
+    ["user_id"],
+    ["ts", "event_id"],
+    ["event_id", "ts", "event_type", "value"],
+)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.functions.times import duck_instant as _duck_instant
 from daybook.functions.times import parse_instant
 from daybook.sources.schemas import (
     ITEM_COLUMNS,
@@ -238,3 +239,157 @@ def undeclared_fields(lines: DataFrame) -> DataFrame:
     return extra.groupBy("dataset", "field_name").agg(
         F.count("*").alias("lines"), F.min("ingest_date").alias("first_ingest_date")
     )
+
+
+def infer_day_schemas(lines: DataFrame) -> DataFrame:
+    """The schema each landing day's JSON objects imply, when none is declared.
+
+    One row per dataset and folder day with the merged schema of its object
+    lines (``schema_of_variant_agg``, a distributed aggregate, so no day's
+    lines are gathered in one place), and how many lines were read and parsed.
+    """
+    text = clean_line(F.col("line"))
+    v = F.try_parse_json(text)
+    objects = F.when(v.isNotNull() & text.startswith("{"), v)
+    return lines.where(~is_blank(F.col("line"))).groupBy("dataset", "ingest_date").agg(
+        F.schema_of_variant_agg(objects).alias("inferred_schema"),
+        F.count("*").alias("lines"),
+        F.count(objects).alias("object_lines"),
+    )
+
+
+def load_landing_lines(
+    lines: DataFrame,
+    good_paths: dict[str, str],
+    quarantine_path: str,
+) -> None:
+    """Load the good lines of each dataset and set every rejected line aside, in one run.
+
+    Lines are parsed once (kept for the two writes); good rows are written
+    per dataset partitioned by ``ingest_date`` and rejects to a quarantine
+    table partitioned by dataset and day. Both writes replace only the days
+    present in this run.
+    """
+    parsed = parse_lines(lines, "orders").unionByName(parse_lines(lines, "order_items"), allowMissingColumns=True)
+    parsed = parsed.persist()
+    try:
+        for dataset, path in good_paths.items():
+            good = good_lines(parsed.where(F.col("dataset") == dataset), dataset)
+            (
+                good.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("ingest_date")
+                .parquet(path)
+            )
+        (
+            rejected_lines(parsed)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("dataset", "ingest_date")
+            .parquet(quarantine_path)
+        )
+    finally:
+        parsed.unpersist()
+
+
+# ------------------------------------------------------------ oracle SQL
+
+
+def _duck_clean(col: str) -> str:
+    trim = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    inner = trim.format(x=col)
+    no_bom = f"regexp_replace({inner}, '^' || chr(65279), '')"
+    return trim.format(x=no_bom)
+
+
+def _duck_parse_sql(dataset: str) -> str:
+    fields = DECLARED_FIELDS[dataset]
+    times = set(TIME_FIELDS[dataset])
+    checks, values = [], []
+    for name, kind in fields.items():
+        jt = f"json_type(t, '$.{name}')"
+        allowed = {
+            "string": "('VARCHAR', 'NULL')",
+            "integer": "('BIGINT', 'UBIGINT', 'NULL')",
+            "number": "('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')",
+        }[kind]
+        checks.append(f"coalesce({jt} IN {allowed}, TRUE)")
+        if kind == "string":
+            value = f"json_extract_string(t, '$.{name}')"
+        elif kind == "integer":
+            value = f"TRY_CAST(json_extract(t, '$.{name}') AS BIGINT)"
+        else:
+            value = f"TRY_CAST(json_extract(t, '$.{name}') AS DOUBLE)"
+        if name in times:
+            checks.append(f"(json_extract_string(t, '$.{name}') IS NULL OR {_duck_instant('_v_' + name, iso_only=True)} IS NOT NULL)")
+            values.append(f"{value} AS _v_{name}")
+        else:
+            values.append(f"{value} AS {name}")
+    typed = ", ".join(
+        f"{_duck_instant('_v_' + n, iso_only=True)} AS {n}" if n in times else n for n in fields
+    )
+    return (
+        "SELECT line_id, dataset, folder_ingest_date, file_name, line_no, line, "
+        "CASE WHEN NOT is_object THEN 'not_json' WHEN NOT (" + " AND ".join(checks) + ") THEN 'bad_type' "
+        "WHEN coalesce(json_extract_string(t, '$.ingest_date') <> folder_ingest_date, TRUE) THEN 'wrong_day' END AS reason, "
+        + typed
+        + " FROM (SELECT *, "
+        + ", ".join(values)
+        + " FROM (SELECT line_id, dataset, ingest_date AS folder_ingest_date, file_name, line_no, line, "
+        "CASE WHEN coalesce(json_valid(t) AND starts_with(t, '{'), FALSE) THEN t END AS t, "
+        "coalesce(json_valid(t) AND starts_with(t, '{'), FALSE) AS is_object FROM (SELECT *, "
+        + _duck_clean("line")
+        + f" AS t FROM landing_lines WHERE dataset = '{dataset}' AND NOT regexp_full_match(line, '\\s*'))))"
+    )
+
+
+LANDING_ORDERS_PARSED_SQL = _duck_parse_sql("orders")
+LANDING_ITEMS_PARSED_SQL = _duck_parse_sql("order_items")
+
+LANDING_ORDERS_LOAD_SQL = (
+    "SELECT line_id, " + ", ".join(c if c != "ingest_date" else "ingest_date" for c in ORDER_COLUMNS)
+    + " FROM (" + LANDING_ORDERS_PARSED_SQL + ") WHERE reason IS NULL"
+)
+LANDING_ITEMS_LOAD_SQL = (
+    "SELECT line_id, " + ", ".join(ITEM_COLUMNS) + " FROM (" + LANDING_ITEMS_PARSED_SQL + ") WHERE reason IS NULL"
+)
+LANDING_REJECT_QUARANTINE_SQL = " UNION ALL ".join(
+    "SELECT line_id, dataset, folder_ingest_date AS ingest_date, file_name, line_no, line, reason FROM ("
+    + sql
+    + ") WHERE reason IS NOT NULL"
+    for sql in (LANDING_ORDERS_PARSED_SQL, LANDING_ITEMS_PARSED_SQL)
+)
+
+_DECLARED_SQL = {
+    "orders": "[" + ", ".join(f"'{c}'" for c in ORDER_LINE_FIELDS) + "]",
+    "order_items": "[" + ", ".join(f"'{c}'" for c in ITEM_LINE_FIELDS) + "]",
+}
+
+LANDING_FIELD_DRIFT_SQL = (
+    "SELECT dataset, field_name, count(DISTINCT line_id) AS lines, min(ingest_date) AS first_ingest_date FROM ("
+    "SELECT line_id, dataset, ingest_date, unnest(json_keys(j)) AS field_name FROM (SELECT *, CASE WHEN "
+    "coalesce(json_valid(t) AND starts_with(t, '{'), FALSE) THEN t END AS j FROM (SELECT *, "
+    + _duck_clean("line")
+    + " AS t FROM landing_lines) WHERE dataset IN ('orders', 'order_items')) WHERE j IS NOT NULL) "
+    "WHERE NOT list_contains(CASE WHEN dataset = 'orders' THEN "
+    + _DECLARED_SQL["orders"]
+    + " ELSE "
+    + _DECLARED_SQL["order_items"]
+    + " END, field_name) GROUP BY 1, 2"
+)
+
+COMBINED_ORDER_FEED_SQL = (
+    "SELECT order_id, customer_id, "
+    + _duck_instant("order_ts")
+    + " AS order_ts, status, "
+    + _duck_instant("updated_ts")
+    + " AS updated_ts, ingest_date, run_id, "
+    + _duck_instant("ingested_at")
+    + " AS ingested_at, source_system FROM raw_orders UNION ALL SELECT "
+    + ", ".join(ORDER_COLUMNS)
+    + " FROM ("
+    + LANDING_ORDERS_LOAD_SQL
+    + ")"
+)
+
+WRITE_LANDING_DAY_SQL = "SELECT * FROM raw_orders WHERE ingest_date = (SELECT max(ingest_date) FROM raw_orders)"
