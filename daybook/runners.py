@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from daybook.functions.status import next_status as next_status_of
 from daybook.functions.times import duck_instant, parse_instant
 from daybook.operators import guards, versions
-from daybook.plans import gold, history, lifecycle, quality, state
+from daybook.plans import gold, history, lifecycle, quality, restatements, sketches, state
 from daybook.session import fresh_folder
 from daybook.sources import landing, schemas
 from daybook.sources.tables import read_named, read_table
@@ -463,3 +463,33 @@ LATEST_EVENT_PER_USER_SQL = versions.duck_latest(
     ["ts", "event_id"],
     ["event_id", "ts", "event_type", "value"],
 )
+
+
+# -------------------------------------------------------------- estimates
+
+
+def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_customers_daily(state.current_orders(raw_orders(spark, folder)))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(*_state_and_items(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_products(state.current_items(raw_items(spark, folder)))
+
+
+def fulfillment_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.fulfillment_latency_quantiles(raw_orders(spark, folder))
+
+
+def daily_revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue restatements of every landing day, appended to a gold audit table and read back."""
+    path = fresh_folder(spark, "gold-restatements")
+    restatements.append_restatements(
+        restatements.revenue_restatements(raw_orders(spark, folder), raw_items(spark, folder)), path
+    )
+    return spark.read.schema(
+        "order_date date, orders bigint, revenue decimal(18,2), revenue_change decimal(18,2), as_of string"
+    ).parquet(path).select("order_date", "as_of", "orders", "revenue", "revenue_change")
