@@ -17,6 +17,7 @@ from daybook.functions import ids
 from daybook.functions.times import duck_instant, parse_instant, utc_date
 from daybook.operators.versions import duck_latest, latest_per_key
 from daybook.sources.landing import LANDING_REJECT_QUARANTINE_SQL, parse_lines, rejected_lines
+from daybook.sources.partitions import write_partitioned
 from daybook.sources.schemas import ITEM_COLUMNS, ORDER_COLUMNS
 
 ORDER_TIMES = ("order_ts", "updated_ts", "ingested_at")
@@ -126,12 +127,7 @@ def dq_results(orders: DataFrame, items: DataFrame, lines: DataFrame) -> DataFra
 
 def write_dq_results(results: DataFrame, path: str) -> None:
     """Store quality results; re-running a day replaces that day's results and keeps the rest."""
-    (
-        results.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dataset", "ingest_date")
-        .parquet(path)
-    )
+    write_partitioned(results, path, ["dataset", "ingest_date"])
 
 
 # ------------------------------------------------------------------ ids

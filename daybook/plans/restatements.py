@@ -30,6 +30,7 @@ from daybook.functions.money import AMOUNT, line_value
 from daybook.functions.times import duck_instant, parse_instant, utc_date
 from daybook.plans.gold import not_cancelled
 from daybook.plans.state import with_instants
+from daybook.sources.partitions import write_partitioned
 
 ORDER_TIEBREAK = ("customer_id", "order_ts", "status", "updated_ts", "ingest_date", "run_id", "ingested_at", "source_system")
 ITEM_TIEBREAK = ("order_id", "product_id", "qty", "unit_price", "ingest_date", "run_id", "ingested_at", "source_system")
@@ -132,12 +133,7 @@ def revenue_restatements(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def append_restatements(restatements: DataFrame, path: str) -> None:
     """Store restatements in a gold audit table, one partition per landing day (re-runs replace the day)."""
-    (
-        restatements.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of")
-        .parquet(path)
-    )
+    write_partitioned(restatements, path, ["as_of"])
 
 
 # ------------------------------------------------------------ oracle SQL

@@ -23,6 +23,7 @@ from daybook.operators import guards, versions
 from daybook.plans import gold, history, lifecycle, quality, restatements, sketches, state
 from daybook.session import fresh_folder
 from daybook.sources import landing, schemas
+from daybook.sources.partitions import write_partitioned
 from daybook.sources.tables import read_named, read_table
 
 SEED = 42
@@ -183,9 +184,7 @@ def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per order date, written to a gold table (changed dates replaced) and read back."""
     path = fresh_folder(spark, "gold-daily-revenue")
     revenue = gold.daily_revenue(*_state_and_items(spark, folder))
-    revenue.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "order_date"
-    ).parquet(path)
+    write_partitioned(revenue, path, ["order_date"])
     return spark.read.parquet(path).select("order_date", "orders", "items", "revenue")
 
 

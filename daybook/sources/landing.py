@@ -26,6 +26,7 @@ from daybook.sources.schemas import (
     ORDER_TIME_FIELDS,
     all_text,
 )
+from daybook.sources.partitions import write_partitioned
 from daybook.sources.tables import existing_paths
 
 # ---------------------------------------------------------------- folders
@@ -275,19 +276,8 @@ def load_landing_lines(
     try:
         for dataset, path in good_paths.items():
             good = good_lines(parsed.where(F.col("dataset") == dataset), dataset)
-            (
-                good.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("ingest_date")
-                .parquet(path)
-            )
-        (
-            rejected_lines(parsed)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dataset", "ingest_date")
-            .parquet(quarantine_path)
-        )
+            write_partitioned(good, path, ["ingest_date"])
+        write_partitioned(rejected_lines(parsed), quarantine_path, ["dataset", "ingest_date"])
     finally:
         parsed.unpersist()
 

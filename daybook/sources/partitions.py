@@ -95,16 +95,10 @@ def replace_partitions(
         ),
     )
     if files_per_day is not None:
-        # A fixed number of files per day on request; without it, Spark's own
-        # task split decides and no single task has to write a whole day.
+        # A fixed number of files per day, only on request.
         guarded = guarded.repartition(files_per_day, partition_column)
     if days_with_rows:
-        (
-            guarded.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_column)
-            .parquet(path)
-        )
+        write_partitioned(guarded, path, [partition_column], rebalance=files_per_day is None)
     spark = df.sparkSession
     data_schema = T.StructType([f for f in df.schema.fields if f.name != partition_column])
     for day in days:
@@ -113,13 +107,32 @@ def replace_partitions(
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)
 
 
+def write_partitioned(
+    df: DataFrame, path: str, columns: Iterable[str], *, mode: str = "overwrite", rebalance: bool = True
+) -> None:
+    """Write ``df`` partitioned by ``columns``; in overwrite mode only the partitions present are replaced.
+
+    The rebalance hint lets adaptive execution size the write tasks by bytes:
+    small partitions are merged into few tasks (few files), and a partition
+    too large for one task is split across several.
+    """
+    columns = list(columns)
+    out = df.hint("rebalance", *columns) if rebalance else df
+    (
+        out.write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*columns)
+        .parquet(path)
+    )
+
+
 def append_rows(df: DataFrame, path: str, *, partition_column: str | None = None) -> None:
     """Append rows to a table; existing files are never rewritten."""
     check_schema(df, path, partition_column or "")
-    writer = df.write.mode("append")
     if partition_column:
-        writer = writer.partitionBy(partition_column)
-    writer.parquet(path)
+        write_partitioned(df, path, [partition_column], mode="append")
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
