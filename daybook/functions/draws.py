@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TWO_53 = float(2**53)
-_MASK_40 = (1 << 40) - 1
 _MASK_48 = (1 << 48) - 1
 
 
@@ -44,19 +43,22 @@ def draw_bits48(seed: int, purpose: str, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(draw_hash(seed, purpose, *keys), 16)
 
 
-def scramble40(index: Column, seed: int) -> Column:
-    """A bijection of [0, 2**40) keyed by the seed: distinct inputs give distinct outputs.
+def scramble(index: Column, seed: int, bits: int = 40) -> Column:
+    """A bijection of [0, 2**bits) keyed by the seed: distinct inputs give distinct outputs.
 
-    Each step is invertible modulo 2**40: multiplication by an odd constant,
-    addition of a constant and a xor with a right shift. Products stay below
-    2**63, so nothing overflows under ANSI arithmetic.
+    Each step is invertible modulo 2**bits: multiplication by an odd
+    constant, addition of a constant and a xor with a right shift. The
+    constants are small enough that products stay below 2**63, so nothing
+    overflows under ANSI arithmetic.
     """
-    mask = F.lit(_MASK_40)
+    mask_value = (1 << bits) - 1
+    mask = F.lit(mask_value)
+    mults = {40: (0x2545F5, 0x1B8733), 48: (0x2D45, 0x3A4B)}[bits]
     x = index.cast("long").bitwiseAND(mask)
-    offset = (int(seed) * 0x9E3779B1) & _MASK_40
-    for mult in (0x2545F5, 0x1B8733):
+    offset = (int(seed) * 0x9E3779B1) & mask_value
+    for mult in mults:
         x = (x * F.lit(mult) + F.lit(offset)).bitwiseAND(mask)
-        x = x.bitwiseXOR(F.shiftright(x, 20))
+        x = x.bitwiseXOR(F.shiftright(x, bits // 2))
     return x
 
 

@@ -60,6 +60,13 @@ def ingest_bronze(
     replace_partitions(rows.select(*batch.columns), bronze_path, [day], days_with_rows=[day])
 
 
+def ingest_bronze_days(batch: DataFrame, bronze_path: str, days: Sequence[str], *, dataset: str) -> None:
+    """Load several landing days of a batch into bronze in one write, replacing only those days."""
+    require_columns(batch, REQUIRED_COLUMNS, dataset=dataset)
+    rows = batch.where(F.col("ingest_date").isin(*days))
+    replace_partitions(rows.select(*batch.columns), bronze_path, days)
+
+
 def load_landing_day(
     spark: SparkSession,
     process_date: str,
@@ -176,6 +183,32 @@ def run_days(
     return done
 
 
+def run_daily_range(
+    landing: DataFrame,
+    bronze_path: str,
+    history_path: str,
+    start: str,
+    end: str,
+    *,
+    dataset: str = "orders",
+) -> list[str]:
+    """For each day from start to end in order: bronze load of the day, then its history build.
+
+    Each day's steps see only that day's rows. A day without rows fails its
+    bronze load and the run stops there, with the earlier days done; running
+    the range again gives the same tables.
+    """
+    spark = landing.sparkSession
+    schema = landing.schema
+
+    def one_day(day: str) -> None:
+        ingest_bronze(landing, bronze_path, day, dataset=dataset)
+        bronze = read_table(spark, bronze_path, schema, day=day)
+        build_history(bronze, history_path, day)
+
+    return run_days(one_day, start, end)
+
+
 # ------------------------------------------------------------------- audit
 
 

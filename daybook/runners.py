@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.status import next_status as next_status_of
-from daybook.functions.times import duck_instant, parse_instant
+from daybook.functions.times import duck_instant, parse_instant, shift_day_text
 from daybook.operators import guards, versions
-from daybook.plans import gold, history, lifecycle, quality, restatements, sketches, state
+from daybook.operators import synth
+from daybook.plans import gold, history, landing_day, lifecycle, quality, restatements, sketches, state
 from daybook.session import fresh_folder
 from daybook.sources import landing, schemas
 from daybook.sources.partitions import write_partitioned
@@ -492,3 +493,81 @@ def daily_revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(
         "order_date date, orders bigint, revenue decimal(18,2), revenue_change decimal(18,2), as_of string"
     ).parquet(path).select("order_date", "as_of", "orders", "revenue", "revenue_change")
+
+
+# -------------------------------------------------------------- synthesis
+
+
+def sample_exact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """An exact 10% sample of distinct order ids (seed 42)."""
+    return synth.sample_exact(raw_orders(spark, folder), ["order_id"], 0.1, SEED)
+
+
+def synthesize_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """As many stand-in new orders as there are customers, on the day after the latest landing day."""
+    customers = read_named(spark, folder, "customers")
+    day = shift_day_text(latest_landing_day(raw_orders(spark, folder)), 1)
+    return synth.synthesize_orders(customers, day, customers.count(), SEED)
+
+
+def synthesize_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in items for every delivered order id."""
+    return synth.synthesize_items(raw_orders(spark, folder), read_named(spark, folder, "products"), SEED)
+
+
+def inject_late(spark: SparkSession, folder: str) -> DataFrame:
+    """The order feed with 3% of rows moved back one to three days."""
+    typed = raw_orders(spark, folder).withColumns(
+        {"order_ts": parse_instant("order_ts"), "updated_ts": parse_instant("updated_ts")}
+    )
+    return synth.inject_late(typed, 0.03, 3, SEED)
+
+
+def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The item feed with exact copies of 2% of its rows appended."""
+    return synth.inject_duplicates(raw_items(spark, folder), 0.02, SEED)
+
+
+def derive_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Next versions for 20% of the orders open going into the latest landing day."""
+    orders = raw_orders(spark, folder)
+    day = latest_landing_day(orders)
+    recent = lifecycle.lookback_open_orders(orders, day)
+    return synth.derive_updates(recent, read_named(spark, folder, "customers"), day, 0.2, SEED)
+
+
+def land_daily_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the day after the latest landing day (as many new orders as the latest day had) and read it back."""
+    import datetime as dt
+    import uuid
+
+    orders = raw_orders(spark, folder)
+    latest = latest_landing_day(orders)
+    day = shift_day_text(latest, 1)
+    new_count = orders.where((F.col("ingest_date") == latest) & (F.col("status") == "CREATED")).count()
+    base = fresh_folder(spark, "land-day")
+    read_named(spark, folder, "feed_runs").write.parquet(f"{base}/run_log")
+    landing_day.land_day(
+        read_named(spark, folder, "customers"),
+        read_named(spark, folder, "products"),
+        orders,
+        f"{base}/landing",
+        f"{base}/run_log",
+        day,
+        str(uuid.uuid5(uuid.NAMESPACE_URL, f"daybook-run/{day}/{SEED}")),
+        dt.datetime.fromisoformat(f"{day}T23:05:00"),
+        landing_day.FeedSettings(new_orders=new_count, update_rate=0.1, seed=SEED),
+    )
+    return landing.read_landing(spark, f"{base}/landing", "orders", day, landing.orders_text_schema())
+
+
+# ------------------------------------------------------------ range runs
+
+
+def daily_run_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze load then history build for each landing day in order, as a scheduler runs them."""
+    orders = raw_orders(spark, folder)
+    start, end = landing_range(orders)
+    base = fresh_folder(spark, "daily-range")
+    history.run_daily_range(orders, f"{base}/bronze", f"{base}/history", start, end)
+    return read_table(spark, f"{base}/history", history.history_schema(schemas.RAW_ORDERS)).drop("_loaded_at")

@@ -48,7 +48,7 @@ def check_schema(df: DataFrame, path: str, partition_column: str) -> None:
     stored_cols = [f for f in stored.schema.fields if f.name != partition_column]
     if sorted((f.name, f.dataType.simpleString()) for f in data_cols) != sorted(
         (f.name, f.dataType.simpleString()) for f in stored_cols
-    ) or partition_column not in stored.columns:
+    ) or (partition_column and partition_column not in stored.columns):
         raise SchemaMismatch(
             f"batch schema {df.schema.simpleString()} differs from table {path}: "
             f"{stored.schema.simpleString()}"
