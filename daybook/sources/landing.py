@@ -154,41 +154,52 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     declared fields typed, times as instants. JSON token types are checked
     exactly through Spark's VARIANT parser, so ``"qty": "3"`` is caught even
     though a string reader would accept it.
+
+    The work is staged in successive projections (clean text, then one
+    parse, then per-field extraction, then the verdict) so each line is
+    cleaned and parsed once, however many fields look at it.
     """
     fields = DECLARED_FIELDS[dataset]
     times = set(TIME_FIELDS[dataset])
-    text = clean_line(F.col("line"))
-    v = F.try_parse_json(text)
-    is_object = v.isNotNull() & text.startswith("{")
-
-    type_ok = F.lit(True)
-    typed = {}
+    base = lines.where((F.col("dataset") == dataset) & ~is_blank(F.col("line"))).select(
+        "line_id",
+        "dataset",
+        F.col("ingest_date").alias("folder_ingest_date"),
+        "file_name",
+        "line_no",
+        "line",
+        clean_line(F.col("line")).alias("_text"),
+    )
+    parsed = base.withColumn("_v", F.try_parse_json("_text")).withColumn(
+        "_object", F.coalesce(F.col("_v").isNotNull() & F.col("_text").startswith("{"), F.lit(False))
+    )
+    v = F.col("_v")
+    extracted = {}
     for name, kind in fields.items():
-        raw = F.variant_get(v, f"$.{name}", "variant")
-        type_ok = type_ok & _json_type_ok(raw, kind)
-        if kind == "string":
-            value = F.try_variant_get(v, f"$.{name}", "string")
-        elif kind == "integer":
-            value = F.try_variant_get(v, f"$.{name}", "bigint")
-        else:
-            value = F.try_variant_get(v, f"$.{name}", "double")
+        target = {"string": "string", "integer": "bigint", "number": "double"}[kind]
+        extracted[f"_ok_{name}"] = _json_type_ok(F.variant_get(v, f"$.{name}", "variant"), kind)
+        extracted[f"_raw_{name}"] = F.try_variant_get(v, f"$.{name}", target)
+    fielded = parsed.select("*", *[c.alias(n) for n, c in extracted.items()])
+    typed = {}
+    type_ok = F.lit(True)
+    for name in fields:
+        raw = F.col(f"_raw_{name}")
+        type_ok = type_ok & F.col(f"_ok_{name}")
         if name in times:
-            parsed = parse_instant(value, iso_only=True)
-            type_ok = type_ok & (value.isNull() | parsed.isNotNull())
-            value = parsed
-        typed[name] = value
-
-    day_ok = F.coalesce(typed["ingest_date"] == F.col("ingest_date"), F.lit(False))
+            typed[name] = parse_instant(raw, iso_only=True)
+            type_ok = type_ok & (raw.isNull() | typed[name].isNotNull())
+        else:
+            typed[name] = raw
+    day_ok = F.coalesce(F.col("_raw_ingest_date") == F.col("folder_ingest_date"), F.lit(False))
     reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
+        F.when(~F.col("_object"), F.lit("not_json"))
         .when(~type_ok, F.lit("bad_type"))
         .when(~day_ok, F.lit("wrong_day"))
     )
-    folder_day = F.col("ingest_date").alias("folder_ingest_date")
-    return lines.where((F.col("dataset") == dataset) & ~is_blank(F.col("line"))).select(
+    return fielded.select(
         "line_id",
         "dataset",
-        folder_day,
+        "folder_ingest_date",
         "file_name",
         "line_no",
         "line",
