@@ -76,16 +76,18 @@ def load_landing_day(
     *,
     required: Sequence[str] = REQUIRED_COLUMNS,
     schema: T.StructType | None = None,
-) -> None:
+) -> DataFrame:
     """Entry point of the bronze load: read a landing day's JSON files and load them.
 
     With no schema the files' schema is inferred, as an unknown feed needs;
     known feeds pass their declared schema and skip the inference pass.
+    Malformed lines are not loaded; they are returned for reporting.
     """
-    from daybook.sources.landing import read_landing
+    from daybook.sources.landing import read_landing_checked
 
-    batch = read_landing(spark, landing_root, dataset, process_date, schema)
+    batch, rejects = read_landing_checked(spark, landing_root, dataset, process_date, schema)
     ingest_bronze(batch, bronze_path, process_date, dataset=dataset, required=required)
+    return rejects
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, schema: T.StructType, day: str | None = None) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A version of an order is a distinct (order_id, version time); its status is
 the one delivered last (greatest arrival instant). Versions of one order are
-ordered by version time. The reports that look at consecutive versions share
-one hash partitioning on ``order_id``, so deduplicating versions and pairing
-them costs a single shuffle.
+ordered by version time. Versions are deduplicated first (a top-1 limit on
+each side of the shuffle keeps repeated deliveries from travelling), and
+only the distinct versions are then shuffled by order to be paired.
 
 The state known at the end of each landing day (for open-order counts) is
 computed for all days in one pass: each order contributes +1 on the first
@@ -26,14 +26,14 @@ START = "<start>"
 
 
 def order_versions(orders: DataFrame) -> DataFrame:
-    """Distinct (order_id, version time) with the status delivered last, clustered by order_id."""
+    """Distinct (order_id, version time) with the status delivered last."""
     rows = orders.where(F.col("order_id").isNotNull()).withColumns(
         {"_upd": parse_instant("updated_ts"), "_ing": parse_instant("ingested_at")}
     ).where(F.col("_upd").isNotNull())
-    # Hash-partition on order_id once: the dedup window (order_id, _upd) and the
-    # pairing window (order_id) are both satisfied by it.
-    clustered = rows.repartition("order_id")
-    latest = latest_per_key(clustered, ["order_id", "_upd"], ["_ing"])
+    # The dedup window keeps one row per version before and after its shuffle,
+    # so repeated deliveries of a version never travel; pairing then shuffles
+    # only the distinct versions by order.
+    latest = latest_per_key(rows, ["order_id", "_upd"], ["_ing"])
     return latest.select("order_id", "status", "_upd")
 
 

@@ -85,6 +85,35 @@ def read_landing(
     return reader.json(day_folder(root, dataset, day))
 
 
+CORRUPT = "_corrupt_record"
+
+
+def read_landing_checked(
+    spark: SparkSession,
+    root: str,
+    dataset: str,
+    day: str,
+    schema: T.StructType | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """One landing day split into parsed rows and malformed lines.
+
+    Malformed lines are kept in Spark's corrupt-record column instead of
+    silently turning into null rows; the good rows come back without that
+    column, the bad ones with it. Spark refuses a plan that reads the
+    corrupt-record column alone (such as a bare count of the bad rows), so
+    store the bad rows (for example in a quarantine table) before counting.
+    """
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+    if schema is not None:
+        reader = reader.schema(T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())]))
+    df = reader.json(day_folder(root, dataset, day))
+    if CORRUPT not in df.columns:
+        return df, df.limit(0)
+    good = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    bad = df.where(F.col(CORRUPT).isNotNull())
+    return good, bad
+
+
 def read_landing_days(
     spark: SparkSession,
     root: str,

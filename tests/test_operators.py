@@ -243,3 +243,23 @@ def test_number_copies_and_dense_index(spark):
     assert sorted((r["v"] or "", r["_copy"]) for r in numbered) == [("", 0), ("", 1), ("a", 0), ("a", 1), ("a", 2), ("b", 0)]
     idx = sampling.dense_index(df, ["v"], buckets=4).collect()
     assert sorted(r["_idx"] for r in idx) == [0, 1, 2]
+
+
+def test_malformed_landing_line_is_reported_not_loaded(spark):
+    root = fresh_folder(spark, "test-landing")
+    folder = landing.day_folder(root, "orders", "2026-01-16")
+    # Made-up landing lines for the test; the second one is cut off.
+    lines = [
+        '{"order_id":"A","status":"CREATED","ingest_date":"2026-01-16","run_id":"r","ingested_at":"2026-01-16T23:00:00Z"}',
+        '{"order_id":"B","status":"CRE',
+        '{"order_id":"C","status":"PAID","ingest_date":"2026-01-16","run_id":"r","ingested_at":"2026-01-16T23:00:00Z"}',
+    ]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(folder)
+    bronze = fresh_folder(spark, "test-bronze")
+    rejects = history.load_landing_day(spark, "2026-01-16", "orders", root, bronze, schema=landing.orders_text_schema())
+    quarantine = fresh_folder(spark, "test-quarantine")
+    rejects.write.parquet(quarantine)
+    assert [r["_corrupt_record"] for r in spark.read.parquet(quarantine).collect()] == [lines[1]]
+    loaded = read_table(spark, bronze, RAW_ORDERS)
+    assert sorted(r[0] for r in loaded.select("order_id").collect()) == ["A", "C"]
+    assert "_corrupt_record" not in loaded.columns
