@@ -162,7 +162,7 @@ def lookback_open_orders(orders: DataFrame, day: str, *, filter_first: bool = Fa
     """Orders open going into ``day``: latest version over the three previous landing days, then open only.
 
     With ``filter_first`` the terminal and null rows are dropped before the
-    latest version is picked, as the original producer did; a shipped order
+    latest version is picked, as a producer that filters first does; a shipped order
     then reappears with an older open version.
     """
     rows = lookback_rows(orders, day)

@@ -1,6 +1,6 @@
 """Current state of orders and items: one latest row per key across all landing days.
 
-The reference point for every gold report. Versions are ranked by version
+The basis of every gold report. Versions are ranked by version
 time, then arrival instant, both read as instants, nulls lowest; a late
 re-delivery of an older version therefore never replaces a newer one.
 Remaining ties fall to the rest of the row, so the result is reproducible.
@@ -94,6 +94,20 @@ def merge_versions(state: DataFrame, day_rows: DataFrame) -> DataFrame:
     return both.withColumn("_r", F.row_number().over(rank)).where("_r = 1").drop("_r", "_src")
 
 
+def merge_items(state_items: DataFrame, day_rows: DataFrame) -> DataFrame:
+    """Upsert a day's item copies into a current-items table.
+
+    Per item id, the day's latest copy replaces the stored row only when it
+    arrived strictly later; new items are inserted and items absent from the
+    day keep their row, so merging the same day twice changes nothing.
+    """
+    incoming = current_items(day_rows).withColumn("_src", F.lit(1))
+    existing = state_items.select(*ITEM_STATE_COLUMNS).withColumn("_src", F.lit(0))
+    rank = Window.partitionBy("order_item_id").orderBy(F.col("ingested_at").desc_nulls_last(), F.col("_src").asc())
+    both = existing.unionByName(incoming)
+    return both.withColumn("_r", F.row_number().over(rank)).where("_r = 1").drop("_r", "_src")
+
+
 def open_orders(state: DataFrame) -> DataFrame:
     """Orders whose status is neither SHIPPED nor CANCELLED nor null."""
     return state.where(is_open("status"))

@@ -164,6 +164,18 @@ def current_state_merge_day(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/after").select(*state.STATE_COLUMNS)
 
 
+def current_state_items_merge_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the latest landing day of items into the current items built from all earlier days."""
+    items = raw_items(spark, folder)
+    day = latest_landing_day(items)
+    base = fresh_folder(spark, "item-state")
+    state.current_items(items.where(F.col("ingest_date") < F.lit(day))).write.parquet(f"{base}/before")
+    before = spark.read.parquet(f"{base}/before")
+    merged = state.merge_items(before, items.where(F.col("ingest_date") == F.lit(day)))
+    merged.write.parquet(f"{base}/after")
+    return spark.read.parquet(f"{base}/after").select(*state.ITEM_STATE_COLUMNS)
+
+
 def next_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's current status and the next status of its life cycle."""
     current = state.current_orders(raw_orders(spark, folder))

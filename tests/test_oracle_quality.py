@@ -1,4 +1,4 @@
-"""Quality and life-cycle reports compared row for row with reference SQL, on clean and odd data."""
+"""Quality and life-cycle reports compared row for row with SQL statements of what they return, on clean and odd data."""
 
 from __future__ import annotations
 

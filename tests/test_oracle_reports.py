@@ -1,4 +1,4 @@
-"""Jobs compared row for row with reference SQL over the same tables, on clean and odd data."""
+"""Jobs compared row for row with SQL statements of what they return over the same tables, on clean and odd data."""
 
 from __future__ import annotations
 
@@ -36,6 +36,7 @@ CASES = {
     "current_state_items": (runners.current_state_items, state.CURRENT_ITEMS_SQL, None),
     "orders_state_as_of": (runners.orders_state_as_of, state.ORDERS_STATE_AS_OF_SQL, None),
     "current_state_merge_day": (runners.current_state_merge_day, state.CURRENT_STATE_MERGE_DAY_SQL, None),
+    "current_state_items_merge_day": (runners.current_state_items_merge_day, state.CURRENT_ITEMS_SQL, None),
     "next_status": (runners.next_status, state.NEXT_STATUS_SQL, None),
     "order_totals": (runners.order_totals, gold.ORDER_TOTALS_SQL, None),
     "daily_revenue": (runners.daily_revenue, gold.DAILY_REVENUE_SQL, None),
