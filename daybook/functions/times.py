@@ -22,11 +22,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: 1 date, 2 clock time with optional fraction, 3 optional zone.
+# The accepted layout: date, 'T' or one space, clock time with an optional
+# fraction, then an optional zone (offsets within the ISO range of 18 hours).
 INSTANT_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ]"
-    r"((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
-    r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]"
+    r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+    r"(?:Z|[+-](?:0\d|1[0-8]):[0-5]\d)?$"
 )
 
 # The same, but ISO-8601 only: the date and time are joined by ``T``.
@@ -34,8 +35,6 @@ ISO_INSTANT_PATTERN = INSTANT_PATTERN.replace("[T ]", "T")
 
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
-_CANONICAL = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
-
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -45,17 +44,17 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str, *, iso_only: bool = False) -> Column:
-    """Timestamp of a time text, or null when the text is not an accepted spelling."""
+    """Timestamp of a time text, or null when the text is not an accepted spelling.
+
+    One regular-expression check validates the layout; a missing zone is
+    written as ``Z`` and Spark's string-to-timestamp conversion (which
+    rejects impossible dates such as February 30) reads the rest.
+    """
     text = _col(text)
     pattern = ISO_INSTANT_PATTERN if iso_only else INSTANT_PATTERN
-    zone = F.regexp_extract(text, pattern, 3)
-    canonical = F.concat(
-        F.regexp_extract(text, pattern, 1),
-        F.lit("T"),
-        F.regexp_extract(text, pattern, 2),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(text.rlike(pattern), F.try_to_timestamp(canonical, F.lit(_CANONICAL)))
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    with_zone = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(pattern), with_zone.try_cast("timestamp"))
 
 
 def is_calendar_date(text: Column | str) -> Column:
@@ -108,7 +107,7 @@ def duck_instant(column: str, *, iso_only: bool = False) -> str:
     sep = "T" if iso_only else "[T ]"
     pattern = (
         r"^(\d{4}-\d{2}-\d{2})" + sep + r"((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
-        r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$"
+        r"(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?$"
     )
     p = pattern.replace("'", "''")
     zone = f"regexp_extract({column}, '{p}', 3)"

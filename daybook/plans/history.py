@@ -143,7 +143,9 @@ def build_history(
     """
     day_rows = for_day(bronze, process_date)
     built = stamp_load(history_rows(day_rows, keys, order_by, drop=drop), process_date, loaded_at)
-    replace_partitions(built, history_path, [process_date])
+    # A day with bronze rows has history rows; checking the input stops at its first row.
+    with_rows = [] if day_rows.isEmpty() else [process_date]
+    replace_partitions(built, history_path, [process_date], days_with_rows=with_rows)
 
 
 def backfill_history(
@@ -165,7 +167,9 @@ def backfill_history(
     """
     rows = for_days(bronze, start, end)
     built = stamp_load(history_rows(rows, keys, order_by, drop=drop), F.col("ingest_date"), loaded_at)
-    replace_partitions(built, history_path, days_between(start, end))
+    # Days with input rows are the days with history rows: one scan of the day column finds them.
+    with_rows = [r[0] for r in rows.select("ingest_date").distinct().collect()]
+    replace_partitions(built, history_path, days_between(start, end), days_with_rows=with_rows)
 
 
 def run_days(

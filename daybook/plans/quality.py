@@ -38,24 +38,31 @@ def day_profile(df: DataFrame, key: str, time_columns: Sequence[str]) -> DataFra
     null_keys, repeated_keys (non-null keys with two or more rows),
     distinct_rows, duplicate_groups (distinct rows occurring twice or more),
     surplus_rows (rows minus distinct rows) and unreadable_times.
+
+    One chain of aggregates: per distinct row, then per (day, key), then per
+    day, each carrying the counts the next one needs, so the table is read
+    and shuffled once and every step is pre-aggregated before its shuffle.
     """
-    cols = df.columns
-    per_row = df.groupBy(*cols).agg(F.count("*").alias("_n"))
-    rows_side = per_row.groupBy("ingest_date").agg(
-        F.sum("_n").alias("rows"),
-        F.count("*").alias("distinct_rows"),
-        F.count(F.when(F.col("_n") >= 2, 1)).alias("duplicate_groups"),
-        (F.sum("_n") - F.count("*")).alias("surplus_rows"),
-        F.coalesce(F.sum(F.when(_unreadable(time_columns), F.col("_n"))), F.lit(0)).alias("unreadable_times"),
+    per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_n")).withColumn(
+        "_bad", _unreadable(time_columns)
+    )
+    per_key = per_row.groupBy("ingest_date", key).agg(
+        F.sum("_n").alias("_k"),
+        F.count("*").alias("_distinct"),
+        F.count(F.when(F.col("_n") >= 2, 1)).alias("_groups"),
+        F.sum(F.when(F.col("_bad"), F.col("_n")).otherwise(F.lit(0))).alias("_bad_rows"),
     )
-    per_key = per_row.groupBy("ingest_date", key).agg(F.sum("_n").alias("_k"))
-    keys_side = per_key.groupBy("ingest_date").agg(
+    per_day = per_key.groupBy("ingest_date").agg(
+        F.sum("_k").alias("rows"),
         F.count("*").alias("distinct_keys"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_k"))), F.lit(0)).alias("null_keys"),
         F.count(F.when(F.col(key).isNotNull() & (F.col("_k") >= 2), 1)).alias("repeated_keys"),
+        F.sum("_distinct").alias("distinct_rows"),
+        F.sum("_groups").alias("duplicate_groups"),
+        (F.sum("_k") - F.sum("_distinct")).alias("surplus_rows"),
+        F.sum("_bad_rows").alias("unreadable_times"),
     )
-    out = rows_side.join(keys_side, "ingest_date")
-    return out.select(
+    return per_day.select(
         "ingest_date",
         *[
             F.col(c).cast("bigint").alias(c)
