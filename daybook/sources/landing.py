@@ -225,16 +225,20 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
         .when(~type_ok, F.lit("bad_type"))
         .when(~day_ok, F.lit("wrong_day"))
     )
-    return fielded.select(
-        "line_id",
-        "dataset",
-        "folder_ingest_date",
-        "file_name",
-        "line_no",
-        "line",
+    verdict = F.struct(
+        F.col("line_id"),
+        F.col("dataset"),
+        F.col("folder_ingest_date"),
+        F.col("file_name"),
+        F.col("line_no"),
+        F.col("line"),
         reason.alias("reason"),
         *[c.alias(n) for n, c in typed.items()],
     )
+    # The verdict leaves through a one-element generate: a later filter on it (good
+    # lines, rejects) is then applied to the finished verdict instead of being
+    # rewritten, by predicate pushdown, into the per-field checks it is made of.
+    return fielded.select(F.inline(F.array(verdict)))
 
 
 def good_lines(parsed: DataFrame, dataset: str) -> DataFrame:
