@@ -132,6 +132,23 @@ def read_landing_days(
     return spark.read.schema(schema).json(paths)
 
 
+def read_recent_days(
+    spark: SparkSession,
+    root: str,
+    dataset: str,
+    day: str,
+    schema: T.StructType,
+    *,
+    first_back: int = 1,
+    last_back: int = 3,
+) -> DataFrame:
+    """The landing days ``first_back``..``last_back`` days before ``day`` (missing days skipped)."""
+    from daybook.functions.times import shift_day_text
+
+    days = [shift_day_text(day, -n) for n in range(first_back, last_back + 1)]
+    return read_landing_days(spark, root, dataset, days, schema)
+
+
 def orders_text_schema() -> T.StructType:
     """The order feed as all-text columns, the way it is delivered."""
     return all_text(ORDER_COLUMNS)

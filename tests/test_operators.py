@@ -263,3 +263,21 @@ def test_malformed_landing_line_is_reported_not_loaded(spark):
     loaded = read_table(spark, bronze, RAW_ORDERS)
     assert sorted(r[0] for r in loaded.select("order_id").collect()) == ["A", "C"]
     assert "_corrupt_record" not in loaded.columns
+
+
+def test_required_fields_fail_the_job(spark):
+    from daybook.operators.guards import require_non_null
+
+    df = spark.createDataFrame([("A", "x"), ("B", None)], "order_id string, status string")
+    assert require_non_null(df.where("order_id = 'A'"), ["order_id", "status"], dataset="orders").count() == 1
+    with pytest.raises(Exception, match="required field status is null"):
+        require_non_null(df, ["order_id", "status"], dataset="orders").collect()
+
+
+def test_recent_days_lookback(spark):
+    root = fresh_folder(spark, "test-landing")
+    ing = "2026-01-16T23:00:00Z"
+    for day in ("2026-01-13", "2026-01-15"):
+        landing.write_landing(orders(spark, [("A", "PAID", f"{day}T10:00:00Z", day, ing)]), root, "orders", day)
+    got = landing.read_recent_days(spark, root, "orders", "2026-01-16", RAW_ORDERS)
+    assert sorted(r["ingest_date"] for r in got.collect()) == ["2026-01-13", "2026-01-15"]
