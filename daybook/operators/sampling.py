@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.draws import draw_hash
+from daybook.session import checkpoint_root
 
 _BUCKET_BITS = 16
 _CHUNK = 4096
@@ -64,6 +65,10 @@ def smallest_by_key(df: DataFrame, key: str, k: int, *, max_exact: int = 1_000_0
     """
     if k <= 0:
         return df.limit(0)
+    # Several passes read the keyed rows: store them once (lineage cut) so the
+    # passes do not recompute what produced them.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     # Keys are ordered as unsigned numbers: buckets are their leading bits, and
     # flipping the sign bit makes the signed sort of ``ukey`` agree with that order.
     ukey = F.col(key).bitwiseXOR(F.lit(-(2**63)))

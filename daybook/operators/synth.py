@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from daybook.functions.draws import draw_hash, draw_int, draw_unit, hex_digits, scramble
 from daybook.functions.status import CREATED, next_status
 from daybook.operators.sampling import dense_index, number_copies, row_key, smallest_by_key
+from daybook.session import checkpoint_root
 
 SECONDS_IN_FEED_DAY = 23 * 3600  # times of day run from 00:00:00 to 22:59:59
 
@@ -113,6 +114,9 @@ def inject_duplicates(df: DataFrame, rate: float = 0.02, seed: int = 42) -> Data
     seeded hash; the ``k`` smallest are taken exactly, without sorting the
     table in one task.
     """
+    checkpoint_root(df.sparkSession)
+    # The input is counted, numbered and appended to: store it once.
+    df = df.checkpoint(eager=True)
     k = duplicate_count(df.count(), rate)
     if k == 0:
         return df

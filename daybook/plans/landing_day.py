@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from daybook.operators import synth
 from daybook.operators.lineage import stamp_ingest
 from daybook.plans.lifecycle import lookback_open_orders
+from daybook.session import checkpoint_root
 from daybook.sources.landing import write_landing
 from daybook.sources.run_log import append_run
 
@@ -56,10 +57,12 @@ def land_day(
     source for follow-up versions). Returns the counts written to the run log.
     """
     s = settings
-    new = synth.synthesize_orders(customers, day, s.new_orders, s.seed)
+    checkpoint_root(customers.sparkSession)
+    # New orders and updates are each read by several later steps: store them once.
+    new = synth.synthesize_orders(customers, day, s.new_orders, s.seed).checkpoint(eager=True)
     late = synth.inject_late(new, s.late_rate, 3, s.seed)
     recent = lookback_open_orders(delivered_orders, day)
-    updates = synth.derive_updates(recent, customers, day, s.update_rate, s.seed)
+    updates = synth.derive_updates(recent, customers, day, s.update_rate, s.seed).checkpoint(eager=True)
     num_updates = updates.count()
     orders = synth.inject_duplicates(late.unionByName(updates), s.dup_rate, s.seed)
     items = synth.inject_duplicates(synth.synthesize_items(new, products, s.seed), s.dup_rate, s.seed)
