@@ -22,7 +22,7 @@ COLS = list(RAW_ORDERS.fieldNames())
 
 
 def orders(spark, rows):
-    """Order rows from (order_id, status, updated_ts, ingest_date, ingested_at) tuples."""
+    """Made-up order rows for the tests, from (order_id, status, updated_ts, ingest_date, ingested_at)."""
     full = [
         (oid, "C0000000001", "2026-01-16T09:00:00Z", st, upd, day, "run-1", ing, "checkout_api")
         for oid, st, upd, day, ing in rows
