@@ -1,12 +1,17 @@
 """Toxicity scores from a bag of subword embeddings with a linear softmax.
 
-A text is the mean of the embeddings of its character n-grams, and a linear
-softmax on that mean gives the score. Embeddings and softmax are trained
-together, so a misspelt insult scores like the word it shares n-grams with.
-
-Training uses a bounded sample of labelled rows on the driver. Because the
-model is linear after the mean, each n-gram's share in the score is one number;
-scoring looks these up for all n-grams of a whole text.
+A passage is the mean of the embeddings of its character n-grams, and a linear
+softmax on that mean gives its score. Embeddings and softmax are trained
+together, so a misspelt insult scores like the word it shares n-grams with. A
+text scores as its worst passage, so an insult counts as much in a long text as
+in a short one.
+
+Training uses a bounded sample of labelled rows on the driver. Labels are for
+whole texts, so the passages to learn from are chosen by the model itself: first
+those with n-grams that toxic texts have more often, then, in turns, the ones
+that it finds worst in each text.
+Because the model is linear after the mean, each n-gram's share in the score is
+one number; scoring looks these up for all n-grams of a whole text.
 """
 
 from __future__ import annotations
@@ -18,13 +23,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.wordcodes import LOWER, slices, utf8
+from daybook.llm.wordcodes import LOWER, slices, utf8, word_bounds, word_codes
 
 #: Lengths of character n-grams, in bytes of UTF-8; a word's end counts as one.
-GRAMS = (3, 4, 5)
+GRAMS = (3, 4, 5, 7)
 BUCKET_BITS = 17
 #: Labelled rows used for training, at most; half of them toxic where there are enough.
 SAMPLE = 6000
+#: Sampled texts that must have an n-gram for it to get an embedding.
+LEAST_TEXTS = 5
+#: Passages start every so many bytes and are twice as long.
+STEP = 64
+#: A passage with fewer n-grams is filled up with neutral ones, as few n-grams say little.
+LEAST_GRAMS = 150
 
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,6 +53,14 @@ def grams(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram length the places where one starts, and its bucket."""
     flat, offsets = utf8(texts)
     letters = LOWER[flat].astype(np.uint64)
+    words, _ = word_codes(texts)
+    starts, stops, _ = word_bounds(LOWER[flat], offsets)
+    same = np.flatnonzero(words[1:] == words[:-1]) + 1  # a word said again at once counts once
+    if len(same):
+        change = np.zeros(len(letters) + 1, np.int8)
+        change[starts[same]] += 1
+        change[stops[same]] -= 1
+        letters[np.cumsum(change[:-1]) > 0] = 0
     ends = offsets[1:]
     out = []
     for n in GRAMS:
@@ -64,36 +83,37 @@ def grams(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets, their shares of a text's n-grams, and per text the number of its first bucket."""
-    buckets, shares, firsts = [], [], [0]
-    for i in range(len(texts)):
-        found, n = np.unique(np.concatenate([b for _, b in grams(texts.slice(i, 1))]), return_counts=True)
-        buckets.append(found)
-        shares.append((n / max(1, n.sum())).astype(np.float32))
-        firsts.append(firsts[-1] + len(found))
-    return np.concatenate(buckets), np.concatenate(shares), np.array(firsts)
-
-
-def fit(
-    texts: pa.Array, toxic: np.ndarray, prior: float, size: int = 8, epochs: int = 12, batch: int = 128, seed: int = 7
-) -> ToxicityModel:
-    """Train embeddings and softmax together by Adam on the cross-entropy of the labels."""
-    draw = np.random.default_rng(seed)
-    buckets, shares, firsts = _bags(texts)
-    # The parameters: an embedding per bucket, then the softmax's weights and constants for two classes.
+def _bags(passages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets, their shares of a passage's n-grams, and per passage the number of its first bucket."""
+    found = [(np.repeat(np.arange(len(passages)), np.diff(np.searchsorted(at, utf8(passages)[1]))), b) for at, b in grams(passages)]
+    both = np.concatenate([(row << BUCKET_BITS) + bucket for row, bucket in found])
+    both, n = np.unique(both, return_counts=True)
+    row = both >> BUCKET_BITS
+    total = np.maximum(np.bincount(row, n, len(passages)), LEAST_GRAMS)
+    return both & ((1 << BUCKET_BITS) - 1), (n / total[row]).astype(np.float32), np.searchsorted(row, np.arange(len(passages) + 1))
+
+
+def _learn(passages: pa.Array, toxic: np.ndarray, draw: np.random.Generator, size: int, epochs: int, batch: int, rate: float) -> tuple[np.ndarray, float]:
+    """Train embeddings and softmax together by Adam on the cross-entropy; weights of buckets and the constant."""
+    buckets, shares, firsts = _bags(passages)
+    # Rare n-grams say more about single texts than about toxicity: they stay at 0, as unseen ones do.
+    common, buckets = np.unique(buckets, return_inverse=True)
+    spread = np.bincount(buckets) >= LEAST_TEXTS
+    keep = spread[buckets]
+    ends = np.concatenate([[0], np.cumsum(keep)])
+    firsts, shares = ends[firsts], shares[keep]
+    common, buckets = common[spread], (np.cumsum(spread) - 1)[buckets[keep]]
+    # The parameters: an embedding per n-gram, then the softmax's weights and constants for two classes.
     params = [
-        draw.normal(0, 0.1, (1 << BUCKET_BITS, size)).astype(np.float32),
-        draw.normal(0, 0.1, (size, 2)).astype(np.float32),
+        np.zeros((len(common), size), np.float32),
+        draw.normal(0, 1, (size, 2)).astype(np.float32),
         np.zeros(2, np.float32),
     ]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    rate, t = 0.05, 0
+    t = 0
     filled = np.flatnonzero(np.diff(firsts) > 0)
-    for _ in range(epochs):
+    for _ in range(epochs if len(filled) else 0):
         for rows in np.array_split(draw.permutation(filled), max(1, len(filled) // batch)):
-            if not len(rows):
-                continue
             t += 1
             counts = firsts[rows + 1] - firsts[rows]
             begins = np.concatenate([[0], np.cumsum(counts)])
@@ -106,13 +126,75 @@ def fit(
             wrong[np.arange(len(rows)), toxic[rows]] -= 1
             wrong /= len(rows)
             back = np.repeat(wrong @ params[1].T, counts, axis=0) * share[:, None]
-            table = np.stack([np.bincount(held, back[:, d], 1 << BUCKET_BITS) for d in range(size)], axis=1)
+            table = np.stack([np.bincount(held, back[:, d], len(common)) for d in range(size)], axis=1)
             for i, slope in enumerate((table.astype(np.float32), means.T @ wrong, wrong.sum(0))):
                 first[i] += 0.1 * (slope - first[i])
                 second[i] += 0.001 * (slope * slope - second[i])
                 params[i] -= rate * (first[i] / (1 - 0.9**t)) / (np.sqrt(second[i] / (1 - 0.999**t)) + 1e-8)
-    apart = params[1][:, 1] - params[1][:, 0]
-    return ToxicityModel((params[0] @ apart).astype(np.float32), float(params[2][1] - params[2][0]), prior)
+    weights = np.zeros(1 << BUCKET_BITS, np.float32)
+    weights[common] = params[0] @ (params[1][:, 1] - params[1][:, 0])
+    return weights, float(params[2][1] - params[2][0])
+
+
+def _passage_odds(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log odds of all passages, per text the number of its first one, and each text's n-grams."""
+    _, offsets = utf8(texts)
+    steps = np.maximum(1, -(-np.diff(offsets) // STEP))
+    firsts = np.concatenate([[0], np.cumsum(steps)])
+    number = np.arange(firsts[-1]) - np.repeat(firsts[:-1], steps)
+    starts = np.repeat(offsets[:-1], steps) + number * STEP
+    ends = np.minimum(starts + 2 * STEP, np.repeat(offsets[1:], steps))
+    total, n, all_n = np.zeros(len(starts)), np.zeros(len(starts), np.int64), np.zeros(len(texts), np.int64)
+    for at, bucket in grams(texts):
+        sums = np.concatenate([[0.0], np.cumsum(model.weights[bucket], dtype=np.float64)])
+        low, high = np.searchsorted(at, starts), np.searchsorted(at, ends)
+        total += sums[high] - sums[low]
+        n += high - low
+        all_n += np.diff(np.searchsorted(at, offsets))
+    return total / np.maximum(n, LEAST_GRAMS) + model.constant, firsts, all_n
+
+
+def _odds_by_text(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Per bucket how much more often toxic texts have it than others, as a logarithm."""
+    have, at = np.ones((2, 1 << BUCKET_BITS)), 0
+    for part in slices(texts, 1 << 20):
+        buckets, _, firsts = _bags(part)
+        marks = np.repeat(toxic[at : at + len(part)], np.diff(firsts))
+        for y in (0, 1):
+            have[y] += np.bincount(buckets[marks == y], minlength=1 << BUCKET_BITS)
+        at += len(part)
+    share = have / (np.bincount(toxic, minlength=2)[:, None] + 2)
+    return np.log(share[1] / share[0]).astype(np.float32)
+
+
+def _passages(texts: pa.Array, numbers: np.ndarray) -> pa.Array:
+    """Of each text the passage with the given number."""
+    flat, offsets = utf8(texts)
+    starts = offsets[:-1] + numbers * STEP
+    return pa.array([flat[a : min(a + 2 * STEP, b)].tobytes() for a, b in zip(starts, offsets[1:], strict=True)], pa.binary())
+
+
+def fit(
+    texts: pa.Array, toxic: np.ndarray, prior: float, turns: int = 3, size: int = 4, epochs: int = 6, batch: int = 64,
+    rate: float = 0.05, seed: int = 7,
+) -> ToxicityModel:
+    """Train ``turns`` times on the worst passage of each text, and on random ones of clean texts."""
+    draw = np.random.default_rng(seed)
+    steps = np.maximum(1, -(-np.diff(utf8(texts)[1]) // STEP))
+    clean = np.flatnonzero(toxic == 0)
+    model = ToxicityModel(_odds_by_text(texts, toxic), 0.0, prior)
+    for _ in range(turns):
+        worst = []
+        for part in slices(texts, 1 << 20):
+            odds, firsts, _ = _passage_odds(part, model)
+            worst += [int(np.argmax(odds[a:b])) for a, b in zip(firsts, firsts[1:], strict=False)]
+        others = (draw.random(len(clean)) * steps[clean]).astype(np.int64)
+        passages = pa.concat_arrays([_passages(texts, np.array(worst)), _passages(texts.take(pa.array(clean)), others)])
+        marks = np.concatenate([toxic, np.zeros(len(clean), np.int64)])
+        weights, constant = _learn(passages, marks, draw, size, epochs, batch, rate)
+        evened = float(np.log((marks == 0).sum() / max(1, (marks == 1).sum())))  # as if both labels were as frequent
+        model = ToxicityModel(weights, constant + evened, prior)
+    return model
 
 
 def train(
@@ -148,18 +230,12 @@ def train(
 
 
 def scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """Score of each text, from 0 to 1."""
+    """Score of each text, from 0 to 1: that of its worst passage."""
     out = []
     for part in slices(texts, 1 << 20):
-        _, offsets = utf8(part)
-        total, n = np.zeros(len(part)), np.zeros(len(part), np.int64)
-        for at, bucket in grams(part):
-            sums = np.concatenate([[0.0], np.cumsum(model.weights[bucket], dtype=np.float64)])
-            places = np.searchsorted(at, offsets)
-            total += np.diff(sums[places])
-            n += np.diff(places)
-        odds = total / np.maximum(n, 1) + model.constant
-        out.append(np.where(n > 0, 1 / (1 + np.exp(-np.clip(odds, -50, 50))), model.empty))
+        odds, firsts, n = _passage_odds(part, model)
+        worst = np.maximum.reduceat(odds, firsts[:-1])
+        out.append(np.where(n > 0, 1 / (1 + np.exp(-np.clip(worst, -50, 50))), model.empty))
     return np.concatenate(out) if out else np.zeros(0)
 
 
