@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Expected id layouts, as regular expressions over the whole value.
-ORDER_ID_PATTERN = r"^O(\d{8})-[0-9a-f]{10}$"
-ORDER_ITEM_ID_PATTERN = r"^OI-[0-9a-f]{12}$"
-CUSTOMER_ID_PATTERN = r"^C\d{10}$"
-PRODUCT_ID_PATTERN = r"^P\d{6}$"
+ORDER_ID_PATTERN = r"^O(\d{8})-[0-9a-f]{10}\z"
+ORDER_ITEM_ID_PATTERN = r"^OI-[0-9a-f]{12}\z"
+CUSTOMER_ID_PATTERN = r"^C\d{10}\z"
+PRODUCT_ID_PATTERN = r"^P\d{6}\z"
 
 
 def matches_order_id(c: Column) -> Column:

@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 INSTANT_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}[T ]"
     r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-    r"(?:Z|[+-](?:0\d|1[0-8]):[0-5]\d)?$"
+    r"(?:Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z"
 )
 
 # The same, but ISO-8601 only: the date and time are joined by ``T``.
 ISO_INSTANT_PATTERN = INSTANT_PATTERN.replace("[T ]", "T")
 
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -107,7 +107,7 @@ def duck_instant(column: str, *, iso_only: bool = False) -> str:
     sep = "T" if iso_only else "[T ]"
     pattern = (
         r"^(\d{4}-\d{2}-\d{2})" + sep + r"((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
-        r"(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?$"
+        r"(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z"
     )
     p = pattern.replace("'", "''")
     zone = f"regexp_extract({column}, '{p}', 3)"

@@ -30,15 +30,15 @@ HEAVY_SHARE = 0.01
 
 
 def approx_distinct_customers_daily(state: DataFrame) -> DataFrame:
-    """Estimated distinct customers per UTC order date (empty text counts as a customer)."""
-    placed = state.where(F.col("order_ts").isNotNull() & F.col("customer_id").isNotNull())
+    """Estimated distinct customers per UTC order date (empty text counts as a customer, null doesn't)."""
+    placed = state.where(F.col("order_ts").isNotNull())
     # Sketches skip empty strings, so every value is prefixed to keep "" as a value.
     value = F.concat(F.lit("#"), F.col("customer_id"))
     sketched = placed.groupBy(utc_date("order_ts").alias("order_date")).agg(
         F.theta_sketch_agg(value, THETA_LG_NOMINAL_ENTRIES).alias("_sketch")
     )
     return sketched.select(
-        "order_date", F.theta_sketch_estimate("_sketch").cast("double").alias("customers_estimate")
+        "order_date", F.coalesce(F.theta_sketch_estimate("_sketch"), F.lit(0)).cast("double").alias("customers_estimate")
     )
 
 

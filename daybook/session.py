@@ -35,12 +35,14 @@ def build_session(master: str | None = None, app: str = "daybook", **conf: str)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a new local folder only when unset."""
+    """The session's shared checkpoint folder, set to a new local folder only when unset in local mode."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="daybook-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -179,13 +179,29 @@ def is_blank(line: Column) -> Column:
     return F.regexp_replace(line, r"\s", "") == ""
 
 
-def _json_type_ok(value: Column, kind: str) -> Column:
-    """True when a variant field is absent, JSON null, or of the declared JSON kind."""
+def one_json_object(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON object, else null.
+
+    The parser reads the first value and ignores the rest, so the text must
+    also parse as the only element of a list and as the only field of an object.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))
+    ).isNotNull()
+    return F.when(text.startswith("{") & alone, F.try_parse_json(text))
+
+
+def _json_type_ok(value: Column, kind: str, written: Column) -> Column:
+    """True when a variant field is absent, JSON null, or of the declared JSON kind.
+
+    ``written`` is the field's text: an integer has digits only and fits a bigint.
+    """
     tname = F.schema_of_variant(value)
     if kind == "string":
         ok = tname == "STRING"
     elif kind == "integer":
-        ok = tname.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | tname.startswith("DECIMAL(") & tname.endswith(",0)")
+        number = tname.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | tname.startswith("DECIMAL(")
+        ok = number & written.rlike(r"^-?\d+\z") & written.try_cast("bigint").isNotNull()
     else:
         ok = tname.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | tname.startswith("DECIMAL(")
     return value.isNull() | F.is_variant_null(value) | ok
@@ -216,14 +232,12 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
         "line",
         clean_line(F.col("line")).alias("_text"),
     )
-    parsed = base.withColumn("_v", F.try_parse_json("_text")).withColumn(
-        "_object", F.coalesce(F.col("_v").isNotNull() & F.col("_text").startswith("{"), F.lit(False))
-    )
+    parsed = base.withColumn("_v", one_json_object(F.col("_text"))).withColumn("_object", F.col("_v").isNotNull())
     v = F.col("_v")
     extracted = {}
     for name, kind in fields.items():
         target = {"string": "string", "integer": "bigint", "number": "double"}[kind]
-        extracted[f"_ok_{name}"] = _json_type_ok(F.variant_get(v, f"$.{name}", "variant"), kind)
+        extracted[f"_ok_{name}"] = _json_type_ok(F.variant_get(v, f"$.{name}", "variant"), kind, F.get_json_object("_text", f"$.{name}"))
         extracted[f"_raw_{name}"] = F.try_variant_get(v, f"$.{name}", target)
     fielded = parsed.select("*", *[c.alias(n) for n, c in extracted.items()])
     typed = {}
@@ -284,13 +298,13 @@ def undeclared_fields(lines: DataFrame) -> DataFrame:
     field and the first folder day it appeared in.
     """
     text = clean_line(F.col("line"))
-    v = F.try_parse_json(text)
+    v = one_json_object(text)
     keys = F.json_object_keys(text)
     declared_orders = F.array(*[F.lit(c) for c in ORDER_LINE_FIELDS])
     declared_items = F.array(*[F.lit(c) for c in ITEM_LINE_FIELDS])
     declared = F.when(F.col("dataset") == "orders", declared_orders).otherwise(declared_items)
     considered = lines.where(
-        F.col("dataset").isin("orders", "order_items") & v.isNotNull() & text.startswith("{")
+        F.col("dataset").isin("orders", "order_items") & v.isNotNull()
     ).select("line_id", "dataset", "ingest_date", F.array_distinct(keys).alias("keys"), declared.alias("declared"))
     extra = considered.select(
         "line_id",
@@ -311,8 +325,7 @@ def infer_day_schemas(lines: DataFrame) -> DataFrame:
     lines are gathered in one place), and how many lines were read and parsed.
     """
     text = clean_line(F.col("line"))
-    v = F.try_parse_json(text)
-    objects = F.when(v.isNotNull() & text.startswith("{"), v)
+    objects = one_json_object(text)
     return lines.where(~is_blank(F.col("line"))).groupBy("dataset", "ingest_date").agg(
         F.schema_of_variant_agg(objects).alias("inferred_schema"),
         F.count("*").alias("lines"),

@@ -1,33 +1,13 @@
-"""Shared fixtures: one local Spark session, DuckDB views over the same tables, a result comparer."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from daybook.session import build_session
 
-TABLES = (
-    "raw_orders",
-    "raw_order_items",
-    "products",
-    "customers",
-    "feed_runs",
-    "landing_lines",
-    "events",
-)
-
-
-def data_dir(name: str) -> str:
-    """A folder of feed tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,50 +24,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-test-"))
     yield session
     session.stop()
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, decimal.Decimal):
-        return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v.quantize(decimal.Decimal("0.01")) else v
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df, columns=None):
-    cols = columns or df.columns
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=repr)
-
-
-def rows_of_duck(con, sql, columns=None):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns] if columns else list(range(len(names)))
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql, columns=None):
-    got = rows_of_spark(df, columns)
-    want = rows_of_duck(con, sql, columns)
-    if got != want:
-        missing = [r for r in want if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(want)][:5]
-        raise AssertionError(
-            f"rows differ: spark {len(got)} vs sql {len(want)}\nonly in sql: {missing}\nonly in spark: {extra}"
-        )

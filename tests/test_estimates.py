@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_for
+from feed_tables import assert_same_rows, data_dir, duck_for
 from daybook import runners
 from daybook.plans import gold, restatements, state
 
@@ -21,7 +21,7 @@ def test_distinct_customers_within_five_percent(spark, folder):
         duck_for(path)
         .sql(
             "SELECT CAST(order_ts AS DATE), count(DISTINCT customer_id) FROM (" + state.CURRENT_ORDERS_SQL + ") "
-            "WHERE order_ts IS NOT NULL GROUP BY 1 HAVING count(customer_id) > 0"
+            "WHERE order_ts IS NOT NULL GROUP BY 1"
         )
         .fetchall()
     )

@@ -9,7 +9,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from feed_tables import data_dir
 from daybook import runners
 from daybook.functions.times import parse_instant
 from daybook.operators import synth
