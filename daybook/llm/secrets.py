@@ -60,12 +60,21 @@ def known_spans(text: Column) -> Column:
     return F.concat(assigned, spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
 
 
+def _chances(pairs: dict[int, int]) -> list[float]:
+    """Chance of each character after each other, which leans on how frequent characters are where a pair is rare."""
+    after, before = [0] * _CODES, [0] * _CODES
+    for pair, n in pairs.items():
+        before[pair // _CODES] += n
+        after[pair % _CODES] += n
+    usual = [(n + 1) / (sum(after) + _CODES) for n in after]
+    return [(pairs.get(a * _CODES + b, 0) + 10 * usual[b]) / (before[a] + 10) for a in range(_CODES) for b in range(_CODES)]
+
+
 def train(samples: DataFrame) -> Column:
     """Log-likelihood ratio of each pair of neighbouring ASCII characters, as one constant array.
 
     ``samples`` has ``value``, a string, and ``random``, whether it is a random
-    one. Counts start at one, so unseen pairs weigh little. Rows with nulls are
-    not used; without samples all ratios are 0.
+    one. Rows with nulls are not used; without samples all ratios are 0.
     """
     pair = F.transform(
         F.sequence(F.lit(1), F.length("value") - 1),
@@ -80,13 +89,8 @@ def train(samples: DataFrame) -> Column:
         .collect()  # two rows for each pair of ASCII characters at most
     )
     seen = {(r["random"], r["pair"]): r["count"] for r in counts}
-    used = {p // _CODES for _, p in seen} | {p % _CODES for _, p in seen}
-    ratios = []
-    for a in range(_CODES):
-        totals = [sum(seen.get((r, a * _CODES + b), 0) for b in used) + max(1, len(used)) for r in (True, False)]
-        for b in range(_CODES):
-            odds = [(seen.get((r, a * _CODES + b), 0) + 1) / n for r, n in zip((True, False), totals, strict=True)]
-            ratios.append(f"{math.log(odds[0] / odds[1]):.3f}")
+    chances = [_chances({p: n for (r, p), n in seen.items() if r == random}) for random in (True, False)]
+    ratios = [f"{math.log(a / b):.3f}" for a, b in zip(*chances, strict=True)]
     return F.split(F.lit(",".join(ratios)), ",").cast("array<double>")
 
 
