@@ -18,6 +18,7 @@ import heapq
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: A single space between two visible characters always starts a new piece.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 SPACE_RUN = re.compile(r"\s\s")
-#: Pieces whose ids a worker keeps before it starts afresh; about 100 MB.
-KEPT_PIECES = 400_000
+#: Pieces whose ids a worker keeps before it starts afresh; about 150 MB for pieces, and as much for words.
+KEPT_PIECES = 800_000
 
 
 def byte_letters() -> list[str]:
@@ -52,47 +53,63 @@ class ByteBpe:
         vocab = spec["model"]["vocab"]
         self.strings: dict[int, bytes] = {i: bytes(byte_of[c] for c in s) for s, i in vocab.items()}
         self.first = [vocab.get(c, -1) for c in letters]
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.ranks: dict[tuple[int, int], int] = {}
+        self.made: list[int] = []
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
-            self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
+            self.ranks[vocab[left], vocab[right]] = rank
+            self.made.append(vocab[left + right])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for content_, i in self.special.items():
             self.strings[i] = content_.encode()
         longest_first = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.special_re = re.compile("(" + "|".join(longest_first) + ")") if self.special else None
         self.kept: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def merge(self, data: bytes) -> list[int]:
-        """Ids of one piece."""
+        """Ids of one piece.
+
+        A queue entry holds a merge's rank and the place of its left symbol. It
+        is stale if that symbol and its present neighbour have another rank.
+        """
         ids = [self.first[b] for b in data]
         n = len(ids)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        merges = self.merges
-        queue = []
-        for i in range(n - 1):
-            if found := merges.get((ids[i], ids[i + 1])):
-                queue.append((found[0], i, ids[i], ids[i + 1], found[1]))
+        rank_of = self.ranks.get
+        queue = [(rank << 32) + i for i, pair in enumerate(zip(ids, ids[1:])) if (rank := rank_of(pair)) is not None]
+        if not queue:
+            return ids
         heapq.heapify(queue)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while queue:
-            _, i, left, right, new = heapq.heappop(queue)
+            rank, i = divmod(heapq.heappop(queue), 1 << 32)
             j = after[i]
-            if ids[i] != left or j >= n or ids[j] != right:
-                continue  # stale: one of the two symbols has been merged since
-            ids[i], ids[j] = new, -1
+            if j >= n or rank_of((ids[i], ids[j])) != rank:
+                continue
+            new = ids[i] = self.made[rank]
+            ids[j] = -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if found := merges.get((new, ids[k])):
-                    heapq.heappush(queue, (found[0], i, new, ids[k], found[1]))
+                if (found := rank_of((new, ids[k]))) is not None:
+                    heapq.heappush(queue, (found << 32) + i)
             h = before[i]
-            if h >= 0 and (found := merges.get((ids[h], new))):
-                heapq.heappush(queue, (found[0], h, ids[h], new, found[1]))
+            if h >= 0 and (found := rank_of((ids[h], new))) is not None:
+                heapq.heappush(queue, (found << 32) + h)
         return [x for x in ids if x >= 0]
 
     def _learn(self, chunk: str) -> bytes:
-        ids = [i for piece in PIECES.findall(chunk) for i in self.merge(piece.encode())]
-        return np.array(ids, np.int32).tobytes()
+        out, pieces = [], self.pieces
+        for piece in PIECES.findall(chunk):
+            ids = pieces.get(piece)
+            if ids is None:
+                ids = array("i", self.merge(piece.encode())).tobytes()
+                if len(pieces) >= KEPT_PIECES:
+                    pieces.clear()
+                if len(piece) < 64:
+                    pieces[piece] = ids
+            out.append(ids)
+        return b"".join(out)
 
     def _plain(self, text: str) -> list[bytes]:
         """Ids, as bytes of 32-bit numbers, of the text between single spaces."""
