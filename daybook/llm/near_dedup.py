@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.exprs import stored, text_key
+from daybook.llm.exprs import split_by_keys, stored, text_key
 from daybook.llm.groups import connected_groups
 from daybook.llm.wordcodes import lists, mix, shingle_codes, slices, word_codes
 
@@ -201,7 +201,8 @@ def near_duplicate_groups(
         .distinct(),
         "candidates",
     )
-    mine = rows.join(pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct(), "id", "left_semi")
+    paired = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    mine, _ = split_by_keys(rows.where("t IS NOT NULL"), F.xxhash64("id"), paired.select(F.xxhash64("id")))
     compared = (
         pairs.join(mine.select(F.col("id").alias("u"), F.col("t").alias("a")), "u")
         .join(mine.select(F.col("id").alias("v"), F.col("t").alias("b")), "v")
@@ -221,4 +222,5 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` without the near copies: of each group the row with the least id stays, others go."""
     groups = near_duplicate_groups(docs, id_col, text_col, least)
     copies = stored(docs.sparkSession, groups.where(f"`{id_col}` <> group_id").select(id_col).distinct(), "copies")
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    maybe, stay = split_by_keys(docs, F.xxhash64(docs[id_col]), copies.select(F.xxhash64(id_col)))
+    return stay.union(maybe.join(copies, id_col, "left_anti").select(docs.columns))
