@@ -2,14 +2,14 @@
 
 Lines are normalised (lower case, no digits or punctuation). A SimHash of a
 line's words changes in few bits when few words change. Its 64 bits are cut
-into five blocks; two lines that differ in up to three bits agree on at least
-two whole blocks, so lines that agree on a pair of blocks are candidates, and
-an edit distance on the normalised lines decides. Of each connected group of
+into four blocks; two lines that differ in up to two bits agree on at least two
+whole blocks, so lines that agree on a pair of blocks are candidates, and the
+edit distance of their word sequences decides. Of each connected group of
 lines the first occurrence stays. Everything is DataFrame expressions.
 
 Equal lines count as one from the start, and within a set of lines that agree
-on two blocks each is compared with the two that come first in fixed random
-orders, so work stays in proportion to the number of distinct lines.
+on two blocks each is compared with the two that have the least and the greatest
+hash, so work stays in proportion to the number of distinct lines.
 """
 
 from __future__ import annotations
@@ -19,15 +19,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.exprs import let, stored
+from daybook.llm.exprs import let, split_by_keys, stored
 from daybook.llm.groups import connected_groups
 
 #: Lines with fewer words, such as headings or closing brackets, are left alone.
 LEAST_WORDS = 5
-#: Share of characters that near copies have in common at least.
+#: Share of words that near copies have in common at least, in order.
 LEAST_SIMILAR = 0.8
 #: First bit and width of each block of the SimHash.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 16))
 #: Bits in which the SimHashes of compared lines may differ.
 MOST_BITS = 12
 #: Counters for three bits share a long, 21 bits each: enough for lines of two million words.
@@ -39,6 +39,15 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[\p{Punct}0-9]+", ""))
 
 
+def _word_string(line: Column) -> Column:
+    """One character for each word, so that an edit distance counts words.
+
+    There are 255 characters; two different words share one in a few cases of a
+    thousand, which can only make lines look a little more alike.
+    """
+    return F.array_join(F.transform(F.split(line, " "), lambda w: F.chr(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
+
+
 def _counters(code: Column) -> list[Column]:
     """The 64 bits of a word's code as 22 longs with three counters each, to be summed."""
 
@@ -68,7 +77,7 @@ def _block_pairs(simhash: Column) -> Column:
     """For each pair of blocks a number that tells the pair and its bits."""
     blocks = [F.shiftrightunsigned(simhash, at).bitwiseAND(F.lit((1 << width) - 1).cast("long")) for at, width in BLOCKS]
     pairs = enumerate(combinations(range(len(BLOCKS)), 2))
-    return F.array(*[F.lit(n << 26).cast("long") + F.shiftleft(blocks[i], 13) + blocks[j] for n, (i, j) in pairs])
+    return F.array(*[F.lit(n << 32).cast("long") + F.shiftleft(blocks[i], 16) + blocks[j] for n, (i, j) in pairs])
 
 
 def _lines(rows: DataFrame) -> DataFrame:
@@ -91,20 +100,23 @@ def _lines(rows: DataFrame) -> DataFrame:
 def _near_lines(rows: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
     """Links (u, v) between different normalised lines that are near copies."""
     spark = rows.sparkSession
-    blocked = distinct.select("line", "simhash", F.explode(_block_pairs(F.col("simhash"))).alias("block"))
-    first, second = (F.struct(F.xxhash64(F.lit(i), "line").alias("h"), "line", "simhash") for i in (1, 2))
+    blocked = distinct.select(F.col("line.ha").alias("ha"), F.explode(_block_pairs(F.col("simhash"))).alias("block"))
     heads = (
         blocked.groupBy("block")
-        .agg(F.count("*").alias("members"), F.min(first).alias("p"), F.min(second).alias("q"))
-        .where("members > 1")
-        .select("block", F.explode(F.array_distinct(F.array(F.struct("p.line", "p.simhash"), F.struct("q.line", "q.simhash")))).alias("head"))
+        .agg(F.min("ha").alias("first"), F.max("ha").alias("last"))
+        .where("first < last")
+        .select("block", F.explode(F.array("first", "last")).alias("head"))
     )
+    agreed = blocked.join(heads, "block").where("ha <> head").select("ha", "head").distinct()
+    ends = distinct.select(F.col("line.ha").alias("code"), "line", "simhash")
+    left = ends.select(F.col("code").alias("ha"), F.col("line").alias("x"), F.col("simhash").alias("xs"))
+    right = ends.select(F.col("code").alias("head"), F.col("line").alias("y"), F.col("simhash").alias("ys"))
     pairs = stored(
         spark,
-        blocked.join(heads, "block")
-        .where("line <> head.line")
-        .where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("head.simhash"))) <= MOST_BITS)
-        .select(F.least("line", "head.line").alias("u"), F.greatest("line", "head.line").alias("v"))
+        agreed.join(left, "ha")
+        .join(right, "head")
+        .where(F.bit_count(F.col("xs").bitwiseXOR(F.col("ys"))) <= MOST_BITS)
+        .select(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v"))
         .distinct(),
         "line-candidates",
     )
@@ -116,18 +128,19 @@ def _near_lines(rows: DataFrame, distinct: DataFrame, least: float) -> DataFrame
         .agg(F.collect_list(F.struct("line", "first.pos")).alias("places"))
     )
     wanted = stored(spark, wanted, "line-places")
-    same = rows["id"].eqNullSafe(wanted["wid"]) & (rows["a"] == wanted["wa"]) & (rows["b"] == wanted["wb"])
+    near_rows, _ = split_by_keys(rows, F.col("a"), wanted.select("wa"))
+    same = near_rows["id"].eqNullSafe(wanted["wid"]) & (near_rows["a"] == wanted["wa"]) & (near_rows["b"] == wanted["wb"])
     texts = (
-        rows.join(wanted, same)
+        near_rows.join(wanted, same)
         .select(F.split("t", "\n").alias("lines"), F.explode("places").alias("p"))
-        .select("p.line", normalised(F.get("lines", F.col("p.pos"))).alias("text"))
+        .select("p.line", _word_string(normalised(F.get("lines", F.col("p.pos")))).alias("words"))
         .dropDuplicates(["line"])
     )
-    texts = stored(spark, texts, "line-texts")
+    texts = stored(spark, texts, "line-words")
     most = f"cast(floor({1 - least:.6f} * greatest(length(x), length(y))) as int)"
     near = (
-        pairs.join(texts.select(F.col("line").alias("u"), F.col("text").alias("x")), "u")
-        .join(texts.select(F.col("line").alias("v"), F.col("text").alias("y")), "v")
+        pairs.join(texts.select(F.col("line").alias("u"), F.col("words").alias("x")), "u")
+        .join(texts.select(F.col("line").alias("v"), F.col("words").alias("y")), "v")
         .where(f"abs(length(x) - length(y)) <= {most}")
         .where(f"levenshtein(x, y, {most}) >= 0")
     )
@@ -171,6 +184,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     gone = stored(spark, gone, "lines-to-drop")
     keyed = full.withColumns({"a": F.xxhash64(text), "b": F.xxhash64(F.lit(1), text)})
+    maybe, whole = split_by_keys(keyed, F.col("a"), gone.select("ga"))
     same = F.col("r").getField(id_col).eqNullSafe(F.col("gid")) & (F.col("a") == F.col("ga")) & (F.col("b") == F.col("gb"))
 
     def kept(lines: Column) -> Column:
@@ -178,6 +192,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
 
     new = F.when(F.col("gone").isNull(), text).otherwise(let(F.split(text, "\n"), kept))
-    return keyed.join(gone, same, "left").select(
+    changed = maybe.join(gone, same, "left").select(
         *[(new if c == text_col else F.col("r").getField(c)).alias(c) for c in names]
     )
+    return changed.union(whole.select(*[F.col("r").getField(c).alias(c) for c in names]))
