@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.exprs import stored, text_key
+from daybook.llm.exprs import split_by_keys, stored, text_key
 from daybook.llm.wordcodes import LOWER, shingle_codes, slices, utf8, word_bounds, word_codes
 
 WINDOW = 13
@@ -224,5 +224,6 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     """``docs`` without the rows that hold benchmark passages; all others stay as they are."""
     hits = benchmark_hits(docs, benchmark, id_col, text_col).where("contaminated")
     bad = stored(docs.sparkSession, hits.select(F.col(id_col).alias("bad_id"), "text_key"), "contaminated").distinct()
-    same = docs[id_col].eqNullSafe(bad["bad_id"]) & (text_key(docs[text_col]) == bad["text_key"])
-    return docs.join(bad, same, "left_anti")
+    maybe, stay = split_by_keys(docs, F.xxhash64(docs[id_col]), bad.select(F.xxhash64("bad_id")))
+    same = maybe[id_col].eqNullSafe(bad["bad_id"]) & (text_key(maybe[text_col]) == bad["text_key"])
+    return stay.union(maybe.join(bad, same, "left_anti"))
