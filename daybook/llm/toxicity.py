@@ -10,6 +10,8 @@ Training uses a bounded sample of labelled rows on the driver. Labels are for
 whole texts, so the passages to learn from are chosen by the model itself: first
 those with n-grams that toxic texts have more often, then, in turns, the ones
 that it finds worst in each text.
+How far scores can be trusted is measured on texts that a model wasn't trained
+on: with few toxic labels a model tells little, and then no text gets a high score.
 Because the model is linear after the mean, each n-gram's share in the score is
 one number; scoring looks these up for all n-grams of a whole text.
 """
@@ -32,6 +34,8 @@ BUCKET_BITS = 17
 SAMPLE = 6000
 #: Sampled texts that must have an n-gram for it to get an embedding.
 LEAST_TEXTS = 5
+#: Parts of the sample that are in turn left out of training, to see how well unknown texts are told apart.
+FOLDS = 3
 #: Passages start every so many bytes and are twice as long.
 STEP = 64
 #: A passage with fewer n-grams is filled up with neutral ones, as few n-grams say little.
@@ -197,14 +201,48 @@ def fit(
     return model
 
 
+def _unseen_odds(texts: pa.Array, toxic: np.ndarray, prior: float, seed: int) -> np.ndarray:
+    """Log odds of each text by a model that was trained on the other parts of the sample."""
+    draw, part = np.random.default_rng(seed), np.zeros(len(toxic), np.int64)
+    for y in (0, 1):
+        rows = draw.permutation(np.flatnonzero(toxic == y))
+        part[rows] = np.arange(len(rows)) % FOLDS
+    odds = np.zeros(len(toxic))
+    for k in range(FOLDS):
+        others, own = np.flatnonzero(part != k), np.flatnonzero(part == k)
+        chance = np.clip(scores(texts.take(pa.array(own)), fit(texts.take(pa.array(others)), toxic[others], prior)), 1e-4, 1 - 1e-4)
+        odds[own] = np.log(chance / (1 - chance))
+    return odds
+
+
+def calibrated(model: ToxicityModel, odds: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+    """``model`` with its log odds stretched and shifted to what ``odds`` of unseen texts turned out to mean.
+
+    A logistic regression of the labels on the odds gives slope and shift. Toxic
+    texts, the rarer label, weigh more by the root of how much rarer they are:
+    halfway between the sample's own shares and even ones.
+    """
+    n = np.bincount(toxic, minlength=2)
+    aim = np.where(toxic == 1, (n[1] + 1) / (n[1] + 2), 1 / (n[0] + 2))  # short of 0 and 1, so that the slope stays finite
+    weight = np.where(toxic == 1, np.sqrt(n[0] / n[1]), 1.0)
+    x, line = np.stack([odds, np.ones(len(odds))]), np.zeros(2)
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-np.clip(line @ x, -50, 50)))
+        step = np.linalg.solve((x * weight * chance * (1 - chance)) @ x.T + 1e-6 * np.eye(2), x @ (weight * (chance - aim)))
+        line -= step / max(1.0, float(np.abs(step).max()))
+    slope = max(float(line[0]), 0.0)
+    return ToxicityModel((model.weights * slope).astype(np.float32), model.constant * slope + float(line[1]), model.empty)
+
+
 def train(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE
 ) -> ToxicityModel:
     """A model fitted to at most ``sample`` rows of ``docs`` that ``labels`` marks 1 or 0.
 
     The sample is the rows whose ids hash least, so it is the same on every
-    run. Rows with a null id, text or label are not used. If one of the labels
-    is missing, every text scores the share of toxic labels (0 without any).
+    run. Rows with a null id, text or label are not used. With fewer than
+    ``FOLDS`` texts of either label nothing can be learnt and tested, and every
+    text scores the share of toxic labels (0 without any).
     """
     marked = labels.select(F.col(id_col).alias("i"), F.col(label_col).cast("int").alias("y")).where("i IS NOT NULL AND y IN (0, 1)")
     n = {r["y"]: r["count"] for r in marked.groupBy("y").count().collect()}
@@ -224,9 +262,10 @@ def train(
         .sort_by("i")
     )
     toxic = rows.column("y").to_numpy().astype(np.int64)
-    if len(set(toxic.tolist())) < 2:
+    if np.bincount(toxic, minlength=2).min() < FOLDS:
         return flat
-    return fit(rows.column("t").combine_chunks(), toxic, prior)
+    texts = rows.column("t").combine_chunks()
+    return calibrated(fit(texts, toxic, prior), _unseen_odds(texts, toxic, prior, seed=3), toxic)
 
 
 def scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:

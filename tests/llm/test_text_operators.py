@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from daybook.llm import chat_format, decontaminate, licenses, line_dedup, near_dedup, quality_rules, secrets, shard_ring
+from daybook.llm import chat_format, decontaminate, licenses, line_dedup, near_dedup, quality_rules, secrets, shard_ring, toxicity
 from daybook.llm.groups import connected_groups
 from pyspark.sql import functions as F
 
@@ -137,3 +139,21 @@ def test_adjacent_turns_share_a_block(spark):
     row = chat_format.format_chats(turns).withColumn("turns", chat_format.read_turns(F.col("formatted"))).collect()[0]
     assert row["formatted"].count(chat_format.TURN) == 2
     assert [tuple(t) for t in row["turns"]] == [("user", "a <|end|>"), ("user", r"<\|turn|>"), ("assistant", "<|text|>b")]
+
+
+def test_toxicity_without_a_pattern_rejects_nothing():
+    words = [f"{a}{b}" for a in ("lor", "ten", "mas", "vil") for b in ("ado", "ine", "ure", "ost")]
+    draw = np.random.default_rng(5)
+    texts = pa.array([" ".join(draw.choice(words, 60)) for _ in range(90)])
+    marks = np.arange(90) % 9 == 0  # made-up labels that have nothing to do with the texts
+    odds = draw.normal(size=90)
+    model = toxicity.calibrated(toxicity.fit(texts, marks.astype(np.int64), 0.1), odds, marks.astype(np.int64))
+    assert (toxicity.scores(texts, model) < 0.7).all()
+
+
+def test_toxicity_with_too_few_labels_scores_their_share(spark):
+    docs = spark.createDataFrame([(i, f"some words {i}") for i in range(8)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 2)) for i in range(8)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    got = docs.select(toxicity.toxicity(F.col("text"), model).alias("s")).collect()
+    assert [round(r["s"], 6) for r in got] == [0.25] * 8
