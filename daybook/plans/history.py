@@ -26,6 +26,7 @@ from daybook.functions.times import days_between, duck_instant, parse_instant
 from daybook.operators.guards import assert_not_empty, require_columns
 from daybook.operators.lineage import drop_columns, for_day, for_days, stamp_load
 from daybook.operators.versions import duck_latest, latest_per_key, rows_with_repeated_key
+from daybook.sources.landing import landed_fields, read_landing_checked, write_landing
 from daybook.sources.partitions import replace_partitions
 from daybook.sources.schemas import DROPPED_FOR_HISTORY, ITEM_COLUMNS, ORDER_COLUMNS, REQUIRED_COLUMNS
 from daybook.sources.tables import read_table
@@ -80,12 +81,13 @@ def load_landing_day(
     """Entry point of the bronze load: read a landing day's JSON files and load them.
 
     With no schema the files' schema is inferred, as an unknown feed needs;
-    known feeds pass their declared schema and skip the inference pass.
-    Malformed lines are not loaded; they are returned for reporting.
+    known feeds pass their declared schema and skip the inference pass. Either
+    way a required column must occur in the files themselves. Malformed lines are not loaded; they are returned for reporting.
     """
-    from daybook.sources.landing import read_landing_checked
-
     batch, rejects = read_landing_checked(spark, landing_root, dataset, process_date, schema)
+    if schema is not None:
+        found = landed_fields(spark, landing_root, dataset, process_date, required)
+        require_columns(batch.select(*found), required, dataset=dataset, day=process_date)
     ingest_bronze(batch, bronze_path, process_date, dataset=dataset, required=required)
     return rejects
 
@@ -172,6 +174,20 @@ def backfill_history(
     replace_partitions(built, history_path, days_between(start, end), days_with_rows=with_rows)
 
 
+def land_and_build(
+    feed: DataFrame, process_date: str, landing_root: str, bronze_path: str, history_path: str, *, dataset: str = "orders"
+) -> None:
+    """Take one day of a feed the whole way: JSON files, bronze from the files, order history from bronze.
+
+    Each step replaces only that day. A day without rows fails at the bronze
+    load, with bronze and history as they were.
+    """
+    spark = feed.sparkSession
+    write_landing(for_day(feed, process_date), landing_root, dataset, process_date)
+    load_landing_day(spark, process_date, dataset, landing_root, bronze_path, schema=feed.schema)
+    build_history(read_table(spark, bronze_path, feed.schema, day=process_date), history_path, process_date)
+
+
 def run_days(
     run_day,
     start: str,

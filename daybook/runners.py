@@ -96,6 +96,15 @@ def silver_history_items(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def landed_day_to_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Order history of the latest landing day, taken from JSON files through bronze."""
+    raw = raw_orders(spark, folder)
+    day = latest_landing_day(raw)
+    base = fresh_folder(spark, "landed-day")
+    history.land_and_build(raw, day, f"{base}/landing", f"{base}/bronze", f"{base}/history")
+    return read_table(spark, f"{base}/history", history.history_schema(schemas.RAW_ORDERS), day=day)
+
+
 def _backfill(spark: SparkSession, raw: DataFrame, keys, order_by, bronze_schema) -> DataFrame:
     start, end = landing_range(raw)
     path = fresh_folder(spark, "history")

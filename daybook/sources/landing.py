@@ -26,7 +26,7 @@ from daybook.sources.schemas import (
     ORDER_TIME_FIELDS,
     all_text,
 )
-from daybook.sources.partitions import write_partitioned
+from daybook.sources.partitions import empty_partitions, replace_partitions, write_partitioned
 from daybook.sources.tables import existing_paths
 
 # ---------------------------------------------------------------- folders
@@ -85,6 +85,12 @@ def read_landing(
     return reader.json(day_folder(root, dataset, day))
 
 
+def landed_fields(spark: SparkSession, root: str, dataset: str, day: str, fields: Iterable[str]) -> list[str]:
+    """Those of ``fields`` that some JSON object of the landing day has; each search ends at the first such line."""
+    names = spark.read.text(day_folder(root, dataset, day)).select(F.json_object_keys("value").alias("names"))
+    return [f for f in fields if not names.where(F.array_contains("names", f)).isEmpty()]
+
+
 CORRUPT = "_corrupt_record"
 
 
@@ -342,16 +348,22 @@ def load_landing_lines(
 
     Lines are parsed once (kept for the two writes); good rows are written
     per dataset partitioned by ``ingest_date`` and rejects to a quarantine
-    table partitioned by dataset and day. Both writes replace only the days
-    present in this run.
+    table partitioned by dataset and day. Exactly the days that ``lines`` has
+    are replaced: a day loaded again without rejects, or without good lines,
+    keeps none of its earlier ones.
     """
+    landed = {tuple(r) for r in lines.select("dataset", "ingest_date").distinct().collect()}
     parsed = parse_lines(lines, "orders").unionByName(parse_lines(lines, "order_items"), allowMissingColumns=True)
     parsed = parsed.persist()
     try:
         for dataset, path in good_paths.items():
             good = good_lines(parsed.where(F.col("dataset") == dataset), dataset)
-            write_partitioned(good, path, ["ingest_date"])
-        write_partitioned(rejected_lines(parsed), quarantine_path, ["dataset", "ingest_date"])
+            replace_partitions(good, path, [day for name, day in landed if name == dataset])
+        rejects = rejected_lines(parsed)
+        write_partitioned(rejects, quarantine_path, ["dataset", "ingest_date"])
+        with_rejects = {tuple(r) for r in rejects.select("dataset", "ingest_date").distinct().collect()}
+        clean = [f"{quarantine_path}/dataset={name}/ingest_date={day}" for name, day in sorted(landed - with_rejects)]
+        empty_partitions(rejects, clean, ["dataset", "ingest_date"])
     finally:
         parsed.unpersist()
 

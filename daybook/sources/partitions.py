@@ -99,11 +99,16 @@ def replace_partitions(
         guarded = guarded.repartition(files_per_day, partition_column)
     if days_with_rows:
         write_partitioned(guarded, path, [partition_column], rebalance=files_per_day is None)
+    empty = [f"{path}/{partition_column}={day}" for day in days if day not in days_with_rows]
+    empty_partitions(df, empty, [partition_column])
+
+
+def empty_partitions(df: DataFrame, folders: Iterable[str], columns: Iterable[str]) -> None:
+    """Leave the given partitions of a table of ``df``'s schema, partitioned by ``columns``, without rows."""
     spark = df.sparkSession
-    data_schema = T.StructType([f for f in df.schema.fields if f.name != partition_column])
-    for day in days:
-        folder = f"{path}/{partition_column}={day}"
-        if day not in days_with_rows and table_exists(spark, folder):
+    data_schema = T.StructType([f for f in df.schema.fields if f.name not in set(columns)])
+    for folder in folders:
+        if table_exists(spark, folder):
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)
 
 

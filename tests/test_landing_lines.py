@@ -1,12 +1,17 @@
 """Landed lines with hand-written verdicts: a line loads only if it is exactly one JSON object."""
 
 import json
+import os
 
 import pytest
 
+from daybook import runners
 from daybook.functions.ids import CUSTOMER_ID_PATTERN, matches
 from daybook.functions.times import parse_instant
 from daybook.plans.sketches import approx_distinct_customers_daily
+from daybook.operators.guards import BatchRejected
+from daybook.plans import history
+from daybook.sources import landing
 from daybook.sources.landing import parse_lines
 from pyspark.sql import functions as F
 
@@ -51,3 +56,44 @@ def test_a_line_end_is_part_of_the_text(spark):
 def test_dates_with_only_unknown_customers_count_none(spark):
     state = spark.sql("SELECT timestamp'2026-01-16 10:00:00' AS order_ts, cast(NULL AS string) AS customer_id")
     assert [r["customers_estimate"] for r in approx_distinct_customers_daily(state).collect()] == [0.0]
+
+
+def test_a_corrected_day_leaves_no_earlier_rows(spark, tmp_path):
+    good, quarantine = f"{tmp_path}/items", f"{tmp_path}/quarantine"
+    schema = "line_id long, dataset string, ingest_date string, file_name string, line_no int, line string"
+
+    def load(line):  # lines made up for the test
+        landing.load_landing_lines(
+            spark.createDataFrame([(1, "order_items", DAY, "f", 1, line)], schema), {"order_items": good}, quarantine
+        )
+
+    load(item('"3"'))
+    assert spark.read.parquet(quarantine).count() == 1
+    load(item())
+    assert (spark.read.parquet(good).count(), spark.read.parquet(quarantine).count()) == (1, 0)
+    load("{")
+    assert (spark.read.parquet(good).count(), spark.read.parquet(quarantine).count()) == (0, 1)
+
+
+def test_a_declared_column_must_be_in_the_files(spark, tmp_path):
+    schema = landing.orders_text_schema()
+    full = {f.name: "x" for f in schema.fields} | {"ingest_date": DAY}
+    rows = spark.createDataFrame([full], schema)
+    root, bronze, built = (f"{tmp_path}/{name}" for name in ("landing", "bronze", "history"))
+    history.land_and_build(rows, DAY, root, bronze, built)
+    landing.write_landing(rows.drop("ingested_at"), root, "orders", DAY)
+    with pytest.raises(BatchRejected, match="ingested_at"):
+        history.load_landing_day(spark, DAY, "orders", root, bronze, schema=schema)
+    with pytest.raises(BatchRejected):
+        history.land_and_build(rows.limit(0), DAY, root, bronze, built)
+    assert spark.read.parquet(bronze).select("ingested_at").first()[0] == "x"
+    assert spark.read.parquet(built).count() == 1
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_history_from_files_equals_history_from_the_feed(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    landed = runners.landed_day_to_history(spark, folder).drop("_loaded_at")
+    direct = runners.silver_history_orders(spark, folder).drop("_loaded_at")
+    assert landed.count() > 0
+    assert landed.exceptAll(direct).isEmpty() and direct.exceptAll(landed).isEmpty()
