@@ -124,3 +124,11 @@ def duck_instant(column: str, *, iso_only: bool = False) -> str:
         f"(CASE WHEN regexp_full_match(coalesce({column}, ''), '{p}') "
         f"THEN {local} - to_minutes(CAST({offset_minutes} AS BIGINT)) END)"
     )
+
+
+def utc_text(at: Column) -> Column:
+    """An instant as ISO text in UTC with milliseconds, whatever the session's time zone."""
+    micros = F.unix_micros(at)
+    clock = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.expr("interval '0.000001' second") * micros
+    millis = F.lpad(F.pmod(F.floor(micros / 1000), F.lit(1000)).cast("string"), 3, "0")
+    return F.concat(F.date_format(clock.cast("date"), "yyyy-MM-dd"), F.lit("T"), F.substring(clock.cast("string"), 12, 8), F.lit("."), millis, F.lit("Z"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.status import FINAL_STATUSES
+from daybook.functions.times import utc_text
 
 
 def _instant(now: dt.datetime | Column | None) -> Column:
@@ -34,7 +35,7 @@ def stamp_ingest(
     """
     at = _instant(now)
     if as_text:
-        at = F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+        at = utc_text(at)
     return df.withColumns(
         {
             "ingest_date": F.lit(day),

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.times import utc_text
 from daybook.operators import synth
 from daybook.operators.lineage import stamp_ingest
 from daybook.plans.lifecycle import lookback_open_orders
@@ -21,8 +22,6 @@ from daybook.session import checkpoint_root
 from daybook.sources.landing import write_landing
 from daybook.sources.run_log import append_run
 
-ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-
 
 @dataclass(frozen=True)
 class FeedSettings:
@@ -37,7 +36,7 @@ class FeedSettings:
 
 
 def _as_text(df: DataFrame, columns) -> DataFrame:
-    return df.withColumns({c: F.date_format(F.col(c), ISO_MILLIS) for c in columns})
+    return df.withColumns({c: utc_text(F.col(c)) for c in columns})
 
 
 def land_day(

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from feed_tables import data_dir
 from daybook import runners
-from daybook.functions.times import parse_instant
+from daybook.functions.times import parse_instant, utc_text
 from daybook.operators import synth
+from daybook.operators.lineage import stamp_ingest
 from daybook.sources.tables import read_named
 
 
@@ -104,3 +105,31 @@ def test_derived_updates_advance_and_are_later(spark):
         if base is not None:
             assert r["updated_ts"] > base
         assert r["customer_id"]
+
+
+def test_late_rows_keep_the_gap_between_their_times(spark):
+    at = dt.datetime(2026, 1, 16, 12)
+    # Orders made up for the test: one id each, updated an hour after they were placed.
+    orders = spark.range(2000).select(
+        F.col("id").alias("order_id"), F.lit(at).alias("order_ts"), F.lit(at + dt.timedelta(hours=1)).alias("updated_ts")
+    )
+    back = collections.Counter()
+    for r in synth.inject_late(orders, rate=0.3).collect():
+        assert r["updated_ts"] - r["order_ts"] == dt.timedelta(hours=1)
+        back[at - r["order_ts"]] += 1
+    assert set(back) == {dt.timedelta(days=n) for n in range(4)}
+    assert 0.25 < 1 - back[dt.timedelta(0)] / 2000 < 0.35
+
+
+def test_times_are_written_in_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    texts = ["2026-01-16T09:15:00.007Z", "2026-03-29T02:30:00.000Z", "2026-10-25T00:30:00.999Z", "1969-12-31T23:59:59.500Z", None]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.col("t").cast("timestamp").alias("at"))
+        assert [r[0] for r in rows.select(utc_text(F.col("at"))).collect()] == texts
+        now = F.lit("2026-01-16T09:15:00Z").cast("timestamp")
+        stamped = stamp_ingest(spark.range(1), "2026-01-16", "r", "s", now).first()
+        assert stamped["ingested_at"] == "2026-01-16T09:15:00.000Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
