@@ -38,11 +38,6 @@ def draw_int(low: int, high: int, seed: int, purpose: str, *keys: Column | str)
     return (F.lit(low) + F.floor(draw_unit(seed, purpose, *keys) * F.lit(span))).cast("int")
 
 
-def draw_bits48(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """48 uniform bits as a non-negative long."""
-    return F.shiftrightunsigned(draw_hash(seed, purpose, *keys), 16)
-
-
 def scramble(index: Column, seed: int, bits: int = 40) -> Column:
     """A bijection of [0, 2**bits) keyed by the seed: distinct inputs give distinct outputs.
 
@@ -65,7 +60,3 @@ def scramble(index: Column, seed: int, bits: int = 40) -> Column:
 def hex_digits(value: Column, digits: int) -> Column:
     """Lower-case hex text of a non-negative long, left-padded with zeros to a fixed width."""
     return F.lower(F.lpad(F.hex(value), digits, "0"))
-
-
-def mask48(value: Column) -> Column:
-    return value.bitwiseAND(F.lit(_MASK_48))

@@ -81,11 +81,6 @@ def utc_hour_start(ts: Column | str) -> Column:
     )
 
 
-def day_text(date_col: Column | str) -> Column:
-    """``yyyy-MM-dd`` text of a date column."""
-    return F.date_format(_col(date_col), "yyyy-MM-dd")
-
-
 def shift_day_text(day: str, days: int) -> str:
     """A ``yyyy-MM-dd`` day moved by a number of days (driver-side parameter arithmetic)."""
     import datetime as _dt

@@ -65,8 +65,3 @@ def for_day(df: DataFrame, day: str, column: str = "ingest_date") -> DataFrame:
 def for_days(df: DataFrame, start: str, end: str, column: str = "ingest_date") -> DataFrame:
     """Rows of an inclusive range of days."""
     return df.where(F.col(column).between(F.lit(start), F.lit(end)))
-
-
-def exclude_states(df: DataFrame, column: str = "status", terminal: Iterable[str] = FINAL_STATUSES) -> DataFrame:
-    """Drop rows in a terminal state, and rows whose state is null."""
-    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(*terminal))

@@ -64,17 +64,6 @@ def rows_with_repeated_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(repeated.select(*keys), list(keys), "left_semi").select(*df.columns)
 
 
-def count_keys(df: DataFrame, keys: Sequence[str]) -> int:
-    """Exact number of distinct keys; a null key counts as one value."""
-    return df.select(*keys).distinct().count()
-
-
-def distinct_with_null(c: Column | str) -> Column:
-    """Aggregate: distinct values of a column, counting null as one value."""
-    col = _c(c)
-    return F.count_distinct(col) + F.max(col.isNull().cast("int"))
-
-
 def duck_latest(source_sql: str, keys: Sequence[str], order_by: Sequence[str], tiebreak: Sequence[str]) -> str:
     """DuckDB SQL keeping the row :func:`latest_per_key` keeps, for oracle queries.
 

@@ -109,8 +109,9 @@ def top_products_by_revenue(product_sales: DataFrame, products: DataFrame, n: in
     revenue = product_sales.groupBy("product_id").agg(F.sum("revenue").cast(AMOUNT).alias("revenue"))
     top = revenue.orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(n)
     catalog = products.select("product_id", "product_name", "category")
-    # ``top`` holds at most n rows, so broadcasting it is bounded.
-    named = catalog.join(F.broadcast(top), "product_id", "right")
+    # ``top`` holds at most n rows, so broadcasting its ids is bounded, and as few catalog rows are left to join.
+    wanted = catalog.join(F.broadcast(top.select("product_id")), "product_id", "left_semi")
+    named = top.join(wanted, "product_id", "left")
     rank = Window.orderBy(F.col("revenue").desc(), F.col("product_id").asc())
     return named.select(
         F.row_number().over(rank).cast("int").alias("rank"),

@@ -92,11 +92,6 @@ def load_landing_day(
     return rejects
 
 
-def read_bronze(spark: SparkSession, bronze_path: str, schema: T.StructType, day: str | None = None) -> DataFrame:
-    """Bronze rows, optionally of one day (the other folders are pruned)."""
-    return read_table(spark, bronze_path, schema, day=day)
-
-
 # ------------------------------------------------------------------ silver
 
 
@@ -110,8 +105,7 @@ def history_rows(
 ) -> DataFrame:
     """Latest row per key (and per landing day), delivered text kept, lineage columns dropped."""
     group = list(keys) + (["ingest_date"] if per_day else [])
-    latest = latest_per_key(rows, group, [parse_instant(c) for c in order_by])
-    return drop_columns(latest, drop)
+    return latest_per_key(drop_columns(rows, drop), group, [parse_instant(c) for c in order_by])
 
 
 def history_schema(bronze_schema: T.StructType, drop: Sequence[str] = DROPPED_FOR_HISTORY) -> T.StructType:
@@ -290,7 +284,7 @@ BRONZE_ITEMS_SQL = (
 def history_sql(table: str, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str], where: str = "TRUE") -> str:
     """DuckDB SQL of the history rows (without ``_loaded_at``) of ``table`` rows matching ``where``."""
     group = list(keys) + ["ingest_date"]
-    tiebreak = [c for c in columns if c not in group]
+    tiebreak = [c for c in columns if c not in group and c not in DROPPED_FOR_HISTORY]
     order = [duck_instant(c) for c in order_by]
     latest = duck_latest(f"SELECT * FROM {table} WHERE {where}", group, order, tiebreak)
     kept = [c for c in columns if c not in DROPPED_FOR_HISTORY]

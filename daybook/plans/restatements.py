@@ -30,7 +30,7 @@ from daybook.functions.money import AMOUNT, line_value
 from daybook.functions.times import duck_instant, parse_instant, utc_date
 from daybook.plans.gold import not_cancelled
 from daybook.plans.state import with_instants
-from daybook.sources.partitions import write_partitioned
+from daybook.sources.partitions import update_report
 
 ORDER_TIEBREAK = ("customer_id", "order_ts", "status", "updated_ts", "ingest_date", "run_id", "ingested_at", "source_system")
 ITEM_TIEBREAK = ("order_id", "product_id", "qty", "unit_price", "ingest_date", "run_id", "ingested_at", "source_system")
@@ -85,7 +85,8 @@ def _as_of_days(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def revenue_restatements(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per (order date, landing day): orders and revenue as known then, where they changed."""
-    as_of = _as_of_days(orders, items)
+    # One row per landing day, so the broadcast stays small whatever the feeds' size.
+    as_of = F.broadcast(_as_of_days(orders, items))
     order_side = _order_changes(orders).join(as_of, "day").drop("day").withColumnRenamed("as_of", "day")
     item_side = _item_value_changes(items).join(as_of, "day").groupBy("order_id", "as_of").agg(
         F.sum("_dv").cast(AMOUNT).alias("_dv")
@@ -131,9 +132,12 @@ def revenue_restatements(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def append_restatements(restatements: DataFrame, path: str) -> None:
-    """Store restatements in a gold audit table, one partition per landing day (re-runs replace the day)."""
-    write_partitioned(restatements, path, ["as_of"])
+def store_restatements(restatements: DataFrame, path: str) -> None:
+    """Store restatements in a gold audit table, one partition per landing day.
+
+    A later run rewrites the days whose restatements changed and clears days that have none any more.
+    """
+    update_report(restatements, path, "as_of")
 
 
 # ------------------------------------------------------------ oracle SQL

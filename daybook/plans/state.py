@@ -30,8 +30,8 @@ def with_instants(raw: DataFrame, columns=("order_ts", "updated_ts", "ingested_a
 
 
 def latest_orders(raw: DataFrame) -> DataFrame:
-    """Latest delivered order row per non-null ``order_id``, with instant columns added."""
-    rows = with_instants(raw.where(F.col("order_id").isNotNull()))
+    """Latest delivered state columns per non-null ``order_id``, with instant columns added."""
+    rows = with_instants(raw.where(F.col("order_id").isNotNull()).select(*STATE_COLUMNS))
     return latest_per_key(rows, ["order_id"], ["_updated_ts", "_ingested_at"])
 
 
@@ -63,7 +63,7 @@ def orders_as_of(raw: DataFrame, day: str) -> DataFrame:
 
 def current_items(raw_items: DataFrame) -> DataFrame:
     """One row per ``order_item_id``: the copy that arrived last, arrival read as an instant."""
-    rows = raw_items.withColumn("_ingested_at", parse_instant("ingested_at"))
+    rows = raw_items.select(*ITEM_STATE_COLUMNS).withColumn("_ingested_at", parse_instant("ingested_at"))
     latest = latest_per_key(rows, ["order_item_id"], ["_ingested_at"])
     return latest.select(
         "order_item_id",

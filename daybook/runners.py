@@ -24,7 +24,7 @@ from daybook.operators import synth
 from daybook.plans import gold, history, landing_day, lifecycle, quality, restatements, sketches, state
 from daybook.session import fresh_folder
 from daybook.sources import landing, schemas
-from daybook.sources.partitions import write_partitioned
+from daybook.sources.partitions import update_report
 from daybook.sources.tables import read_named, read_table
 
 SEED = 42
@@ -206,7 +206,7 @@ def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per order date, written to a gold table (changed dates replaced) and read back."""
     path = fresh_folder(spark, "gold-daily-revenue")
     revenue = gold.daily_revenue(*_state_and_items(spark, folder))
-    write_partitioned(revenue, path, ["order_date"])
+    update_report(revenue, path, "order_date")
     return spark.read.parquet(path).select("order_date", "orders", "items", "revenue")
 
 
@@ -506,9 +506,9 @@ def fulfillment_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 
 def daily_revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue restatements of every landing day, appended to a gold audit table and read back."""
+    """Revenue restatements of every landing day, stored in a gold audit table and read back."""
     path = fresh_folder(spark, "gold-restatements")
-    restatements.append_restatements(
+    restatements.store_restatements(
         restatements.revenue_restatements(raw_orders(spark, folder), raw_items(spark, folder)), path
     )
     return spark.read.schema(

@@ -32,10 +32,6 @@ class SchemaMismatch(ValueError):
     """A batch does not have the table's columns and types."""
 
 
-def _same_schema(a: T.StructType, b: T.StructType) -> bool:
-    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
-
-
 def check_schema(df: DataFrame, path: str, partition_column: str) -> None:
     """Refuse a batch whose columns or types differ from the stored table."""
     spark = df.sparkSession
@@ -131,6 +127,26 @@ def write_partitioned(
     )
 
 
+def update_report(df: DataFrame, path: str, column: str) -> None:
+    """Bring a stored report, partitioned by ``column``, to the rows of ``df``, which is the whole report.
+
+    Only partitions whose rows changed are rewritten, and partitions that the
+    report no longer has end up empty. ``column`` holds no nulls.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, path):
+        write_partitioned(df, path, [column])
+        return
+    before = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    now = df.checkpoint()
+    changed = now.exceptAll(before).union(before.exceptAll(now)).select(column).distinct()
+    rows = now.join(changed, column, "left_semi").select(*df.columns).checkpoint()
+    # One value per partition of the table.
+    gone = [r[0] for r in before.join(now, column, "left_anti").select(column).distinct().collect()]
+    write_partitioned(rows, path, [column])
+    empty_partitions(df, [f"{path}/{column}={value}" for value in gone], [column])
+
+
 def append_rows(df: DataFrame, path: str, *, partition_column: str | None = None) -> None:
     """Append rows to a table; existing files are never rewritten."""
     check_schema(df, path, partition_column or "")
@@ -138,8 +154,3 @@ def append_rows(df: DataFrame, path: str, *, partition_column: str | None = None
         write_partitioned(df, path, [partition_column], mode="append")
     else:
         df.write.mode("append").parquet(path)
-
-
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table with the rows of ``df``."""
-    df.write.mode("overwrite").parquet(path)
