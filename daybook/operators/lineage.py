@@ -8,7 +8,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.status import FINAL_STATUSES
 from daybook.functions.times import utc_text
 
 
