@@ -7,11 +7,13 @@ when they share shingles *in the same order*, which follows edit similarity.
 Documents that agree on one of several sketches are aligned, and those that
 are similar enough form groups.
 
-Cost stays in proportion to the number of documents. Equal texts are
-represented by one of them. Within a set of documents that agree on a sketch,
-each is compared with the two members that come first in two fixed random
-orders, not with every other; members share many sketches, and groups join
-whatever is connected.
+Equal texts are represented by one of them. Of the documents that agree on a
+sketch every pair is compared, except where both are known to be in one group
+already. So that this is soon known of large groups, their members are compared
+with a few of them first, then with the one that has most near copies so far
+and with ever more others, until the set is one group or all are compared.
+Before texts are read, a bit map of each document's shingles tells most pairs
+that can't be similar enough.
 """
 
 from __future__ import annotations
@@ -30,6 +32,11 @@ from daybook.llm.wordcodes import lists, mix, shingle_codes, slices, word_codes
 WORDS = 5
 PICKS = 2
 SKETCHES = 12
+#: Longs in the bit map of a document's shingles.
+MARKS = 8
+#: Documents of a sketch that all others are compared with at first, and how many times more in each further round.
+HEADS = 4
+GROWTH = 4
 
 _OCCURRENCE = np.uint64(0xA0761D6478BD642F)
 _SEEDS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -66,15 +73,24 @@ def labelled_shingles(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray,
     return shingles, firsts
 
 
-def order_min_hashes(texts: pa.Array, words: int, picks: int, sketches: int) -> tuple[np.ndarray, np.ndarray]:
-    """``sketches`` codes per text in a row (none for a text without words), and each text's shingle count."""
+def order_min_hashes(texts: pa.Array, words: int, picks: int, sketches: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``sketches`` codes and the marks per text in a row (none for a text without words), and each text's shingle count.
+
+    A bit of the marks tells whether the shingles of its cell are odd in
+    number. Each shingle that only one of two texts has changes one bit, so
+    their marks differ in no more bits than the texts in shingles.
+    """
     shingles, firsts = labelled_shingles(texts, words)
     counts = np.diff(firsts)
     full = counts > 0
     out = np.zeros((int(full.sum()), sketches), np.uint64)
+    marks = np.zeros((len(out), MARKS), np.uint64)
     if not len(out):
-        return out, counts
+        return out, marks, counts
     starts, sizes = firsts[:-1][full], counts[full]
+    bits, cells = np.uint64(1) << (shingles & np.uint64(63)), (shingles >> np.uint64(6)) % np.uint64(MARKS)
+    for i in range(MARKS):
+        marks[:, i] = np.bitwise_xor.reduceat(np.where(cells == i, bits, np.uint64(0)), starts)
     for t in range(sketches):
         values = mix(shingles ^ _SEEDS[t])
         found = np.full((picks, len(starts)), len(shingles), np.int64)
@@ -91,24 +107,21 @@ def order_min_hashes(texts: pa.Array, words: int, picks: int, sketches: int) ->
             picked = np.where(row < len(shingles), shingles[np.minimum(row, len(shingles) - 1)], np.uint64(0))
             code = mix(code * _OCCURRENCE + picked)
         out[:, t] = code
-    return out, counts
+    return out, marks, counts
 
 
 def sketched(text: Column, words: int = WORDS, picks: int = PICKS, sketches: int = SKETCHES) -> Column:
-    """Struct of ``n``, the number of shingles, and ``sketches``, an array that is empty for a text without words."""
+    """Struct of ``n``, the number of shingles, ``sketches`` and ``marks``; both arrays are empty for a text without words."""
 
-    @F.arrow_udf("struct<n: int, sketches: array<bigint>>")
+    @F.arrow_udf("struct<n: int, sketches: array<bigint>, marks: array<bigint>>")
     def of(texts: pa.Array) -> pa.Array:
         parts = []
         for part in slices(texts):
-            codes, counts = order_min_hashes(part, words, picks, sketches)
-            ends = np.concatenate([[0], np.cumsum(np.where(counts > 0, sketches, 0))])
-            parts.append(
-                pa.StructArray.from_arrays(
-                    [pa.array(counts.astype(np.int32)), lists(codes.reshape(-1).view(np.int64), ends)], ["n", "sketches"]
-                )
-            )
-        kind = pa.struct([("n", pa.int32()), ("sketches", pa.list_(pa.int64()))])
+            codes, marks, counts = order_min_hashes(part, words, picks, sketches)
+            ends = np.concatenate([[0], np.cumsum(counts > 0)])
+            arrays = [lists(x.reshape(-1).view(np.int64), ends * x.shape[1]) for x in (codes, marks)]
+            parts.append(pa.StructArray.from_arrays([pa.array(counts.astype(np.int32)), *arrays], ["n", "sketches", "marks"]))
+        kind = pa.struct([("n", pa.int32()), ("sketches", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])
         return pa.concat_arrays([p.cast(kind) for p in parts]) if parts else pa.array([], kind)
 
     return of(text)
@@ -160,6 +173,60 @@ def similarity(a: Column, b: Column, words: int, least: float) -> Column:
     return of(a, b)
 
 
+def _links(rows: DataFrame, members: DataFrame, turn: int, least: float, words: int) -> DataFrame:
+    """Links (u, v) between this round's heads of each sketch and its members that are in other groups."""
+    spark = rows.sparkSession
+    place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
+    share = lambda t: F.lit(float(HEADS * GROWTH**t)) / F.col("members")
+    drawn = members.where(place < share(turn)) if turn == 0 else members.where((place >= share(turn - 1)) & (place < share(turn)))
+    head = F.struct("links", "id", "n", "marks", "grp")
+    heads = drawn.select("sketch", head.alias("head"))
+    if turn:
+        heads = heads.union(members.groupBy("sketch").agg(F.max(head).alias("head")))
+    apart = sum((F.bit_count(F.get("marks", F.lit(i)).bitwiseXOR(F.get("head.marks", F.lit(i)))) for i in range(MARKS)), F.lit(0))
+    pairs = stored(
+        spark,
+        members.join(heads, "sketch")
+        .where("grp <> head.grp")
+        .where(F.least("n", "head.n") >= F.lit(least) * F.greatest("n", "head.n"))
+        .where(apart <= (F.col("n") + F.col("head.n")) * F.lit((1 - least) / (1 + least)) + 0.001)
+        .select(F.least("id", "head.id").alias("u"), F.greatest("id", "head.id").alias("v"))
+        .distinct(),
+        "candidates",
+    )
+    paired = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    mine, _ = split_by_keys(rows.where("t IS NOT NULL"), F.xxhash64("id"), paired.select(F.xxhash64("id")))
+    compared = (
+        pairs.join(mine.select(F.col("id").alias("u"), F.col("t").alias("a")), "u")
+        .join(mine.select(F.col("id").alias("v"), F.col("t").alias("b")), "v")
+        .withColumn("similarity", similarity(F.col("a"), F.col("b"), words, least))
+    )
+    return stored(spark, compared.where(F.col("similarity") >= least).select("u", "v"), "links")
+
+
+def _groups(rows: DataFrame, members: DataFrame, least: float, words: int) -> DataFrame:
+    """Groups (node, grp) of the ``members`` (sketch, members, id, n, marks) of sketches that several documents have."""
+    spark = rows.sparkSession
+    members = members.withColumns({"links": F.lit(0).cast("long"), "grp": F.col("id")})
+    links = _links(rows, members, 0, least, words)
+    grouped, turn = connected_groups(links), 1
+    while True:
+        degrees = links.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+        known = grouped.withColumnRenamed("node", "id").join(degrees, "id")
+        left = members.where(F.col("members") > HEADS * GROWTH ** (turn - 1)).drop("links", "grp").join(known, "id", "left")
+        left = left.withColumns({"links": F.coalesce("links", F.lit(0).cast("long")), "grp": F.coalesce("grp", "id")})
+        left = stored(spark, left, "members")
+        several = left.groupBy("sketch").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a < b").select("sketch")
+        members = stored(spark, left.join(several, "sketch", "left_semi"), "open-members")
+        if members.isEmpty():
+            return grouped
+        more = _links(rows, members, turn, least, words)
+        turn += 1
+        if not more.isEmpty():
+            links = links.union(more)
+            grouped = connected_groups(links)
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8, words: int = WORDS,
     picks: int = PICKS, sketches: int = SKETCHES,
@@ -184,32 +251,10 @@ def near_duplicate_groups(
     )
     texts = stored(spark, facts.groupBy("k").agg(F.min("id").alias("rep")), "distinct-texts")
     reps = facts.join(texts.select(F.col("rep").alias("id"), "k"), ["id", "k"], "left_semi").dropDuplicates(["id"])
-    agreed = reps.select("id", F.col("s.n").alias("n"), F.explode("s.sketches").alias("sketch"))
-    first, second = (F.struct(F.xxhash64(F.lit(i), "id").alias("h"), "id", "n") for i in (1, 2))
-    heads = (
-        agreed.groupBy("sketch")
-        .agg(F.count("*").alias("members"), F.min(first).alias("p"), F.min(second).alias("q"))
-        .where("members > 1")
-        .select("sketch", F.explode(F.array_distinct(F.array(F.struct("p.id", "p.n"), F.struct("q.id", "q.n")))).alias("head"))
-    )
-    pairs = stored(
-        spark,
-        agreed.join(heads, "sketch")
-        .where("id <> head.id")
-        .where(F.least("n", "head.n") >= F.lit(least) * F.greatest("n", "head.n"))
-        .select(F.least("id", "head.id").alias("u"), F.greatest("id", "head.id").alias("v"))
-        .distinct(),
-        "candidates",
-    )
-    paired = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    mine, _ = split_by_keys(rows.where("t IS NOT NULL"), F.xxhash64("id"), paired.select(F.xxhash64("id")))
-    compared = (
-        pairs.join(mine.select(F.col("id").alias("u"), F.col("t").alias("a")), "u")
-        .join(mine.select(F.col("id").alias("v"), F.col("t").alias("b")), "v")
-        .withColumn("similarity", similarity(F.col("a"), F.col("b"), words, least))
-    )
-    links = stored(spark, compared.where(F.col("similarity") >= least).select("u", "v"), "links")
-    grouped = connected_groups(links)
+    agreed = reps.select("id", F.col("s.n").alias("n"), F.col("s.marks").alias("marks"), F.explode("s.sketches").alias("sketch"))
+    shared = stored(spark, agreed.groupBy("sketch").agg(F.count("*").alias("members")).where("members > 1"), "shared-sketches")
+    maybe, _ = split_by_keys(agreed, F.col("sketch"), shared.select("sketch"))
+    grouped = _groups(rows, stored(spark, maybe.join(shared, "sketch"), "members"), least, words)
     named = texts.join(grouped.withColumnRenamed("node", "rep"), "rep", "left").select(
         "k", F.coalesce("grp", "rep").alias("group_id")
     )

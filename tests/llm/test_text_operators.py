@@ -69,6 +69,17 @@ def test_near_copies_form_groups(spark):
     assert kept == set(got.values())
 
 
+def test_copies_that_only_resemble_their_original_form_one_group(spark):
+    texts = {}
+    for g, (copies, n) in enumerate([(300, 5), (30, 6)]):
+        base = words(900 + g, 304)
+        for i in range(copies + 1):  # the original is neither first nor last
+            texts[g * 1000 + i] = " ".join(changed(base, 7000 * g + i, n if i != copies // 2 else 0))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["group_id"] for r in near_dedup.near_duplicate_groups(docs).collect()}
+    assert got == {i: i // 1000 * 1000 for i in texts}
+
+
 def test_repeated_lines_go_and_the_first_stays(spark):
     passage, other = words(5, 120), words(6, 60)
     docs = spark.createDataFrame(
