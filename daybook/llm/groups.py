@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.exprs import split_by_keys, stored
+
+#: Members of a bucket that all others are compared with at first, and how many times more in each further round.
+HEADS = 4
+GROWTH = 16
+
 
 def _rank(node: str, turn: int) -> Column:
     return F.struct(F.xxhash64(F.lit(turn), F.col(node)).alias("h"), F.col(node).alias("n"))
@@ -54,3 +62,55 @@ def connected_groups(links: DataFrame) -> DataFrame:
         return links.select(F.col("u").alias("node"), F.col("v").alias("grp"))
     least = members.groupBy("head").agg(F.min("node").alias("grp"))
     return members.join(least, "head").select("node", "grp")
+
+
+def groups_in_buckets(rows: DataFrame, may: Column, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Connected groups (node, grp) of the members of common buckets, as if all pairs in a bucket were compared.
+
+    ``rows`` has ``bucket``, ``id`` and what ``may`` reads: a cheap condition on
+    a member and a ``head`` (the same columns as a struct) that must hold for
+    linked ones. ``linked`` keeps those rows of a table of pairs (``u``, ``v`` and
+    others) that are links. Members that are in one group already aren't compared.
+    """
+    spark = rows.sparkSession
+    shared = stored(spark, rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "shared-buckets")
+    maybe, _ = split_by_keys(rows, F.xxhash64("bucket"), shared.select(F.xxhash64("bucket")))
+    members = maybe.join(shared, "bucket").withColumns({"links": F.lit(0).cast("long"), "grp": F.col("id")})
+    members = stored(spark, members, "members")
+    place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
+    head = F.struct("links", "id", "grp", *[c for c in rows.columns if c not in ("bucket", "id")])
+    grouped = members.select(F.col("id").alias("node"), "grp").limit(0)
+    below, turn = F.lit(0.0), 0
+    while not members.isEmpty():
+        upto = F.lit(float(HEADS * GROWTH**turn)) / F.col("members")
+        heads = members.where((place >= below) & (place < upto)).select("bucket", head.alias("head"))
+        if turn:  # the member with most links joins what only resembles it
+            heads = heads.union(members.groupBy("bucket").agg(F.max(head).alias("head")))
+        pairs = members.join(heads, "bucket").where("grp <> head.grp").where(may)
+        swap = F.col("id") > F.col("head.id")
+        ends = F.struct(F.col("id").alias("i"), F.col("grp").alias("g")), F.struct(F.col("head.id").alias("i"), F.col("head.grp").alias("g"))
+        pairs = pairs.select(F.when(swap, ends[1]).otherwise(ends[0]).alias("x"), F.when(swap, ends[0]).otherwise(ends[1]).alias("y"))
+        pairs = pairs.select(F.col("x.i").alias("u"), F.col("y.i").alias("v"), F.col("x.g").alias("gu"), F.col("y.g").alias("gv")).distinct()
+        links = stored(spark, linked(stored(spark, pairs, "candidates")), "links")
+        step = connected_groups(links.select(F.col("gu").alias("u"), F.col("gv").alias("v")))
+        moved = step.select(F.col("node").alias("grp"), F.col("grp").alias("to"))
+        grouped = stored(
+            spark,
+            grouped.join(moved, "grp", "left").select("node", F.coalesce("to", "grp").alias("grp"))
+            .union(step.join(grouped, "node", "left_anti").select("node", "grp")),
+            "groups",
+        )
+        degrees = links.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count("*").alias("more"))
+        left = (
+            members.where(F.col("members") > HEADS * GROWTH**turn)
+            .drop("grp")
+            .join(grouped.withColumnRenamed("node", "id"), "id", "left")
+            .join(degrees, "id", "left")
+            .withColumns({"links": F.col("links") + F.coalesce("more", F.lit(0)), "grp": F.coalesce("grp", "id")})
+            .select(members.columns)
+        )
+        left = stored(spark, left, "members")
+        several = left.groupBy("bucket").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a < b").select("bucket")
+        members = stored(spark, left.join(several, "bucket", "left_semi"), "open-members")
+        below, turn = upto, turn + 1
+    return grouped

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.exprs import split_by_keys, stored, text_key
-from daybook.llm.groups import connected_groups
+from daybook.llm.groups import groups_in_buckets
 from daybook.llm.wordcodes import lists, mix, shingle_codes, slices, word_codes
 
 WORDS = 5
@@ -34,9 +34,6 @@ PICKS = 2
 SKETCHES = 12
 #: Longs in the bit map of a document's shingles.
 MARKS = 8
-#: Documents of a sketch that all others are compared with at first, and how many times more in each further round.
-HEADS = 4
-GROWTH = 4
 
 _OCCURRENCE = np.uint64(0xA0761D6478BD642F)
 _SEEDS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -173,27 +170,8 @@ def similarity(a: Column, b: Column, words: int, least: float) -> Column:
     return of(a, b)
 
 
-def _links(rows: DataFrame, members: DataFrame, turn: int, least: float, words: int) -> DataFrame:
-    """Links (u, v) between this round's heads of each sketch and its members that are in other groups."""
-    spark = rows.sparkSession
-    place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
-    share = lambda t: F.lit(float(HEADS * GROWTH**t)) / F.col("members")
-    drawn = members.where(place < share(turn)) if turn == 0 else members.where((place >= share(turn - 1)) & (place < share(turn)))
-    head = F.struct("links", "id", "n", "marks", "grp")
-    heads = drawn.select("sketch", head.alias("head"))
-    if turn:
-        heads = heads.union(members.groupBy("sketch").agg(F.max(head).alias("head")))
-    apart = sum((F.bit_count(F.get("marks", F.lit(i)).bitwiseXOR(F.get("head.marks", F.lit(i)))) for i in range(MARKS)), F.lit(0))
-    pairs = stored(
-        spark,
-        members.join(heads, "sketch")
-        .where("grp <> head.grp")
-        .where(F.least("n", "head.n") >= F.lit(least) * F.greatest("n", "head.n"))
-        .where(apart <= (F.col("n") + F.col("head.n")) * F.lit((1 - least) / (1 + least)) + 0.001)
-        .select(F.least("id", "head.id").alias("u"), F.greatest("id", "head.id").alias("v"))
-        .distinct(),
-        "candidates",
-    )
+def _links(rows: DataFrame, pairs: DataFrame, least: float, words: int) -> DataFrame:
+    """The ``pairs`` (u, v) of ids whose texts are similar enough."""
     paired = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     mine, _ = split_by_keys(rows.where("t IS NOT NULL"), F.xxhash64("id"), paired.select(F.xxhash64("id")))
     compared = (
@@ -201,30 +179,14 @@ def _links(rows: DataFrame, members: DataFrame, turn: int, least: float, words:
         .join(mine.select(F.col("id").alias("v"), F.col("t").alias("b")), "v")
         .withColumn("similarity", similarity(F.col("a"), F.col("b"), words, least))
     )
-    return stored(spark, compared.where(F.col("similarity") >= least).select("u", "v"), "links")
-
-
-def _groups(rows: DataFrame, members: DataFrame, least: float, words: int) -> DataFrame:
-    """Groups (node, grp) of the ``members`` (sketch, members, id, n, marks) of sketches that several documents have."""
-    spark = rows.sparkSession
-    members = members.withColumns({"links": F.lit(0).cast("long"), "grp": F.col("id")})
-    links = _links(rows, members, 0, least, words)
-    grouped, turn = connected_groups(links), 1
-    while True:
-        degrees = links.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-        known = grouped.withColumnRenamed("node", "id").join(degrees, "id")
-        left = members.where(F.col("members") > HEADS * GROWTH ** (turn - 1)).drop("links", "grp").join(known, "id", "left")
-        left = left.withColumns({"links": F.coalesce("links", F.lit(0).cast("long")), "grp": F.coalesce("grp", "id")})
-        left = stored(spark, left, "members")
-        several = left.groupBy("sketch").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a < b").select("sketch")
-        members = stored(spark, left.join(several, "sketch", "left_semi"), "open-members")
-        if members.isEmpty():
-            return grouped
-        more = _links(rows, members, turn, least, words)
-        turn += 1
-        if not more.isEmpty():
-            links = links.union(more)
-            grouped = connected_groups(links)
+    return compared.where(F.col("similarity") >= least).drop("a", "b", "similarity")
+
+
+def _may_be_similar(least: float) -> Column:
+    """Whether sizes and marks of a document and a head allow a similarity of ``least``."""
+    apart = sum((F.bit_count(F.get("marks", F.lit(i)).bitwiseXOR(F.get("head.marks", F.lit(i)))) for i in range(MARKS)), F.lit(0))
+    near = F.least("n", "head.n") >= F.lit(least) * F.greatest("n", "head.n")
+    return near & (apart <= (F.col("n") + F.col("head.n")) * F.lit((1 - least) / (1 + least)) + 0.001)
 
 
 def near_duplicate_groups(
@@ -251,10 +213,8 @@ def near_duplicate_groups(
     )
     texts = stored(spark, facts.groupBy("k").agg(F.min("id").alias("rep")), "distinct-texts")
     reps = facts.join(texts.select(F.col("rep").alias("id"), "k"), ["id", "k"], "left_semi").dropDuplicates(["id"])
-    agreed = reps.select("id", F.col("s.n").alias("n"), F.col("s.marks").alias("marks"), F.explode("s.sketches").alias("sketch"))
-    shared = stored(spark, agreed.groupBy("sketch").agg(F.count("*").alias("members")).where("members > 1"), "shared-sketches")
-    maybe, _ = split_by_keys(agreed, F.col("sketch"), shared.select("sketch"))
-    grouped = _groups(rows, stored(spark, maybe.join(shared, "sketch"), "members"), least, words)
+    agreed = reps.select("id", F.col("s.n").alias("n"), F.col("s.marks").alias("marks"), F.explode("s.sketches").alias("bucket"))
+    grouped = groups_in_buckets(agreed, _may_be_similar(least), lambda pairs: _links(rows, pairs, least, words))
     named = texts.join(grouped.withColumnRenamed("node", "rep"), "rep", "left").select(
         "k", F.coalesce("grp", "rep").alias("group_id")
     )
