@@ -1,6 +1,6 @@
 """Remove lines that other documents, or the same one, have already: exact ones and near copies.
 
-Lines are normalised (lower case, no digits or punctuation). A SimHash of a
+Letter case and punctuation at the end of words don't count; digits and operators do. A SimHash of a
 line's words changes in few bits when few words change. Its 64 bits are cut
 into four blocks; two lines that differ in up to two bits agree on at least two
 whole blocks, so lines that agree on a pair of blocks are candidates, and the
@@ -35,8 +35,8 @@ _LANE = 21
 
 
 def normalised(line: Column) -> Column:
-    """Lower case without digits and ASCII punctuation."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\p{Punct}0-9]+", ""))
+    """Lower case without the punctuation that follows a word."""
+    return F.trim(F.regexp_replace(F.lower(line), r"(?<=\p{L})[.,;:!?]+(?=\s|$)", ""))
 
 
 def _word_string(line: Column) -> Column:

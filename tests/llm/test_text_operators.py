@@ -102,6 +102,12 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     assert {r["doc_id"] for r in left} >= set(range(0, 200, 2))
 
 
+def test_lines_that_differ_in_numbers_or_operators_stay(spark):
+    lines = ["On 3 May 1990 the river rose 12 cm", "On 7 May 2004 the river rose 95 cm", "a + b = c * d", "a - b = c / d"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()} == set(lines)
+
+
 def test_connected_groups_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(900, 901), (5, 5)], "u long, v long")
     got = {r["node"]: r["grp"] for r in connected_groups(links).collect()}
