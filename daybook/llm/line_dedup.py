@@ -1,37 +1,27 @@
 """Remove lines that other documents, or the same one, have already: exact ones and near copies.
 
-Letter case and punctuation at the end of words don't count; digits and operators do. A SimHash of a
-line's words changes in few bits when few words change. Its 64 bits are cut
-into four blocks; two lines that differ in up to two bits agree on at least two
-whole blocks, so lines that agree on a pair of blocks are candidates, and the
-edit distance of their word sequences decides. Of each connected group of
-lines the first occurrence stays. Everything is DataFrame expressions.
-
-Equal lines count as one from the start, and within a set of lines that agree
-on two blocks each is compared with the two that have the least and the greatest
-hash, so work stays in proportion to the number of distinct lines.
+Letter case and punctuation at the end of words don't count; digits and operators do.
+Of a line's words the least hash under each of several seeds is kept; lines
+that agree on three of these in one of twelve sets are candidates, and the edit
+distance of their word sequences decides. All pairs of lines that agree on a set
+are compared, except where both are in one group already. Of each connected
+group of lines the first occurrence stays. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.exprs import let, split_by_keys, stored
-from daybook.llm.groups import connected_groups
+from daybook.llm.groups import groups_in_buckets
 
 #: Lines with fewer words, such as headings or closing brackets, are left alone.
 LEAST_WORDS = 5
 #: Share of words that near copies have in common at least, in order.
 LEAST_SIMILAR = 0.8
-#: First bit and width of each block of the SimHash.
-BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 16))
-#: Bits in which the SimHashes of compared lines may differ.
-MOST_BITS = 12
-#: Counters for three bits share a long, 21 bits each: enough for lines of two million words.
-_LANE = 21
+#: Sets of least hashes. More of them find more of the near copies that are just similar enough.
+KEYS = 12
 
 
 def normalised(line: Column) -> Column:
@@ -48,78 +38,47 @@ def _word_string(line: Column) -> Column:
     return F.array_join(F.transform(F.split(line, " "), lambda w: F.chr(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
 
 
-def _counters(code: Column) -> list[Column]:
-    """The 64 bits of a word's code as 22 longs with three counters each, to be summed."""
-
-    def bit(i: int) -> Column:
-        return F.shiftrightunsigned(code, i).bitwiseAND(F.lit(1).cast("long"))
-
-    packed = []
-    for i in range(0, 64, 3):
-        value = bit(i)
-        for j in range(1, min(3, 64 - i)):
-            value = value.bitwiseOR(F.shiftleft(bit(i + j), _LANE * j))
-        packed.append(value)
-    return packed
-
-
-def _majority(sums: list[str], words: str) -> Column:
-    """The SimHash: each bit that more than half of the words have set."""
-    out = F.lit(0).cast("long")
-    for i in range(64):
-        count = F.shiftrightunsigned(F.col(sums[i // 3]), _LANE * (i % 3)).bitwiseAND(F.lit((1 << _LANE) - 1).cast("long"))
-        value = (1 << i) - (1 << 64 if i == 63 else 0)
-        out = out.bitwiseOR(F.when(count * 2 > F.col(words), F.lit(value).cast("long")).otherwise(F.lit(0).cast("long")))
-    return out
-
-
-def _block_pairs(simhash: Column) -> Column:
-    """For each pair of blocks a number that tells the pair and its bits."""
-    blocks = [F.shiftrightunsigned(simhash, at).bitwiseAND(F.lit((1 << width) - 1).cast("long")) for at, width in BLOCKS]
-    pairs = enumerate(combinations(range(len(BLOCKS)), 2))
-    return F.array(*[F.lit(n << 32).cast("long") + F.shiftleft(blocks[i], 16) + blocks[j] for n, (i, j) in pairs])
+def _keys() -> Column:
+    """Per set a code of its three least hashes, from columns ``m0`` and on."""
+    sets = [(i, KEYS + i, (i + 5) % KEYS) for i in range(KEYS)]
+    return F.array(*[F.shiftright(F.xxhash64(*[f"m{j}" for j in own]), 32).cast("int") for own in sets])
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """Per line of enough words: its document (id, a, b), number, code (ha, hb) and SimHash."""
+    """Per line of enough words: its document (id, a, b), number, code (ha, hb), and what near copies are found by."""
     line = rows.select("id", "a", "b", F.posexplode(F.split("t", "\n")).alias("pos", "line"))
     words = line.select("id", "a", "b", "pos", normalised(F.col("line")).alias("line")).select(
         "id", "a", "b", "pos", F.xxhash64("line").alias("ha"), F.xxhash64(F.lit(1), "line").alias("hb"),
         F.explode(F.split("line", " ")).alias("word"),
     )
-    sums = [f"s{i}" for i in range(22)]
     coded = words.select("id", "a", "b", "pos", "ha", "hb", F.xxhash64("word").alias("code"))
     counted = coded.groupBy("id", "a", "b", "pos", "ha", "hb").agg(
-        F.count("*").alias("n"), *[F.sum(c).alias(s) for c, s in zip(_counters(F.col("code")), sums, strict=True)]
+        F.count("*").alias("n"),
+        F.expr("bit_xor(shiftleft(1L, cast(code & 63 as int)))").alias("marks"),
+        *[F.min(F.xxhash64(F.lit(i), "code")).alias(f"m{i}") for i in range(2 * KEYS)],
     )
     return counted.where(F.col("n") >= LEAST_WORDS).select(
-        F.struct("id", "a", "b", "pos").alias("at"), F.struct("ha", "hb").alias("line"), _majority(sums, "n").alias("simhash")
+        F.struct("id", "a", "b", "pos").alias("at"), F.struct("ha", "hb").alias("line"),
+        F.struct(F.col("n").cast("int").alias("n"), "marks", _keys().alias("keys")).alias("facts"),
     )
 
 
-def _near_lines(rows: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
-    """Links (u, v) between different normalised lines that are near copies."""
+def _may_be_near(least: float) -> Column:
+    """Whether a line and a head can be near copies by their word counts, and by the marks, of which a changed word changes two at most."""
+    most = F.floor(F.lit(round(1 - least, 6)) * F.greatest("n", "head.n"))
+    return (F.abs(F.col("n") - F.col("head.n")) <= most) & (F.bit_count(F.col("marks").bitwiseXOR(F.col("head.marks"))) <= most * 2)
+
+
+def _near_groups(rows: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
+    """Groups (node, grp) of different lines that are near copies."""
+    keyed = distinct.select(F.col("line").alias("id"), "facts.n", "facts.marks", F.posexplode("facts.keys").alias("i", "key"))
+    keyed = keyed.select("id", "n", "marks", F.xxhash64("i", "key").alias("bucket"))
+    return groups_in_buckets(keyed, _may_be_near(least), lambda pairs: _near_lines(rows, distinct, pairs, least))
+
+
+def _near_lines(rows: DataFrame, distinct: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` (u, v) of lines whose words are near enough."""
     spark = rows.sparkSession
-    blocked = distinct.select(F.col("line.ha").alias("ha"), F.explode(_block_pairs(F.col("simhash"))).alias("block"))
-    heads = (
-        blocked.groupBy("block")
-        .agg(F.min("ha").alias("first"), F.max("ha").alias("last"))
-        .where("first < last")
-        .select("block", F.explode(F.array("first", "last")).alias("head"))
-    )
-    agreed = blocked.join(heads, "block").where("ha <> head").select("ha", "head").distinct()
-    ends = distinct.select(F.col("line.ha").alias("code"), "line", "simhash")
-    left = ends.select(F.col("code").alias("ha"), F.col("line").alias("x"), F.col("simhash").alias("xs"))
-    right = ends.select(F.col("code").alias("head"), F.col("line").alias("y"), F.col("simhash").alias("ys"))
-    pairs = stored(
-        spark,
-        agreed.join(left, "ha")
-        .join(right, "head")
-        .where(F.bit_count(F.col("xs").bitwiseXOR(F.col("ys"))) <= MOST_BITS)
-        .select(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v"))
-        .distinct(),
-        "line-candidates",
-    )
     wanted = (
         pairs.select(F.explode(F.array("u", "v")).alias("line"))
         .distinct()
@@ -144,7 +103,7 @@ def _near_lines(rows: DataFrame, distinct: DataFrame, least: float) -> DataFrame
         .where(f"abs(length(x) - length(y)) <= {most}")
         .where(f"levenshtein(x, y, {most}) >= 0")
     )
-    return near.select("u", "v")
+    return near.drop("x", "y")
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST_SIMILAR) -> DataFrame:
@@ -167,10 +126,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines = stored(spark, _lines(rows), "lines")
     distinct = stored(
         spark,
-        lines.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n"), F.min("simhash").alias("simhash")),
+        lines.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n"), F.first("facts").alias("facts")),
         "distinct-lines",
     )
-    groups = connected_groups(_near_lines(rows, distinct, least))
+    groups = _near_groups(rows, distinct, least)
     classed = distinct.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
         "line", "first", "n", F.coalesce("grp", "line").alias("grp")
     )

@@ -98,10 +98,19 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     assert got[4] == " ".join(words(8, 50))
     many = [(i, " ".join(changed(words(100 + i // 2, 150), i, i % 2))) for i in range(200)]
     left = line_dedup.remove_repeated_lines(spark.createDataFrame(many, "doc_id long, text string")).where("text <> ''").collect()
-    assert 100 <= len(left) <= 160  # most near copies of a line are found, no other line goes
+    assert len(left) == 100  # near copies of a line are found, no other line goes
     assert {r["doc_id"] for r in left} >= set(range(0, 200, 2))
 
 
+def test_near_copies_of_short_lines_and_of_one_common_line_go(spark):
+    short = [" ".join(changed(words(2000 + i // 2, 10), i, i % 2)) for i in range(400)]
+    family = [" ".join(changed(words(3000, 40), i, 5 if i else 0)) for i in range(200)]  # near the first, not each other
+    docs = spark.createDataFrame(list(enumerate(short + family)), "doc_id long, text string")
+    left = {r["doc_id"] for r in line_dedup.remove_repeated_lines(docs).where("text <> ''").collect()}
+    assert left >= {*range(0, 400, 2), 400}
+    assert len(left) <= 201 + 6
+
+
 def test_lines_that_differ_in_numbers_or_operators_stay(spark):
     lines = ["On 3 May 1990 the river rose 12 cm", "On 7 May 2004 the river rose 95 cm", "a + b = c * d", "a - b = c / d"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
