@@ -18,6 +18,7 @@ from daybook.llm import (
     secrets,
     shard_ring,
     toxicity,
+    vector_links,
 )
 from daybook.llm import line_dedup as lines
 from daybook.llm import quality_rules as quality
@@ -143,3 +144,10 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the least id of its group of near copies."""
     return near_dedup.near_duplicate_groups(documents(spark, sf_dir))
+
+
+def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector its number of near copies of the same label, its group of these, and whether it is the one to keep."""
+    linked = vector_links.linked_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    kept = F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept")
+    return linked.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), kept)
