@@ -102,20 +102,20 @@ def exact_duplicate_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
 FEED_CHECKS = ("rows", "null_keys", "repeated_keys", "duplicate_rows", "unreadable_times")
 
 
-def dq_results(orders: DataFrame, items: DataFrame, lines: DataFrame) -> DataFrame:
+def dq_results(orders: DataFrame, items: DataFrame, lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """One row per dataset, landing day and check with its value.
 
     Feeds: rows, null_keys, repeated_keys, duplicate_rows, unreadable_times.
-    Landing lines: lines and rejected_lines.
+    Landing lines: lines and rejected_lines. A caller that has checked the lines
+    already passes the ``rejected`` ones.
     """
     profiles = feed_profiles(orders, items).withColumnRenamed("surplus_rows", "duplicate_rows")
     stack = ", ".join(f"'{c}', {c}" for c in FEED_CHECKS)
     feeds = profiles.selectExpr(
         "dataset", "ingest_date", f"stack({len(FEED_CHECKS)}, {stack}) AS (check_name, value)"
     )
-    rejected = rejected_lines(parse_lines(lines, "orders")).unionByName(
-        rejected_lines(parse_lines(lines, "order_items"))
-    )
+    if rejected is None:
+        rejected = rejected_lines(parse_lines(lines))
     line_counts = lines.groupBy("ingest_date").agg(F.count("*").alias("lines"))
     reject_counts = rejected.groupBy("ingest_date").agg(F.count("*").alias("rejected_lines"))
     landing = (

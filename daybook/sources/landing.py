@@ -27,7 +27,7 @@ from daybook.sources.schemas import (
     all_text,
 )
 from daybook.sources.partitions import empty_partitions, replace_partitions, write_partitioned
-from daybook.sources.tables import existing_paths
+from daybook.sources.tables import existing_paths, staged
 
 # ---------------------------------------------------------------- folders
 
@@ -213,23 +213,42 @@ def _json_type_ok(value: Column, kind: str, written: Column) -> Column:
     return value.isNull() | F.is_variant_null(value) | ok
 
 
-def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
-    """Check and type the landed lines of one dataset.
+def _day_repair() -> Column:
+    """Whether a line names no day or another one than its folder, which the folder's can replace."""
+    return F.col("_ok_ingest_date") & ~F.coalesce(F.col("_raw_ingest_date") == F.col("folder_ingest_date"), F.lit(False))
+
+
+def _qty_repair() -> Column:
+    """Whether an item's quantity is a number written as text."""
+    digits = F.col("_qty_text").rlike(r"^[0-9]+\z") & F.col("_qty_text").try_cast("bigint").isNotNull()
+    return F.coalesce(~F.col("_ok_qty") & digits, F.lit(False))
+
+
+def parse_lines(lines: DataFrame, dataset: str | None = None, *, repair: bool = False) -> DataFrame:
+    """Check and type landed lines, of one dataset or of all, in one scan.
 
     Input columns: ``line_id, dataset, ingest_date, file_name, line_no,
     line``. Output: every non-blank line with ``reason`` (null for a good
-    line; ``not_json``, ``bad_type`` or ``wrong_day`` otherwise) and the
-    declared fields typed, times as instants. JSON token types are checked
-    exactly through Spark's VARIANT parser, so ``"qty": "3"`` is caught even
-    though a string reader would accept it.
+    line; ``not_json``, ``bad_type``, ``wrong_day`` or ``unknown_dataset``
+    otherwise) and the fields that any dataset declares, typed, times as
+    instants; fields that the line's own dataset doesn't declare are null.
+    JSON token types are checked exactly through Spark's VARIANT parser, so
+    ``"qty": "3"`` is caught even though a string reader would accept it.
+
+    With ``repair`` a missing or different day becomes the folder's and a
+    quantity written as text becomes a number before the verdict, which then
+    has ``day_repaired`` and ``qty_repaired`` too.
 
     The work is staged in successive projections (clean text, then one
     parse, then per-field extraction, then the verdict) so each line is
     cleaned and parsed once, however many fields look at it.
     """
-    fields = DECLARED_FIELDS[dataset]
-    times = set(TIME_FIELDS[dataset])
-    base = lines.where((F.col("dataset") == dataset) & ~is_blank(F.col("line"))).select(
+    declared = {dataset: DECLARED_FIELDS[dataset]} if dataset else DECLARED_FIELDS
+    fields = {name: kind for own in declared.values() for name, kind in own.items()}
+    times = {name for own in declared for name in TIME_FIELDS[own]}
+    known = F.col("dataset").isin(*declared)
+    wanted = lines.where(known) if dataset else lines
+    base = wanted.where(~is_blank(F.col("line"))).select(
         "line_id",
         "dataset",
         F.col("ingest_date").alias("folder_ingest_date"),
@@ -243,9 +262,23 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     extracted = {}
     for name, kind in fields.items():
         target = {"string": "string", "integer": "bigint", "number": "double"}[kind]
-        extracted[f"_ok_{name}"] = _json_type_ok(F.variant_get(v, f"$.{name}", "variant"), kind, F.get_json_object("_text", f"$.{name}"))
-        extracted[f"_raw_{name}"] = F.try_variant_get(v, f"$.{name}", target)
+        own = F.col("dataset").isin(*[d for d, names in declared.items() if name in names])
+        ok = _json_type_ok(F.variant_get(v, f"$.{name}", "variant"), kind, F.get_json_object("_text", f"$.{name}"))
+        extracted[f"_ok_{name}"] = ~own | ok
+        extracted[f"_raw_{name}"] = F.when(own, F.try_variant_get(v, f"$.{name}", target))
+    if repair:
+        qty = F.variant_get(v, "$.qty", "variant")
+        extracted["_qty_text"] = F.when(F.schema_of_variant(qty) == "STRING", F.try_variant_get(v, "$.qty", "string"))
     fielded = parsed.select("*", *[c.alias(n) for n, c in extracted.items()])
+    repairs = []
+    if repair:
+        fielded = fielded.withColumns(
+            {"day_repaired": _day_repair(), "qty_repaired": _qty_repair() if "qty" in fields else F.lit(False)}
+        ).withColumn("_raw_ingest_date", F.when(F.col("day_repaired"), F.col("folder_ingest_date")).otherwise(F.col("_raw_ingest_date")))
+        if "qty" in fields:
+            number = F.when(F.col("qty_repaired"), F.col("_qty_text").try_cast("bigint")).otherwise(F.col("_raw_qty"))
+            fielded = fielded.withColumns({"_raw_qty": number, "_ok_qty": F.col("_ok_qty") | F.col("qty_repaired")})
+        repairs = ["day_repaired", "qty_repaired"]
     typed = {}
     type_ok = F.lit(True)
     for name in fields:
@@ -259,6 +292,7 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     day_ok = F.coalesce(F.col("_raw_ingest_date") == F.col("folder_ingest_date"), F.lit(False))
     reason = (
         F.when(~F.col("_object"), F.lit("not_json"))
+        .when(~known, F.lit("unknown_dataset"))
         .when(~type_ok, F.lit("bad_type"))
         .when(~day_ok, F.lit("wrong_day"))
     )
@@ -271,6 +305,7 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
         F.col("line"),
         reason.alias("reason"),
         *[c.alias(n) for n, c in typed.items()],
+        *repairs,
     )
     # The verdict leaves through a one-element generate: a later filter on it (good
     # lines, rejects) is then applied to the finished verdict instead of being
@@ -281,7 +316,7 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
 def good_lines(parsed: DataFrame, dataset: str) -> DataFrame:
     """Typed rows of the lines that passed every check, with their line id."""
     columns = ORDER_COLUMNS if dataset == "orders" else ITEM_COLUMNS
-    return parsed.where(F.col("reason").isNull()).select("line_id", *columns)
+    return parsed.where(F.col("reason").isNull() & (F.col("dataset") == dataset)).select("line_id", *columns)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -339,6 +374,19 @@ def infer_day_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def landed_days(lines: DataFrame) -> set[tuple[str, str]]:
+    """Every (dataset, folder day) that has lines: one entry per landing folder."""
+    return {tuple(r) for r in lines.select("dataset", "ingest_date").distinct().collect()}
+
+
+def quarantine_rejects(parsed: DataFrame, quarantine_path: str, landed: set[tuple[str, str]]) -> None:
+    """Replace the quarantined lines of the ``landed`` datasets and days with the rejects among ``parsed``."""
+    rejects = rejected_lines(parsed)
+    write_partitioned(rejects, quarantine_path, ["dataset", "ingest_date"])
+    clean = [f"{quarantine_path}/dataset={name}/ingest_date={day}" for name, day in sorted(landed - landed_days(rejects))]
+    empty_partitions(rejects, clean, ["dataset", "ingest_date"])
+
+
 def load_landing_lines(
     lines: DataFrame,
     good_paths: dict[str, str],
@@ -346,26 +394,17 @@ def load_landing_lines(
 ) -> None:
     """Load the good lines of each dataset and set every rejected line aside, in one run.
 
-    Lines are parsed once (kept for the two writes); good rows are written
-    per dataset partitioned by ``ingest_date`` and rejects to a quarantine
-    table partitioned by dataset and day. Exactly the days that ``lines`` has
-    are replaced: a day loaded again without rejects, or without good lines,
-    keeps none of its earlier ones.
+    Lines are scanned and checked once, and the verdicts stored; good rows are
+    written per dataset partitioned by ``ingest_date`` and rejects to a
+    quarantine table partitioned by dataset and day. Exactly the days that
+    ``lines`` has are replaced: a day loaded again without rejects, or without
+    good lines, keeps none of its earlier ones.
     """
-    landed = {tuple(r) for r in lines.select("dataset", "ingest_date").distinct().collect()}
-    parsed = parse_lines(lines, "orders").unionByName(parse_lines(lines, "order_items"), allowMissingColumns=True)
-    parsed = parsed.persist()
-    try:
-        for dataset, path in good_paths.items():
-            good = good_lines(parsed.where(F.col("dataset") == dataset), dataset)
-            replace_partitions(good, path, [day for name, day in landed if name == dataset])
-        rejects = rejected_lines(parsed)
-        write_partitioned(rejects, quarantine_path, ["dataset", "ingest_date"])
-        with_rejects = {tuple(r) for r in rejects.select("dataset", "ingest_date").distinct().collect()}
-        clean = [f"{quarantine_path}/dataset={name}/ingest_date={day}" for name, day in sorted(landed - with_rejects)]
-        empty_partitions(rejects, clean, ["dataset", "ingest_date"])
-    finally:
-        parsed.unpersist()
+    landed = landed_days(lines)
+    parsed = staged(parse_lines(lines), "checked-lines")
+    for dataset, path in good_paths.items():
+        replace_partitions(good_lines(parsed, dataset), path, [day for name, day in landed if name == dataset])
+    quarantine_rejects(parsed, quarantine_path, landed)
 
 
 # ------------------------------------------------------------ oracle SQL

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.sources.tables import table_exists
+from daybook.sources.tables import staged, table_exists
 
 
 class SchemaMismatch(ValueError):
@@ -147,6 +147,21 @@ def update_report(df: DataFrame, path: str, column: str) -> None:
     empty_partitions(df, [f"{path}/{column}={value}" for value in gone], [column])
 
 
+def replace_days_of(table: DataFrame, gone: DataFrame, path: str, columns: list[str]) -> None:
+    """Rewrite the partitions of ``table`` (stored at ``path``) that hold rows of ``gone``, without these rows.
+
+    ``gone`` has the partition ``columns`` and the key columns that tell its rows.
+    """
+    touched = gone.select(*columns).distinct()
+    held = table.join(touched, columns, "left_semi")
+    kept = staged(held.join(gone, gone.columns, "left_anti").select(*table.columns), "kept-rows")
+    write_partitioned(kept, path, columns)
+    # One value per partition of the table.
+    left = kept.select(*columns).distinct()
+    emptied = ["/".join(f"{c}={r[c]}" for c in columns) for r in touched.join(left, columns, "left_anti").collect()]
+    empty_partitions(table, [f"{path}/{folder}" for folder in emptied], columns)
+
+
 def append_rows(df: DataFrame, path: str, *, partition_column: str | None = None) -> None:
     """Append rows to a table; existing files are never rewritten."""
     check_schema(df, path, partition_column or "")

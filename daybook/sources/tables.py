@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.session import fresh_folder
+
 
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored in ``folder`` as ``name.parquet``."""
@@ -53,3 +55,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def existing_paths(spark: SparkSession, paths) -> list[str]:
     """The given paths that exist, in their order."""
     return [p for p in paths if table_exists(spark, p)]
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new folder in the shared working folder and read back.
+
+    Several writes can then start from it without repeating the work, also on
+    a cluster that loses executors, and the tables it was read from may be replaced.
+    """
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself wrote in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
