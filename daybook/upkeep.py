@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.plans import baskets, changes, erasure, history, nightly
+from daybook.plans import activity, arrivals, baskets, changes, erasure, history, nightly
 from daybook.runners import raw_items, raw_orders
 from daybook.session import fresh_folder
 from daybook.sources import growing, landing, replay
@@ -77,3 +77,15 @@ def nightly_run_both_sources(spark: SparkSession, folder: str) -> DataFrame:
     feeds = raw_orders(spark, folder), raw_items(spark, folder), read_named(spark, folder, "landing_lines")
     nightly.run_nightly(*feeds, root, _landing_days(*feeds))
     return spark.read.parquet(f"{root}/gold/daily_revenue").select("order_date", "orders", "items", "revenue")
+
+
+def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated active customers per date and over the 7 and 30 days up to it, from stored daily summaries."""
+    path = fresh_folder(spark, "active-customers")
+    activity.add_active_customers(raw_orders(spark, folder), path)
+    return activity.rolling_active_customers(spark, path)
+
+
+def item_arrival_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The status of each item's order at the moment the item arrived."""
+    return arrivals.item_arrival_status(raw_orders(spark, folder), raw_items(spark, folder))

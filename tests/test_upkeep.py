@@ -12,7 +12,7 @@ import pytest
 from daybook import upkeep
 from daybook.functions.times import parse_instant
 from daybook.operators.versions import latest_per_key
-from daybook.plans import baskets, changes, erasure, history, nightly
+from daybook.plans import activity, arrivals, baskets, changes, erasure, history, nightly
 from daybook.session import fresh_folder
 from daybook.sources import compaction, growing, landing, replay
 from daybook.sources.schemas import RAW_ITEMS, RAW_ORDERS
@@ -22,6 +22,7 @@ from feed_tables import assert_same_rows, data_dir, duck_for, rows_of_spark
 CASES = {
     "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "order_change_feed": changes.ORDER_CHANGE_FEED_SQL,
+    "item_arrival_status": arrivals.ITEM_ARRIVAL_STATUS_SQL,
     "nightly_run_both_sources": nightly.BOTH_SOURCES_REVENUE_SQL,
 }
 
@@ -286,3 +287,22 @@ def test_days_in_any_order_and_again_give_the_same_tables(spark):
         states.append({name: read(name) for name in names})
     assert states[0] == states[1]
     assert len(states[0]["quarantine"]) > 0 and len(states[0]["gold/daily_revenue"]) > 3
+
+
+# --------------------------------------------------------------- activity
+
+
+def test_rolling_customers_are_near_the_exact_numbers(spark):
+    """Landing days are added one half after the other, the later one first, and one half twice."""
+    orders = read_named(spark, data_dir("sf0.01"), "raw_orders")
+    path = fresh_folder(spark, "activity-test")
+    for half in ("ingest_date > '2026-01-15'", "ingest_date <= '2026-01-15'", "ingest_date > '2026-01-15'"):
+        activity.add_active_customers(orders.where(half), path)
+    days: dict = {}
+    placed = orders.select("customer_id", parse_instant("order_ts").cast("date").alias("day")).where("day IS NOT NULL AND customer_id <> ''")
+    for r in placed.distinct().collect():
+        days.setdefault(r["day"], set()).add(r["customer_id"])
+    got = {r[0]: tuple(r)[1:] for r in activity.rolling_active_customers(spark, path).collect()}
+    want = {d: tuple(len(set().union(*[c for e, c in days.items() if 0 <= (d - e).days < n])) for n in (1, 7, 30)) for d in days}
+    assert set(got) == set(want)
+    assert all(abs(g - w) <= 0.05 * w for d in want for g, w in zip(got[d], want[d]))
