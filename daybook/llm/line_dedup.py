@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from daybook.llm.exprs import let, split_by_keys, stored
 from daybook.llm.groups import groups_in_buckets
 
-#: Lines with fewer words, such as headings or closing brackets, are left alone.
+#: Lines with fewer words, such as headings or closing brackets, have no near copies.
 LEAST_WORDS = 5
+#: Those that are shorter than this too are left alone altogether.
+LEAST_LENGTH = 20
 #: Share of words that near copies have in common at least, in order.
 LEAST_SIMILAR = 0.8
 #: Sets of least hashes. More of them find more of the near copies that are just similar enough.
@@ -25,17 +27,23 @@ KEYS = 12
 
 
 def normalised(line: Column) -> Column:
-    """Lower case without the punctuation that follows a word."""
-    return F.trim(F.regexp_replace(F.lower(line), r"(?<=\p{L})[.,;:!?]+(?=\s|$)", ""))
+    """Lower-case words with single spaces between them, without the punctuation that follows a word.
+
+    In scripts written without spaces each letter stands for a word.
+    """
+    plain = F.regexp_replace(F.lower(line), r"(?<=\p{L})[.,;:!?]+(?=\s|$)", "")
+    unspaced = F.regexp_replace(plain, r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])", " $1 ")
+    return F.trim(F.regexp_replace(F.when(F.length(plain) < F.octet_length(plain), unspaced).otherwise(plain), r"\s+", " "))
 
 
 def _word_string(line: Column) -> Column:
     """One character for each word, so that an edit distance counts words.
 
-    There are 255 characters; two different words share one in a few cases of a
-    thousand, which can only make lines look a little more alike.
+    There are a million characters; two different words share one about once in a
+    million pairs.
     """
-    return F.array_join(F.transform(F.split(line, " "), lambda w: F.chr(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
+    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + (1 << 16)), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-32")
 
 
 def _keys() -> Column:
@@ -45,19 +53,20 @@ def _keys() -> Column:
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """Per line of enough words: its document (id, a, b), number, code (ha, hb), and what near copies are found by."""
+    """Per line that is long enough: its document (id, a, b), number, code (ha, hb), and what near copies are found by."""
     line = rows.select("id", "a", "b", F.posexplode(F.split("t", "\n")).alias("pos", "line"))
     words = line.select("id", "a", "b", "pos", normalised(F.col("line")).alias("line")).select(
         "id", "a", "b", "pos", F.xxhash64("line").alias("ha"), F.xxhash64(F.lit(1), "line").alias("hb"),
-        F.explode(F.split("line", " ")).alias("word"),
+        F.length("line").alias("length"), F.explode(F.split("line", " ")).alias("word"),
     )
-    coded = words.select("id", "a", "b", "pos", "ha", "hb", F.xxhash64("word").alias("code"))
+    coded = words.select("id", "a", "b", "pos", "ha", "hb", "length", F.xxhash64("word").alias("code"))
     counted = coded.groupBy("id", "a", "b", "pos", "ha", "hb").agg(
         F.count("*").alias("n"),
+        F.first("length").alias("length"),
         F.expr("bit_xor(shiftleft(1L, cast(code & 63 as int)))").alias("marks"),
         *[F.min(F.xxhash64(F.lit(i), "code")).alias(f"m{i}") for i in range(2 * KEYS)],
     )
-    return counted.where(F.col("n") >= LEAST_WORDS).select(
+    return counted.where((F.col("n") >= LEAST_WORDS) | (F.col("length") >= LEAST_LENGTH)).select(
         F.struct("id", "a", "b", "pos").alias("at"), F.struct("ha", "hb").alias("line"),
         F.struct(F.col("n").cast("int").alias("n"), "marks", _keys().alias("keys")).alias("facts"),
     )
@@ -71,7 +80,7 @@ def _may_be_near(least: float) -> Column:
 
 def _near_groups(rows: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
     """Groups (node, grp) of different lines that are near copies."""
-    keyed = distinct.select(F.col("line").alias("id"), "facts.n", "facts.marks", F.posexplode("facts.keys").alias("i", "key"))
+    keyed = distinct.where(F.col("facts.n") >= LEAST_WORDS).select(F.col("line").alias("id"), "facts.n", "facts.marks", F.posexplode("facts.keys").alias("i", "key"))
     keyed = keyed.select("id", "n", "marks", F.xxhash64("i", "key").alias("bucket"))
     return groups_in_buckets(keyed, _may_be_near(least), lambda pairs: _near_lines(rows, distinct, pairs, least))
 
@@ -109,7 +118,8 @@ def _near_lines(rows: DataFrame, distinct: DataFrame, pairs: DataFrame, least: f
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST_SIMILAR) -> DataFrame:
     """``docs`` with the same rows and columns, each text without lines that occur earlier or elsewhere.
 
-    Lines of at least ``LEAST_WORDS`` words are compared. Of equal lines and
+    Lines of at least ``LEAST_WORDS`` words are compared; those of fewer words but
+    ``LEAST_LENGTH`` characters go only where another is equal. Of equal lines and
     near copies the occurrence with the least id, and there the first one,
     stays. A document that loses all its lines keeps its row with an empty
     text. Null texts stay null. Rows equal in id and text count as one document

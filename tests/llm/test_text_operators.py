@@ -117,6 +117,20 @@ def test_lines_that_differ_in_numbers_or_operators_stay(spark):
     assert {r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()} == set(lines)
 
 
+def test_padded_rows_of_a_table_stay(spark):
+    rows = [f"{'part' + str(i):<30}{i * 37 % 1009:>12}{i * 11:>12}{'north' if i % 2 else 'south':>14}  {i * i:>16}" for i in range(300)]
+    docs = spark.createDataFrame([(i, row) for i, row in enumerate(rows)], "doc_id long, text string")
+    assert {r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()} == set(rows)
+
+
+def test_equal_lines_go_in_any_script_and_short_ones_only_if_equal(spark):
+    chinese = "春天的河水漲得很高，兩岸的田地都被淹沒了，村民們只好搬到山上去住。"
+    texts = [chinese, "另一行", chinese, chinese.replace("春", "秋"), "Extraordinarily   longwinded", "extraordinarily longwinded.", "Extraordinarily longwinder", "}", "}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r["doc_id"] for r in line_dedup.remove_repeated_lines(docs).where("text <> ''").collect()}
+    assert left == {0, 1, 4, 6, 7, 8}
+
+
 def test_connected_groups_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(900, 901), (5, 5)], "u long, v long")
     got = {r["node"]: r["grp"] for r in connected_groups(links).collect()}
