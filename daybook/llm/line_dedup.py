@@ -20,10 +20,14 @@ from daybook.llm.groups import groups_in_buckets
 LEAST_WORDS = 5
 #: Those that are shorter than this too are left alone altogether.
 LEAST_LENGTH = 20
+#: Letters of scripts that put no spaces between words: Thai to Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
 #: Share of words that near copies have in common at least, in order.
 LEAST_SIMILAR = 0.8
 #: Sets of least hashes. More of them find more of the near copies that are just similar enough.
 KEYS = 12
+#: Numbers of 64 bits that hold a line's marks: one bit for each word, by its hash.
+MARKS = 4
 
 
 def normalised(line: Column) -> Column:
@@ -32,8 +36,7 @@ def normalised(line: Column) -> Column:
     In scripts written without spaces each letter stands for a word.
     """
     plain = F.regexp_replace(F.lower(line), r"(?<=\p{L})[.,;:!?]+(?=\s|$)", "")
-    unspaced = F.regexp_replace(plain, r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])", " $1 ")
-    return F.trim(F.regexp_replace(F.when(F.length(plain) < F.octet_length(plain), unspaced).otherwise(plain), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, f"([{UNSPACED}])", " $1 "), r"\s+", " "))
 
 
 def _word_string(line: Column) -> Column:
@@ -52,6 +55,10 @@ def _keys() -> Column:
     return F.array(*[F.shiftright(F.xxhash64(*[f"m{j}" for j in own]), 32).cast("int") for own in sets])
 
 
+def _marks() -> list[str]:
+    return [f"marks{i}" for i in range(MARKS)]
+
+
 def _lines(rows: DataFrame) -> DataFrame:
     """Per line that is long enough: its document (id, a, b), number, code (ha, hb), and what near copies are found by."""
     line = rows.select("id", "a", "b", F.posexplode(F.split("t", "\n")).alias("pos", "line"))
@@ -63,25 +70,26 @@ def _lines(rows: DataFrame) -> DataFrame:
     counted = coded.groupBy("id", "a", "b", "pos", "ha", "hb").agg(
         F.count("*").alias("n"),
         F.first("length").alias("length"),
-        F.expr("bit_xor(shiftleft(1L, cast(code & 63 as int)))").alias("marks"),
+        *[F.expr(f"bit_xor(if(code >> 6 & {MARKS - 1} = {i}, shiftleft(1L, cast(code & 63 as int)), 0L))").alias(f"marks{i}") for i in range(MARKS)],
         *[F.min(F.xxhash64(F.lit(i), "code")).alias(f"m{i}") for i in range(2 * KEYS)],
     )
     return counted.where((F.col("n") >= LEAST_WORDS) | (F.col("length") >= LEAST_LENGTH)).select(
         F.struct("id", "a", "b", "pos").alias("at"), F.struct("ha", "hb").alias("line"),
-        F.struct(F.col("n").cast("int").alias("n"), "marks", _keys().alias("keys")).alias("facts"),
+        F.struct(F.col("n").cast("int").alias("n"), *_marks(), _keys().alias("keys")).alias("facts"),
     )
 
 
 def _may_be_near(least: float) -> Column:
     """Whether a line and a head can be near copies by their word counts, and by the marks, of which a changed word changes two at most."""
     most = F.floor(F.lit(round(1 - least, 6)) * F.greatest("n", "head.n"))
-    return (F.abs(F.col("n") - F.col("head.n")) <= most) & (F.bit_count(F.col("marks").bitwiseXOR(F.col("head.marks"))) <= most * 2)
+    changed = sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"head.{m}"))) for m in _marks()), F.lit(0))
+    return (F.abs(F.col("n") - F.col("head.n")) <= most) & (changed <= most * 2)
 
 
 def _near_groups(rows: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
     """Groups (node, grp) of different lines that are near copies."""
-    keyed = distinct.where(F.col("facts.n") >= LEAST_WORDS).select(F.col("line").alias("id"), "facts.n", "facts.marks", F.posexplode("facts.keys").alias("i", "key"))
-    keyed = keyed.select("id", "n", "marks", F.xxhash64("i", "key").alias("bucket"))
+    keyed = distinct.where(F.col("facts.n") >= LEAST_WORDS).select(F.col("line").alias("id"), "facts.n", *[f"facts.{m}" for m in _marks()], F.posexplode("facts.keys").alias("i", "key"))
+    keyed = keyed.select("id", "n", *_marks(), F.xxhash64("i", "key").alias("bucket"))
     return groups_in_buckets(keyed, _may_be_near(least), lambda pairs: _near_lines(rows, distinct, pairs, least))
 
 
