@@ -4,18 +4,19 @@ Known patterns are assignments to password-like names, access keys and long
 hexadecimal strings. Other long strings are judged by two character Markov
 models, one of random strings and one of ordinary identifiers: if the first
 explains a string much better, it is reported too. Both models are counts of
-neighbouring characters in labelled samples. Everything is DataFrame
-expressions.
+neighbouring characters in labelled samples: random strings of several
+alphabets, and names as programs, paths and addresses have them. Samples of
+one's own can take their place. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.exprs import let, stored
+from daybook.llm.exprs import let
 
 ASSIGN = r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -25,9 +26,34 @@ LONG = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 LEAST_VALUE = 6
 #: Reported are strings that the random model explains better by this factor's logarithm per character.
-LEAST_RATIO = 0.5
+LEAST_RATIO = 1.2
+#: Labelled samples of each of the two classes.
+SAMPLES = 6000
 _CODES = 128
 
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+#: Alphabets that keys and passwords are drawn from.
+ALPHABETS = (
+    _UPPER + _LOWER + _DIGITS + "+/",
+    _UPPER + _LOWER + _DIGITS + "-_",
+    _UPPER + _LOWER + _DIGITS,
+    _LOWER + _DIGITS,
+    _UPPER + _DIGITS,
+)
+#: Words that names in programs, paths and addresses are made of.
+NAME_WORDS = """
+    access account action active address admin amount archive array article async author average backup balance base batch
+    binary block browser buffer build button cache calendar callback cancel catalog category change channel character check
+    client cluster code collection column command comment common company component config connection container content
+    context controller convert count country create current customer daily data database date default delete delivery detail
+    device dialog directory discount document domain download driver dynamic editor element email empty enable encoding
+    engine error event example execute export factory feature field file filter final folder format forward frame function
+    gateway generate global group handler header health height hidden history home host image import index information
+    initial input instance integer internal invoice item journal keyboard label language layout length level library limit
+    link list local location logger machine manager mapping market master maximum member memory message method minimum mobile
+    model module monitor month name network news node number object offset online option order output package page parameter
+"""
+
 
 def spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Column:
     """Places of all matches, from left to right, as structs of start, kind number, end and value.
@@ -103,18 +129,33 @@ def ratio(value: Column, model: Column) -> Column:
     return total / (F.length(value) - 1)
 
 
-def samples_of(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Labelled samples from a corpus: values of known secrets are random, other long strings ordinary."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    known = F.transform(known_spans(text), lambda s: F.struct(s["value"].alias("value"), F.lit(True).alias("random")))
-    other = F.transform(
-        F.filter(
-            F.regexp_extract_all(text, F.lit(LONG), F.lit(0)),
-            lambda v: ~v.rlike(f"{ACCESS}|{HEX}") & ~v.rlike("[0-9]"),
-        ),
-        lambda v: F.struct(v.alias("value"), F.lit(False).alias("random")),
+def _pick(choices: Column, size: int, *seeds: Column) -> Column:
+    """One of ``choices``, the same for the same seeds."""
+    return F.get(choices, F.pmod(F.xxhash64(*seeds), F.lit(size)).cast("int"))
+
+
+def labelled_samples(spark: SparkSession, n: int = SAMPLES) -> DataFrame:
+    """``n`` random strings and ``n`` ordinary names (value, random), the same in each run.
+
+    Names are two to five words, joined in one of the usual ways; half of them
+    also have a number, which may be a date.
+    """
+    names = NAME_WORDS.split()
+    words, row = F.array(*map(F.lit, names)), F.col("id")
+    letters = F.split(_pick(F.array(*map(F.lit, ALPHABETS)), len(ALPHABETS), row), "")
+    drawn = F.transform(F.sequence(F.lit(1), F.lit(32)), lambda i: F.get(letters, F.pmod(F.xxhash64(row, i), F.size(letters)).cast("int")))
+    parts = F.transform(F.sequence(F.lit(1), F.pmod(row, F.lit(4)).cast("int") + 2), lambda i: _pick(words, len(names), row, i))
+    capital = F.array_join(F.transform(parts, F.initcap), "")
+    styles = F.array(
+        F.array_join(parts, "_"), F.array_join(parts, "-"), F.array_join(parts, "/"), F.array_join(parts, ""),
+        F.upper(F.array_join(parts, "_")), capital, F.concat(F.lower(F.substr(capital, F.lit(1), F.lit(1))), F.substr(capital, F.lit(2))),
     )
-    return docs.select(F.explode(F.concat(known, other)).alias("s")).select("s.value", "s.random")
+    day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(F.xxhash64(row), F.lit(15_000)).cast("int"))
+    number = F.pmod(F.xxhash64(row), F.lit(10_000)).cast("string")
+    numbers = F.array(F.date_format(day, "_yyyyMMdd"), F.date_format(day, "-yyyy-MM-dd"), F.date_format(day, "/yyyy/MM/dd/"), number, F.concat(F.lit("_"), number))
+    name = F.concat(_pick(styles, 7, row, F.lit("style")), F.when(row % 8 < 4, _pick(numbers, 5, row, F.lit("number"))).otherwise(""))
+    ids = spark.range(n)
+    return ids.select(F.array_join(drawn, "").alias("value"), F.lit(True).alias("random")).union(ids.select(name, F.lit(False)))
 
 
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,12 +164,13 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, id_col: str
     A span has ``start``, ``end`` (in characters, exclusive) and ``kind``, a
     position in ``KINDS``. Spans of kind "random" are long strings that the
     models tell from identifiers and that overlap no known pattern. The models
-    are trained from ``samples``, or from samples of ``docs`` itself. Null and
-    empty texts have no spans. Other columns of ``docs`` are not read. An empty
+    are trained from ``samples`` (see ``train``), or from ``labelled_samples``, so
+    a text's spans don't depend on other texts. Null and empty texts have no
+    spans. Other columns of ``docs`` are not read. An empty
     table gives an empty result.
     """
     if samples is None:
-        samples = stored(docs.sparkSession, samples_of(docs, text_col), "secret-samples")
+        samples = labelled_samples(docs.sparkSession)
     model = train(samples)
     text = F.coalesce(F.col(text_col), F.lit(""))
 

@@ -155,6 +155,63 @@ def test_license_statements(spark):
     assert got == {1: ["CC-BY-NC-4.0"], 2: ["MIT"], 3: []}
 
 
+def test_license_statements_are_found_inside_longer_lines_and_comments(spark):
+    grant = next(text for name, text in licenses.TEMPLATES if name == "ISC" and len(text) > 100)
+    texts = {
+        "Copyright 2020 Jane Doe. Released under the MIT License.": ["MIT"],
+        "/* Copyright 2020 Jane Doe\n * " + grant.replace("software for", "software\n * for") + "\n * THE SOFTWARE IS PROVIDED AS IS */": ["ISC"],
+        "Copyright (c) 2019, Jane Doe. All rights reserved.\nRedistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:\n1. Keep this.": ["BSD", "Proprietary"],
+        "// SPDX-License-Identifier: Apache-2.0\nimport os": ["Apache-2.0"],
+        "# SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-only"],
+        "She was licensed under the old rules, with all rights and duties reserved.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(docs).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
+def test_license_statements_equal_brute_force(spark):
+    draw, texts = random.Random(8), []
+    for _, template in licenses.TEMPLATES * 6:  # made-up texts around statements with some words changed
+        own = template.split()
+        for i in draw.sample(range(len(own)), draw.randint(0, 1 + len(own) // 8)):
+            own[i] = draw.choice(["the", "license", "software", "other"])
+        texts.append(" ".join(words(draw.random(), draw.randint(0, 9)) + own + words(draw.random(), draw.randint(0, 9))))
+
+    def states_any(text):
+        pairs = licenses._bigrams(text)
+        for _, template in licenses.TEMPLATES:
+            known = licenses._bigrams(template)
+            for i in range(max(len(pairs) - len(known), 0) + 1):
+                own = set(pairs[i : i + len(known)])
+                if 2 * len(own & set(known)) >= 0.8 * (len(own) + len(set(known))):
+                    return True
+        return False
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: bool(r["licenses"]) for r in licenses.find_licenses(docs).collect()}
+    assert got == {i: states_any(t) for i, t in enumerate(texts)}
+    assert len(set(got.values())) == 2
+
+
+def test_random_strings_are_found_without_any_known_secret(spark):
+    # All credentials and names here are made up for the test.
+    draw, small, digits = random.Random(4), "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = [small + small.upper() + digits, small + digits, small.upper() + digits + "+/"]
+    keys = ["".join(draw.choices(a, k=draw.randint(20, 40))) for a in alphabets for _ in range(200)]
+    parts = "river bridge ticket weather kitchen painter station garden window planet signal winter people bottle".split()
+    joins = [
+        "_".join, "-".join, "/".join, lambda p: "".join(w.title() for w in p), lambda p: "_".join(p).upper(), lambda p: "-".join(p) + "-2024-03-17",
+    ]
+    names = [draw.choice(joins)(draw.sample(parts, 4)) + draw.choice(["", "12", "2"]) for _ in range(600)]
+    docs = spark.createDataFrame([(i, f"see {v} here") for i, v in enumerate(keys + names)], "doc_id long, text string")
+    found = {r["doc_id"] for r in secrets.find_secrets(docs).where("size(spans) > 0").collect()}
+    for i in range(3):
+        assert len(found & set(range(i * 200, i * 200 + 200))) >= 180
+    assert len([i for i in found if i >= 600]) <= 6
+
+
 def test_adding_a_shard_moves_few_rows():
     counts = dict.fromkeys(range(0, shard_ring.CELLS, 8), 5)
     n = sum(counts.values())
