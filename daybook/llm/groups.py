@@ -12,6 +12,8 @@ from daybook.llm.exprs import split_by_keys, stored
 #: Members of a bucket that all others are compared with at first, and how many times more in each further round.
 HEADS = 4
 GROWTH = 16
+#: Members of one bucket that are compared in one task; larger buckets are spread over several.
+PART = 1000
 
 
 def _rank(node: str, turn: int) -> Column:
@@ -71,22 +73,28 @@ def groups_in_buckets(rows: DataFrame, may: Column, linked: Callable[[DataFrame]
     a member and a ``head`` (the same columns as a struct) that must hold for
     linked ones. ``linked`` keeps those rows of a table of pairs (``u``, ``v`` and
     others) that are links. Members that are in one group already aren't compared.
+    In a bucket where most members are in one group, these only meet the rest.
     """
     spark = rows.sparkSession
     shared = stored(spark, rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "shared-buckets")
     maybe, _ = split_by_keys(rows, F.xxhash64("bucket"), shared.select(F.xxhash64("bucket")))
-    members = maybe.join(shared, "bucket").withColumns({"links": F.lit(0).cast("long"), "grp": F.col("id")})
+    members = maybe.join(shared, "bucket").withColumns({"links": F.lit(0).cast("long"), "grp": F.col("id"), "main": F.lit(False)})
     members = stored(spark, members, "members")
     place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
-    head = F.struct("links", "id", "grp", *[c for c in rows.columns if c not in ("bucket", "id")])
+    parts = F.ceil(F.col("members") / PART).cast("int")
+    head = F.struct("links", "id", "grp", "main", *[c for c in rows.columns if c not in ("bucket", "id")])
     grouped = members.select(F.col("id").alias("node"), "grp").limit(0)
     below, turn = F.lit(0.0), 0
     while not members.isEmpty():
         upto = F.lit(float(HEADS * GROWTH**turn)) / F.col("members")
-        heads = members.where((place >= below) & (place < upto)).select("bucket", head.alias("head"))
+        heads = members.where((place >= below) & (place < upto)).select("bucket", "members", head.alias("head"))
         if turn:  # the member with most links joins what only resembles it
-            heads = heads.union(members.groupBy("bucket").agg(F.max(head).alias("head")))
-        pairs = members.join(heads, "bucket").where("grp <> head.grp").where(may)
+            heads = heads.union(members.groupBy("bucket", "members").agg(F.max(head).alias("head")))
+        spread = heads.select("bucket", "head", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+        meets = F.when(F.col("head.main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+        spread = spread.select("bucket", "head", "part", F.explode(meets).alias("main"))
+        own = members.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+        pairs = own.join(spread, ["bucket", "part", "main"]).where("grp <> head.grp").where(may)
         swap = F.col("id") > F.col("head.id")
         ends = F.struct(F.col("id").alias("i"), F.col("grp").alias("g")), F.struct(F.col("head.id").alias("i"), F.col("head.grp").alias("g"))
         pairs = pairs.select(F.when(swap, ends[1]).otherwise(ends[0]).alias("x"), F.when(swap, ends[0]).otherwise(ends[1]).alias("y"))
@@ -110,7 +118,12 @@ def groups_in_buckets(rows: DataFrame, may: Column, linked: Callable[[DataFrame]
             .select(members.columns)
         )
         left = stored(spark, left, "members")
-        several = left.groupBy("bucket").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a < b").select("bucket")
-        members = stored(spark, left.join(several, "bucket", "left_semi"), "open-members")
+        several = (
+            left.groupBy("bucket")
+            .agg(F.min("grp").alias("a"), F.max("grp").alias("b"), F.max_by("grp", "links").alias("largest"))
+            .where("a < b")
+        )
+        still = left.join(several, "bucket").withColumn("main", F.col("grp") == F.col("largest")).select(members.columns)
+        members = stored(spark, still, "open-members")
         below, turn = upto, turn + 1
     return grouped
