@@ -28,6 +28,8 @@ LEAST_SIMILAR = 0.8
 KEYS = 12
 #: Numbers of 64 bits that hold a line's marks: one bit for each word, by its hash.
 MARKS = 4
+#: Each 64-bit hash of a word serves as three, by its upper, middle and lower bits.
+SHIFTS = (0, 21, 42)
 
 
 def normalised(line: Column) -> Column:
@@ -35,8 +37,8 @@ def normalised(line: Column) -> Column:
 
     In scripts written without spaces each letter stands for a word.
     """
-    plain = F.regexp_replace(F.lower(line), r"(?<=\p{L})[.,;:!?]+(?=\s|$)", "")
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, f"([{UNSPACED}])", " $1 "), r"\s+", " "))
+    plain = F.regexp_replace(F.lower(line), r"(?=[.,;:!?])(?<=\p{L})[.,;:!?]+(?=\s|$)", "")
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, f"([{UNSPACED}])", " $1 "), r"\s{2,}|[^\S ]", " "))
 
 
 def _word_string(line: Column) -> Column:
@@ -49,34 +51,47 @@ def _word_string(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-32")
 
 
-def _keys() -> Column:
-    """Per set a code of its three least hashes, from columns ``m0`` and on."""
+def _keys(least: Column) -> Column:
+    """Per set a code of three of the ``least`` hashes."""
     sets = [(i, KEYS + i, (i + 5) % KEYS) for i in range(KEYS)]
-    return F.array(*[F.shiftright(F.xxhash64(*[f"m{j}" for j in own]), 32).cast("int") for own in sets])
+    return F.array(*[F.shiftright(F.xxhash64(*[F.get(least, F.lit(j)) for j in own]), 32).cast("int") for own in sets])
 
 
 def _marks() -> list[str]:
     return [f"marks{i}" for i in range(MARKS)]
 
 
+def _least_shifted(hashes: Column, by: int) -> Column:
+    return F.array_min(F.transform(hashes, lambda h: F.shiftleft(h, by)))
+
+
+def _facts(codes: Column) -> Column:
+    """What near copies are found by, from the codes of a line's words."""
+
+    def marks(i: int) -> Column:
+        bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(F.lit(63).cast("long")).cast("int"))
+        own = lambda c: F.shiftright(c, 6).bitwiseAND(F.lit(MARKS - 1).cast("long")) == i
+        return F.aggregate(codes, F.lit(0).cast("long"), lambda m, c: F.when(own(c), m.bitwiseXOR(bit(c))).otherwise(m))
+
+    def seeded(seed: int) -> Column:
+        return F.transform(codes, lambda c: F.xxhash64(F.lit(seed), c))
+
+    def smallest(hashes: Column) -> Column:
+        return F.array(*[_least_shifted(hashes, by) for by in SHIFTS])
+
+    least = F.flatten(F.array(*[let(seeded(i), smallest) for i in range(2 * KEYS // len(SHIFTS))]))
+    return F.struct(F.size(codes).alias("n"), *[marks(i).alias(m) for i, m in enumerate(_marks())], let(least, _keys).alias("keys"))
+
+
 def _lines(rows: DataFrame) -> DataFrame:
     """Per line that is long enough: its document (id, a, b), number, code (ha, hb), and what near copies are found by."""
+    at = F.struct("id", "a", "b", "pos").alias("at")
     line = rows.select("id", "a", "b", F.posexplode(F.split("t", "\n")).alias("pos", "line"))
-    words = line.select("id", "a", "b", "pos", normalised(F.col("line")).alias("line")).select(
-        "id", "a", "b", "pos", F.xxhash64("line").alias("ha"), F.xxhash64(F.lit(1), "line").alias("hb"),
-        F.length("line").alias("length"), F.explode(F.split("line", " ")).alias("word"),
-    )
-    coded = words.select("id", "a", "b", "pos", "ha", "hb", "length", F.xxhash64("word").alias("code"))
-    counted = coded.groupBy("id", "a", "b", "pos", "ha", "hb").agg(
-        F.count("*").alias("n"),
-        F.first("length").alias("length"),
-        *[F.expr(f"bit_xor(if(code >> 6 & {MARKS - 1} = {i}, shiftleft(1L, cast(code & 63 as int)), 0L))").alias(f"marks{i}") for i in range(MARKS)],
-        *[F.min(F.xxhash64(F.lit(i), "code")).alias(f"m{i}") for i in range(2 * KEYS)],
-    )
-    return counted.where((F.col("n") >= LEAST_WORDS) | (F.col("length") >= LEAST_LENGTH)).select(
-        F.struct("id", "a", "b", "pos").alias("at"), F.struct("ha", "hb").alias("line"),
-        F.struct(F.col("n").cast("int").alias("n"), *_marks(), _keys().alias("keys")).alias("facts"),
-    )
+    line = line.select(at, F.explode(F.array(normalised(F.col("line")))).alias("line"))  # computed once, before the filter
+    line = line.where((F.length("line") >= LEAST_LENGTH) | (F.size(F.split("line", " ")) >= LEAST_WORDS))
+    codes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    code = F.struct(F.xxhash64("line").alias("ha"), F.xxhash64(F.lit(1), "line").alias("hb"))
+    return line.select("at", code.alias("line"), let(codes, _facts).alias("facts"))
 
 
 def _may_be_near(least: float) -> Column:
