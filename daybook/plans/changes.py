@@ -7,7 +7,7 @@ re-deliveries and late older versions change nothing and give no row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.times import duck_instant, parse_instant
@@ -15,6 +15,25 @@ from daybook.functions.times import duck_instant, parse_instant
 VALUES = ("customer_id", "order_ts", "status", "updated_ts")
 
 
+def state_rank() -> Column:
+    """What makes an order row the state of its order: the greatest of these structs."""
+    return F.struct(
+        parse_instant("updated_ts").alias("updated_ts"),
+        parse_instant("ingested_at").alias("ingested_at"),
+        "status",
+        "customer_id",
+        parse_instant("order_ts").alias("order_ts"),
+    )
+
+
+def state_differs(a: str, b: str) -> Column:
+    """Whether two states (columns of such structs) differ in a value; null equals null."""
+    differs = F.lit(False)
+    for c in VALUES:
+        differs = differs | ~F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
+    return differs
+
+
 def order_change_feed(orders: DataFrame) -> DataFrame:
     """One row per order and landing day that changed the order's state, with the state after that day.
 
@@ -23,23 +42,13 @@ def order_change_feed(orders: DataFrame) -> DataFrame:
     day are left out. Each order's rows are first reduced to the top one of each day, so an
     order with very many rows stays small.
     """
-    rank = F.struct(
-        parse_instant("updated_ts").alias("updated_ts"),
-        parse_instant("ingested_at").alias("ingested_at"),
-        "status",
-        "customer_id",
-        parse_instant("order_ts").alias("order_ts"),
-    )
     known = orders.where("order_id IS NOT NULL AND ingest_date IS NOT NULL")
-    per_day = known.groupBy("order_id", "ingest_date").agg(F.max(rank).alias("top"))
+    per_day = known.groupBy("order_id", "ingest_date").agg(F.max(state_rank()).alias("top"))
     days = Window.partitionBy("order_id").orderBy("ingest_date")
     states = per_day.withColumn("state", F.max("top").over(days.rowsBetween(Window.unboundedPreceding, 0)))
     states = states.withColumn("before", F.lag("state").over(days))
-    differs = F.lit(False)
-    for c in VALUES:
-        differs = differs | ~F.col(f"state.{c}").eqNullSafe(F.col(f"before.{c}"))
     first = F.col("before").isNull()
-    return states.where(first | differs).select(
+    return states.where(first | state_differs("state", "before")).select(
         "order_id",
         "ingest_date",
         F.when(first, "insert").otherwise("update").alias("change"),
@@ -55,7 +64,7 @@ def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     return state.select(*columns).join(last, "order_id", "left_anti").unionByName(last)
 
 
-_RANK = "updated_ts DESC NULLS LAST, ingested_at DESC NULLS LAST, status DESC NULLS LAST, customer_id DESC NULLS LAST, order_ts DESC NULLS LAST"
+STATE_RANK_SQL = "updated_ts DESC NULLS LAST, ingested_at DESC NULLS LAST, status DESC NULLS LAST, customer_id DESC NULLS LAST, order_ts DESC NULLS LAST"
 
 ORDER_CHANGE_FEED_SQL = f"""
 WITH typed AS (
@@ -66,7 +75,7 @@ WITH typed AS (
 days AS (SELECT DISTINCT order_id, ingest_date AS day FROM typed),
 states AS (
     SELECT t.*, day FROM days d JOIN typed t ON t.order_id = d.order_id AND t.ingest_date <= d.day
-    QUALIFY row_number() OVER (PARTITION BY t.order_id, day ORDER BY {_RANK}) = 1
+    QUALIFY row_number() OVER (PARTITION BY t.order_id, day ORDER BY {STATE_RANK_SQL}) = 1
 ),
 steps AS (
     SELECT *, lag(day) OVER w AS prior_day, lag(status) OVER w AS prior_status, lag(customer_id) OVER w AS prior_customer,

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.plans import activity, arrivals, baskets, changes, erasure, history, nightly
+from daybook.functions.times import shift_day_text
+from daybook.plans import activity, arrivals, baskets, changes, erasure, facts, forecast, history, masking, nightly, withdrawal
 from daybook.runners import raw_items, raw_orders
 from daybook.session import fresh_folder
 from daybook.sources import growing, landing, replay
-from daybook.sources.tables import read_named
+from daybook.sources.schemas import RAW_ORDERS
+from daybook.sources.tables import read_named, read_table
 
 
 def _landing_days(*tables: DataFrame) -> list[str]:
@@ -71,11 +73,16 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay.replay_quarantine(spark, f"{base}/quarantine", good)
 
 
-def nightly_run_both_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landing day of both sources taken to gold: revenue per order date."""
+def _nightly_tables(spark: SparkSession, folder: str) -> str:
     root = fresh_folder(spark, "nightly")
     feeds = raw_orders(spark, folder), raw_items(spark, folder), read_named(spark, folder, "landing_lines")
     nightly.run_nightly(*feeds, root, _landing_days(*feeds))
+    return root
+
+
+def nightly_run_both_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landing day of both sources taken to gold: revenue per order date."""
+    root = _nightly_tables(spark, folder)
     return spark.read.parquet(f"{root}/gold/daily_revenue").select("order_date", "orders", "items", "revenue")
 
 
@@ -89,3 +96,36 @@ def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
 def item_arrival_status(spark: SparkSession, folder: str) -> DataFrame:
     """The status of each item's order at the moment the item arrived."""
     return arrivals.item_arrival_status(raw_orders(spark, folder), raw_items(spark, folder))
+
+
+def sales_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide sales table of both sources: every current item with its order, customer and product."""
+    root = _nightly_tables(spark, folder)
+    facts.write_sales_facts(read_named(spark, folder, "customers"), read_named(spark, folder, "products"), root)
+    return read_table(spark, f"{root}/gold/sales", facts.SALES_FACTS)
+
+
+def withdraw_delivery_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdraw the delivery run with most order rows from bronze and all that is built from it."""
+    base = fresh_folder(spark, "feed-tables")
+    tables = withdrawal.FeedTables(*[f"{base}/{name}" for name in withdrawal.FeedTables.__dataclass_fields__])
+    orders = raw_orders(spark, folder)
+    withdrawal.build_tables(orders, raw_items(spark, folder), tables)
+    most = orders.where("run_id IS NOT NULL").groupBy("run_id").count().orderBy(F.col("count").desc(), "run_id").first()
+    return withdrawal.withdraw_run(spark, tables, most["run_id"] if most else "")
+
+
+def masked_dev_copy(spark: SparkSession, folder: str, key: bytes) -> DataFrame:
+    """Orders of a development copy of the shop's tables, with customer ids masked under the secret ``key``."""
+    path = f"{fresh_folder(spark, 'development')}/shop"
+    tables = masking.ShopTables(raw_orders(spark, folder), raw_items(spark, folder), read_named(spark, folder, "customers"))
+    masking.copy_masked(tables, path, key)
+    return read_table(spark, f"{path}/orders", RAW_ORDERS)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units each product is expected to sell in the last seven landing days, from what had landed before them."""
+    orders = raw_orders(spark, folder)
+    last = orders.agg(F.max("ingest_date")).first()[0]
+    day = shift_day_text(last, 1 - forecast.AHEAD)
+    return forecast.forecast_from_feeds(orders, raw_items(spark, folder), read_named(spark, folder, "products"), day)
