@@ -23,33 +23,31 @@ def _rank(node: str, turn: int) -> Column:
 def connected_groups(links: DataFrame) -> DataFrame:
     """Per node of ``links`` (columns ``u``, ``v``) the smallest node it is connected with, as ``grp``.
 
-    In each round every node joins the neighbour that a fresh random order
-    puts first, and links between nodes of one cluster vanish. The number of
-    nodes shrinks by a constant factor, so long chains need few rounds too.
-    Links and the node table stay distributed and are checkpointed each
-    round. Nodes may be of any type that can be ordered. Links with a null
-    end and links of a node to itself are ignored; without links the result
-    is empty.
+    In each round every node joins the one that a fresh random order puts
+    first among its neighbours and theirs, and links between nodes of one
+    cluster vanish. A node with its many neighbours thus becomes one at once,
+    and the nodes of a long chain shrink by a constant factor. Links and the
+    node table stay distributed and are written each round. Nodes may be of
+    any type that can be ordered. Links with a null end and links of a node to
+    itself are ignored; without links the result is empty.
     """
-    links = links.select("u", "v").where("u IS NOT NULL AND v IS NOT NULL AND u <> v").distinct().checkpoint()
+    spark = links.sparkSession
+    links = stored(spark, links.select("u", "v").where("u IS NOT NULL AND v IS NOT NULL AND u <> v").distinct(), "open-links")
     members: DataFrame | None = None
     turn = 0
     while not links.isEmpty():
         turn += 1
-        ends = links.select("u", "v").union(links.select("v", "u"))
-        joined = (
-            ends.groupBy("u")
-            .agg(F.min(_rank("v", turn)).alias("near"))
-            .select(F.col("u").alias("node"), F.least("near", _rank("u", turn))["n"].alias("head"))
-            .checkpoint()
-        )
+        ends = links.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("e")).select("e.*")
+        first = ends.groupBy("u").agg(F.min(_rank("v", turn)).alias("near")).select("u", F.least("near", _rank("u", turn)).alias("first"))
+        first = stored(spark, first, "first-neighbours")
+        # A neighbour's first one is this node or one before it, so none of its own neighbours is missed.
+        joined = ends.join(first.withColumnRenamed("u", "v"), "v").groupBy("u").agg(F.min("first").alias("near"))
+        joined = stored(spark, joined.select(F.col("u").alias("node"), F.col("near.n").alias("head")), "joined-nodes")
         if members is None:
             members = joined
         else:
             step = joined.select(F.col("node").alias("head"), F.col("head").alias("next"))
-            members = (
-                members.join(step, "head", "left").select("node", F.coalesce("next", "head").alias("head")).checkpoint()
-            )
+            members = stored(spark, members.join(step, "head", "left").select("node", F.coalesce("next", "head").alias("head")), "group-members")
         left = joined.select(F.col("node").alias("u"), F.col("head").alias("a"))
         right = joined.select(F.col("node").alias("v"), F.col("head").alias("b"))
         links = (
@@ -58,8 +56,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
             .where("a <> b")
             .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
             .distinct()
-            .checkpoint()
         )
+        links = stored(spark, links, "open-links")
     if members is None:
         return links.select(F.col("u").alias("node"), F.col("v").alias("grp"))
     least = members.groupBy("head").agg(F.min("node").alias("grp"))

@@ -161,10 +161,12 @@ def similarity(a: Column, b: Column, words: int, least: float) -> Column:
         out, at = np.zeros(len(left)), 0
         for part in slices(left, 1 << 20):
             x, xs = labelled_shingles(part, words)
-            for i in range(len(part)):
-                y, _ = labelled_shingles(right.slice(at, 1), words)
-                out[at] = aligned_share(x[xs[i] : xs[i + 1]], y, least)
-                at += 1
+            i = 0
+            for other in slices(right.slice(at, len(part)), 1 << 20):
+                y, ys = labelled_shingles(other, words)
+                for j in range(len(other)):
+                    out[at] = aligned_share(x[xs[i] : xs[i + 1]], y[ys[j] : ys[j + 1]], least)
+                    at, i = at + 1, i + 1
         return pa.array(out)
 
     return of(a, b)
