@@ -26,8 +26,9 @@ from daybook.functions.times import days_between, duck_instant, parse_instant
 from daybook.operators.guards import assert_not_empty, require_columns
 from daybook.operators.lineage import drop_columns, for_day, for_days, stamp_load
 from daybook.operators.versions import duck_latest, latest_per_key, rows_with_repeated_key
+from daybook.session import fresh_folder
 from daybook.sources.landing import landed_fields, read_landing_checked, write_landing
-from daybook.sources.partitions import replace_partitions
+from daybook.sources.partitions import replace_partitions, write_partitioned
 from daybook.sources.schemas import DROPPED_FOR_HISTORY, ITEM_COLUMNS, ORDER_COLUMNS, REQUIRED_COLUMNS
 from daybook.sources.tables import read_table
 
@@ -210,15 +211,18 @@ def run_daily_range(
 ) -> list[str]:
     """For each day from start to end in order: bronze load of the day, then its history build.
 
-    Each day's steps see only that day's rows. A day without rows fails its
+    The feed is read once, to set the rows of each day apart; each day's steps read only that day's rows. A day without rows fails its
     bronze load and the run stops there, with the earlier days done; running
     the range again gives the same tables.
     """
     spark = landing.sparkSession
     schema = landing.schema
+    require_columns(landing, REQUIRED_COLUMNS, dataset=dataset, day=start)
+    by_day = fresh_folder(spark, "landing-days")
+    write_partitioned(landing.where(F.col("ingest_date").isin(*days_between(start, end))), by_day, ["ingest_date"])
 
     def one_day(day: str) -> None:
-        ingest_bronze(landing, bronze_path, day, dataset=dataset)
+        ingest_bronze(read_table(spark, by_day, schema, day=day), bronze_path, day, dataset=dataset)
         bronze = read_table(spark, bronze_path, schema, day=day)
         build_history(bronze, history_path, day)
 
