@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from daybook.llm.exprs import split_by_keys, stored
 
-#: Members of a bucket that all others are compared with at first, and how many times more in each further round.
+#: Buckets of so few members are compared pair by pair at once; in larger ones all meet a single member first.
+SMALL = 8
+#: Members of a bucket that all others are compared with after that, and how many times more in each further round.
 HEADS = 4
-GROWTH = 16
+GROWTH = 4
 #: Members of one bucket that are compared in one task; larger buckets are spread over several.
 PART = 1000
 
@@ -82,11 +84,16 @@ def groups_in_buckets(rows: DataFrame, may: Column, linked: Callable[[DataFrame]
     parts = F.ceil(F.col("members") / PART).cast("int")
     head = F.struct("links", "id", "grp", "main", *[c for c in rows.columns if c not in ("bucket", "id")])
     grouped = members.select(F.col("id").alias("node"), "grp").limit(0)
-    below, turn = F.lit(0.0), 0
+    below, reach = F.lit(0.0), SMALL
     while not members.isEmpty():
-        upto = F.lit(float(HEADS * GROWTH**turn)) / F.col("members")
-        heads = members.where((place >= below) & (place < upto)).select("bucket", "members", head.alias("head"))
-        if turn:  # the member with most links joins what only resembles it
+        if reach == SMALL:
+            upto = F.lit(0.0)
+            large = members.where(F.col("members") > SMALL).groupBy("bucket", "members").agg(F.min_by(head, place).alias("head"))
+            heads = members.where(F.col("members") <= SMALL).select("bucket", "members", head.alias("head")).union(large)
+        else:
+            upto = F.lit(float(reach)) / F.col("members")
+            heads = members.where((place >= below) & (place < upto)).select("bucket", "members", head.alias("head"))
+            # The member with most links joins what only resembles it.
             heads = heads.union(members.groupBy("bucket", "members").agg(F.max(head).alias("head")))
         spread = heads.select("bucket", "head", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
         meets = F.when(F.col("head.main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
@@ -108,7 +115,7 @@ def groups_in_buckets(rows: DataFrame, may: Column, linked: Callable[[DataFrame]
         )
         degrees = links.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count("*").alias("more"))
         left = (
-            members.where(F.col("members") > HEADS * GROWTH**turn)
+            members.where(F.col("members") > reach)
             .drop("grp")
             .join(grouped.withColumnRenamed("node", "id"), "id", "left")
             .join(degrees, "id", "left")
@@ -123,5 +130,5 @@ def groups_in_buckets(rows: DataFrame, may: Column, linked: Callable[[DataFrame]
         )
         still = left.join(several, "bucket").withColumn("main", F.col("grp") == F.col("largest")).select(members.columns)
         members = stored(spark, still, "open-members")
-        below, turn = upto, turn + 1
+        below, reach = upto, HEADS if reach == SMALL else reach * GROWTH
     return grouped

@@ -1,97 +1,82 @@
 """Remove lines that other documents, or the same one, have already: exact ones and near copies.
 
 Letter case and punctuation at the end of words don't count; digits and operators do.
-Of a line's words the least hash under each of several seeds is kept; lines
-that agree on three of these in one of twelve sets are candidates, and the edit
-distance of their word sequences decides. All pairs of lines that agree on a set
-are compared, except where both are in one group already. Of each connected
-group of lines the first occurrence stays. Everything is DataFrame expressions.
+Of a line's words the least hash under each of several seeds is kept, where long
+words, which few lines share, tend to come first. Lines that agree on three of these in
+one of twelve sets are candidates, and the edit distance of their word sequences
+decides. All pairs of lines that agree on a set are compared, except where both
+are in one group already. Of each connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from daybook.llm import linewords
 from daybook.llm.exprs import let, split_by_keys, stored
 from daybook.llm.groups import groups_in_buckets
+from daybook.llm.linewords import LEAST_WORDS, MARKS
+from daybook.llm.wordcodes import PIECE, lists, slices
 
-#: Lines with fewer words, such as headings or closing brackets, have no near copies.
-LEAST_WORDS = 5
-#: Those that are shorter than this too are left alone altogether.
-LEAST_LENGTH = 20
-#: Letters of scripts that put no spaces between words: Thai to Lao, Burmese, Khmer, Japanese and Chinese.
-UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
 #: Share of words that near copies have in common at least, in order.
 LEAST_SIMILAR = 0.8
-#: Sets of least hashes. More of them find more of the near copies that are just similar enough.
-KEYS = 12
-#: Numbers of 64 bits that hold a line's marks: one bit for each word, by its hash.
-MARKS = 4
-#: Each 64-bit hash of a word serves as three, by its upper, middle and lower bits.
-SHIFTS = (0, 21, 42)
-
-
-def normalised(line: Column) -> Column:
-    """Lower-case words with single spaces between them, without the punctuation that follows a word.
-
-    In scripts written without spaces each letter stands for a word.
-    """
-    plain = F.regexp_replace(F.lower(line), r"(?=[.,;:!?])(?<=\p{L})[.,;:!?]+(?=\s|$)", "")
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, f"([{UNSPACED}])", " $1 "), r"\s{2,}|[^\S ]", " "))
-
-
-def _word_string(line: Column) -> Column:
-    """One character for each word, so that an edit distance counts words.
-
-    There are a million characters; two different words share one about once in a
-    million pairs.
-    """
-    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + (1 << 16)), 8, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-32")
-
-
-def _keys(least: Column) -> Column:
-    """Per set a code of three of the ``least`` hashes."""
-    sets = [(i, KEYS + i, (i + 5) % KEYS) for i in range(KEYS)]
-    return F.array(*[F.shiftright(F.xxhash64(*[F.get(least, F.lit(j)) for j in own]), 32).cast("int") for own in sets])
 
 
 def _marks() -> list[str]:
     return [f"marks{i}" for i in range(MARKS)]
 
 
-def _least_shifted(hashes: Column, by: int) -> Column:
-    return F.array_min(F.transform(hashes, lambda h: F.shiftleft(h, by)))
+def _lower_lines(text: Column) -> Column:
+    return F.concat(F.lower(text), F.lit("\n"))
 
 
-def _facts(codes: Column) -> Column:
-    """What near copies are found by, from the codes of a line's words."""
+def _line_columns(texts: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+    """The text that each line is of, and the line's other columns."""
+    lines = linewords.lines_of(texts)
+    if not len(lines.n):
+        none = pa.array([], pa.int64())
+        return lines.text, [none.cast(pa.int32()), none, none, none.cast(pa.int32()), *[none] * MARKS, pa.array([], pa.list_(pa.int32()))]
+    compared = lines.n >= LEAST_WORDS
+    keys = (linewords.line_keys(lines)[compared] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    ends = np.concatenate([[0], np.cumsum(compared)]) * linewords.KEYS
+    longs = [pa.array(x.view(np.int64)) for x in (*linewords.line_codes(lines), *linewords.line_marks(lines))]
+    numbers = [pa.array(x.astype(np.int32)) for x in (lines.pos, lines.n)]
+    return lines.text, [numbers[0], *longs[:2], numbers[1], *longs[2:], lists(keys.reshape(-1), ends)]
 
-    def marks(i: int) -> Column:
-        bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(F.lit(63).cast("long")).cast("int"))
-        own = lambda c: F.shiftright(c, 6).bitwiseAND(F.lit(MARKS - 1).cast("long")) == i
-        return F.aggregate(codes, F.lit(0).cast("long"), lambda m, c: F.when(own(c), m.bitwiseXOR(bit(c))).otherwise(m))
 
-    def seeded(seed: int) -> Column:
-        return F.transform(codes, lambda c: F.xxhash64(F.lit(seed), c))
+def _lines(rows: DataFrame) -> DataFrame:
+    """Per line that is long enough: its document (id, a, b), number, code (ha, hb), and what near copies are found by."""
+    facts = ["pos int", "ha long", "hb long", "n int", *[f"{m} long" for m in _marks()], "keys array<int>"]
+    schema = T.StructType([*rows.select("id", "a", "b").schema.fields, *T.StructType.fromDDL(", ".join(facts)).fields])
+    names = schema.fieldNames()
 
-    def smallest(hashes: Column) -> Column:
-        return F.array(*[_least_shifted(hashes, by) for by in SHIFTS])
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column(3), PIECE):
+                text, columns = _line_columns(part)
+                own = [batch.column(i).take(pa.array(text + at)) for i in range(3)]
+                at += len(part)
+                yield pa.RecordBatch.from_arrays([*own, *columns], names)
 
-    least = F.flatten(F.array(*[let(seeded(i), smallest) for i in range(2 * KEYS // len(SHIFTS))]))
-    return F.struct(F.size(codes).alias("n"), *[marks(i).alias(m) for i, m in enumerate(_marks())], let(least, _keys).alias("keys"))
+    lines = rows.where("t IS NOT NULL").select("id", "a", "b", _lower_lines(F.col("t")).alias("t")).mapInArrow(found, schema)
+    return lines.select(F.struct("id", "a", "b", "pos").alias("at"), F.struct("ha", "hb").alias("line"), F.struct("n", *_marks(), "keys").alias("facts"))
 
 
-def _lines(rows: DataFrame) -> DataFrame:
-    """Per line that is long enough: its document (id, a, b), number, code (ha, hb), and what near copies are found by."""
-    at = F.struct("id", "a", "b", "pos").alias("at")
-    line = rows.select("id", "a", "b", F.posexplode(F.split("t", "\n")).alias("pos", "line"))
-    line = line.select(at, F.explode(F.array(normalised(F.col("line")))).alias("line"))  # computed once, before the filter
-    line = line.where((F.length("line") >= LEAST_LENGTH) | (F.size(F.split("line", " ")) >= LEAST_WORDS))
-    codes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    code = F.struct(F.xxhash64("line").alias("ha"), F.xxhash64(F.lit(1), "line").alias("hb"))
-    return line.select("at", code.alias("line"), let(codes, _facts).alias("facts"))
+def _word_string(line: Column) -> Column:
+    """One character for each word of a line."""
+
+    @F.arrow_udf("string")
+    def of(lines: pa.Array) -> pa.Array:
+        return pa.array(linewords.word_strings(lines), pa.string())
+
+    return of(_lower_lines(line))
 
 
 def _may_be_near(least: float) -> Column:
@@ -124,8 +109,9 @@ def _near_lines(rows: DataFrame, distinct: DataFrame, pairs: DataFrame, least: f
     texts = (
         near_rows.join(wanted, same)
         .select(F.split("t", "\n").alias("lines"), F.explode("places").alias("p"))
-        .select("p.line", _word_string(normalised(F.get("lines", F.col("p.pos")))).alias("words"))
+        .select("p.line", F.get("lines", F.col("p.pos")).alias("words"))
         .dropDuplicates(["line"])
+        .select("line", _word_string(F.col("words")).alias("words"))
     )
     texts = stored(spark, texts, "line-words")
     most = f"cast(floor({1 - least:.6f} * greatest(length(x), length(y))) as int)"
@@ -142,7 +128,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with the same rows and columns, each text without lines that occur earlier or elsewhere.
 
     Lines of at least ``LEAST_WORDS`` words are compared; those of fewer words but
-    ``LEAST_LENGTH`` characters go only where another is equal. Of equal lines and
+    ``linewords.LEAST_LENGTH`` characters go only where another is equal. Of equal lines and
     near copies the occurrence with the least id, and there the first one,
     stays. A document that loses all its lines keeps its row with an empty
     text. Null texts stay null. Rows equal in id and text count as one document

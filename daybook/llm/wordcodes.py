@@ -91,21 +91,26 @@ def word_bounds(lowered: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all words in a row, and per text the number of its first word (one more at the end)."""
-    flat, offsets = utf8(texts)
-    lowered = LOWER[flat]
-    starts, ends, words = word_bounds(lowered, offsets)
+def span_codes(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A code of the bytes from each start to its end; spans don't overlap."""
     codes = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):  # whole words, about PIECE bytes at a time
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + PIECE, side="right")))
         low, high = int(starts[at]), int(ends[to - 1])
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_CODE[lowered[low:high]] * _power(high - low), out=sums[1:])
+        np.cumsum(_CODE[flat[low:high]] * _power(high - low), out=sums[1:])
         codes[at:to] = (sums[ends[at:to] - low] - sums[starts[at:to] - low]) * _unpower(high - low)[starts[at:to] - low]
         at = to
-    return mix(codes), words
+    return mix(codes)
+
+
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words in a row, and per text the number of its first word (one more at the end)."""
+    flat, offsets = utf8(texts)
+    lowered = LOWER[flat]
+    starts, ends, words = word_bounds(lowered, offsets)
+    return span_codes(lowered, starts, ends), words
 
 
 _KEPT: dict[int, np.ndarray] = {}

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from daybook.llm import chat_format, decontaminate, licenses, line_dedup, near_dedup, quality_rules, secrets, shard_ring, toxicity
+from daybook.llm import chat_format, decontaminate, groups, licenses, line_dedup, linewords, near_dedup, quality_rules, secrets, shard_ring, toxicity
 from daybook.llm.groups import connected_groups
 from pyspark.sql import functions as F
 
@@ -131,6 +131,36 @@ def test_equal_lines_go_in_any_script_and_short_ones_only_if_equal(spark):
     assert left == {0, 1, 4, 6, 7, 8}
 
 
+def test_lines_that_share_only_common_words_are_not_compared():
+    common = "the of and to in is it for on as".split()
+    made_up = [random.Random(i).choices(common, k=10) + words(9000 + i, 6) for i in range(2000)]
+    lines = linewords.lines_of(pa.array([" ".join(random.Random(i).sample(w, 16)) + "\n" for i, w in enumerate(made_up)]))
+    keys = linewords.line_keys(lines)
+    again = [len(keys) - len(set(keys[:, i].tolist())) for i in range(keys.shape[1])]
+    assert sum(again) < len(keys) * len(again) * 0.05
+
+
+def test_words_of_lines():
+    texts = ["a river rose, twice.", "a  river\trose twice", "3.5 , x.y z!?", "3.5 , x.y z", "水a 河", "水 a  河", "été. où", "été où", "", "a river rise twice"]
+    got = linewords.word_strings(pa.array([t + "\n" for t in texts]))
+    assert [len(g) for g in got] == [4, 4, 4, 4, 3, 3, 2, 2, 0, 4]
+    assert got[0] == got[1] and got[2] == got[3] and got[6] == got[7] and got[4] == got[5]
+    assert sum(a != b for a, b in zip(got[0], got[9])) == 1
+
+
+def test_a_large_group_of_copies_takes_few_comparisons(spark):
+    seen = []
+
+    def linked(pairs):
+        seen.append(pairs.count())
+        return pairs
+
+    rows = spark.range(600).select("id", F.explode(F.array(F.lit(1).cast("long"), F.lit(2).cast("long"))).alias("bucket"))
+    got = groups.groups_in_buckets(rows, F.lit(True), linked).collect()
+    assert {r["grp"] for r in got} == {0} and len(got) == 600
+    assert sum(seen) == 599
+
+
 def test_connected_groups_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(900, 901), (5, 5)], "u long, v long")
     got = {r["node"]: r["grp"] for r in connected_groups(links).collect()}
