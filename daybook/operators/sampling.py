@@ -3,7 +3,7 @@
 Three building blocks serve the feed synthesis and sampling jobs:
 
 * :func:`number_copies` gives each row an identity that does not depend on
-  partitioning: its values plus a copy number among identical rows. Identical
+  partitioning: its values plus a copy number among identical rows. Repeated
   rows are first counted with a partial aggregate, then expanded again in
   chunks spread over all tasks, so a group of copies holding a large share of
   the table never lands in one task.
@@ -29,13 +29,25 @@ _BUCKET_BITS = 16
 _CHUNK = 4096
 
 
+def row_code(df: DataFrame) -> list[Column]:
+    """Two hashes ``_a`` and ``_b`` that tell the rows of ``df`` apart, also where only their nulls differ."""
+    # A hash skips nulls, so which columns are null is hashed as well.
+    values = [F.col(f"`{c}`") for c in df.columns] + [F.col(f"`{c}`").isNull() for c in df.columns]
+    return [F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit(1), *values).alias("_b")]
+
+
 def number_copies(df: DataFrame, copy_col: str = "_copy", *, chunk: int = _CHUNK) -> DataFrame:
     """All rows of ``df`` with ``copy_col`` numbering identical rows 0, 1, 2, ...
 
     The multiset of rows is unchanged; (row values, copy number) is unique.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count("*").alias("_n"))
+    coded = df.withColumns({name: code for name, code in zip(("_a", "_b"), row_code(df))})
+    # Most rows occur once. Only codes are grouped to find the others, as whole rows would fill a task's memory.
+    repeated = coded.groupBy("_a", "_b").agg(F.count("*").alias("_times")).where("_times > 1")
+    marked = coded.join(repeated, ["_a", "_b"], "left")
+    single = marked.where("_times IS NULL").select(*cols, F.lit(0).cast("long").alias(copy_col))
+    counted = marked.where("_times IS NOT NULL").groupBy(*cols).agg(F.count("*").alias("_n"))
     chunks = counted.select(
         *cols,
         "_n",
@@ -45,9 +57,8 @@ def number_copies(df: DataFrame, copy_col: str = "_copy", *, chunk: int = _CHUNK
     spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
     first = F.col("_chunk") * chunk
     last = F.least(F.col("_n"), first + chunk) - 1
-    return spread.select(
-        *cols, F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias(copy_col)
-    )
+    copies = spread.select(*cols, F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias(copy_col))
+    return single.union(copies)
 
 
 def row_key(df: DataFrame, seed: int, purpose: str, copy_col: str = "_copy") -> Column:

@@ -11,11 +11,11 @@ from daybook.functions.status import next_status
 from daybook.functions.times import parse_instant
 from daybook.operators import sampling, versions
 from daybook.operators.guards import BatchRejected
-from daybook.plans import history, state
+from daybook.plans import history, quality, restatements, state
 from daybook.session import fresh_folder
 from daybook.sources import landing
 from daybook.sources.partitions import SchemaMismatch, replace_partitions
-from daybook.sources.schemas import RAW_ORDERS
+from daybook.sources.schemas import RAW_ITEMS, RAW_ORDERS
 from daybook.sources.tables import read_table
 
 COLS = list(RAW_ORDERS.fieldNames())
@@ -245,6 +245,19 @@ def test_number_copies_and_dense_index(spark):
     assert sorted(r["_idx"] for r in idx) == [0, 1, 2]
 
 
+def _plan_of(df, capsys):
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_only_repeated_rows_are_grouped_whole_to_number_copies(spark, capsys):
+    df = spark.createDataFrame([("k", None, "x"), ("k", "x", None), ("k", "x", None)], "id string, at string, remark string")
+    numbered = sampling.number_copies(df)
+    assert sorted(r["_copy"] for r in numbered.collect()) == [0, 0, 1]
+    grouped = [line for line in _plan_of(numbered, capsys).splitlines() if "Aggregate(keys=" in line]
+    assert any("remark" not in line for line in grouped)
+
+
 def test_malformed_landing_line_is_reported_not_loaded(spark):
     root = fresh_folder(spark, "test-landing")
     folder = landing.day_folder(root, "orders", "2026-01-16")
