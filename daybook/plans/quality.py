@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import ids
 from daybook.functions.times import duck_instant, parse_instant, utc_date
+from daybook.operators.sampling import row_code
 from daybook.operators.versions import duck_latest, latest_per_key
 from daybook.sources.landing import LANDING_REJECT_QUARANTINE_SQL, parse_lines, rejected_lines
 from daybook.sources.partitions import write_partitioned
@@ -42,10 +43,10 @@ def day_profile(df: DataFrame, key: str, time_columns: Sequence[str]) -> DataFra
     One chain of aggregates: per distinct row, then per (day, key), then per
     day, each carrying the counts the next one needs, so the table is read
     and shuffled once and every step is pre-aggregated before its shuffle.
+    Rows are told apart by 128 bits of hashes, which take a fraction of their memory.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_n")).withColumn(
-        "_bad", _unreadable(time_columns)
-    )
+    coded = df.select("ingest_date", key, *row_code(df), _unreadable(time_columns).alias("_bad"))
+    per_row = coded.groupBy("ingest_date", key, "_a", "_b", "_bad").agg(F.count("*").alias("_n"))
     per_key = per_row.groupBy("ingest_date", key).agg(
         F.sum("_n").alias("_k"),
         F.count("*").alias("_distinct"),

@@ -258,6 +258,12 @@ def test_only_repeated_rows_are_grouped_whole_to_number_copies(spark, capsys):
     assert any("remark" not in line for line in grouped)
 
 
+def test_day_profile_groups_codes_of_rows(spark, capsys):
+    df = spark.createDataFrame([("d", "k", "x", "y")], "ingest_date string, id string, at string, remark string")
+    grouped = [line for line in _plan_of(quality.day_profile(df, "id", ["at"]), capsys).splitlines() if "Aggregate(keys=" in line]
+    assert grouped and not any("remark" in line for line in grouped)
+
+
 def test_malformed_landing_line_is_reported_not_loaded(spark):
     root = fresh_folder(spark, "test-landing")
     folder = landing.day_folder(root, "orders", "2026-01-16")
