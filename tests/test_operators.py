@@ -264,6 +264,12 @@ def test_day_profile_groups_codes_of_rows(spark, capsys):
     assert grouped and not any("remark" in line for line in grouped)
 
 
+def test_rows_that_differ_in_where_their_nulls_are_are_no_duplicates(spark):
+    rows = [("d", "k", None, "x"), ("d", "k", "x", None), ("d", "k", "x", None), ("d", None, "y", "y")]
+    got = quality.day_profile(spark.createDataFrame(rows, "ingest_date string, id string, at string, remark string"), "id", ["at"]).first()
+    assert (got["rows"], got["distinct_rows"], got["duplicate_groups"], got["surplus_rows"], got["unreadable_times"]) == (4, 3, 1, 1, 3)
+
+
 def test_malformed_landing_line_is_reported_not_loaded(spark):
     root = fresh_folder(spark, "test-landing")
     folder = landing.day_folder(root, "orders", "2026-01-16")
