@@ -36,10 +36,15 @@ ORDER_TIEBREAK = ("customer_id", "order_ts", "status", "updated_ts", "ingest_dat
 ITEM_TIEBREAK = ("order_id", "product_id", "qty", "unit_price", "ingest_date", "run_id", "ingested_at", "source_system")
 
 
+def _upto(columns: tuple[str, ...], last: str) -> tuple[str, ...]:
+    """The tie-breaking columns as far as ``last``; later ones can't change what is read of the greatest row."""
+    return columns[: columns.index(last) + 1]
+
+
 def _order_changes(orders: DataFrame) -> DataFrame:
     """(order_id, day, counted order date or null) on each landing day the order's state changed."""
     rows = with_instants(orders.where(F.col("order_id").isNotNull()))
-    best = F.struct("_updated_ts", "_ingested_at", *ORDER_TIEBREAK, "_order_ts")
+    best = F.struct("_updated_ts", "_ingested_at", *_upto(ORDER_TIEBREAK, "status"), "_order_ts")
     day_best = rows.groupBy("order_id", F.col("ingest_date").alias("day")).agg(F.max(best).alias("_b"))
     w = Window.partitionBy("order_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = day_best.withColumn("_r", F.max("_b").over(w))
@@ -52,7 +57,7 @@ def _order_changes(orders: DataFrame) -> DataFrame:
 def _item_value_changes(items: DataFrame) -> DataFrame:
     """(order_id, day, value delta) from each item's running latest copy over landing days."""
     rows = items.withColumn("_ing", parse_instant("ingested_at"))
-    best = F.struct("_ing", *ITEM_TIEBREAK)
+    best = F.struct("_ing", *_upto(ITEM_TIEBREAK, "unit_price"))
     day_best = rows.groupBy("order_item_id", F.col("ingest_date").alias("day")).agg(F.max(best).alias("_b"))
     w = Window.partitionBy("order_item_id").orderBy("day")
     running = day_best.withColumn("_r", F.max("_b").over(w.rowsBetween(Window.unboundedPreceding, 0)))

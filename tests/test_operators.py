@@ -270,6 +270,14 @@ def test_rows_that_differ_in_where_their_nulls_are_are_no_duplicates(spark):
     assert (got["rows"], got["distinct_rows"], got["duplicate_groups"], got["surplus_rows"], got["unreadable_times"]) == (4, 3, 1, 1, 3)
 
 
+def test_restatements_carry_only_what_decides_them(spark, capsys):
+    placed = orders(spark, [("o", "CREATED", "2026-01-16T09:00:00Z", "2026-01-16", "2026-01-16T10:00:00Z")])
+    items = spark.createDataFrame([tuple(None for _ in RAW_ITEMS)], RAW_ITEMS)
+    plan = _plan_of(restatements.revenue_restatements(placed, items), capsys)
+    carried = [line for line in plan.splitlines() if "max(struct(" in line]
+    assert carried and not any("source_system" in line for line in carried)
+
+
 def test_malformed_landing_line_is_reported_not_loaded(spark):
     root = fresh_folder(spark, "test-landing")
     folder = landing.day_folder(root, "orders", "2026-01-16")
