@@ -42,9 +42,11 @@ def _line_columns(texts: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
     if not len(lines.n):
         none = pa.array([], pa.int64())
         return lines.text, [none.cast(pa.int32()), none, none, none.cast(pa.int32()), *[none] * MARKS, pa.array([], pa.list_(pa.int32()))]
-    compared = lines.n >= LEAST_WORDS
-    keys = (linewords.line_keys(lines)[compared] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    ends = np.concatenate([[0], np.cumsum(compared)]) * linewords.KEYS
+    low, high = linewords.BOTH_KINDS
+    kinds = np.stack([(lines.n >= LEAST_WORDS) & (lines.n < high), lines.n >= low], axis=1)
+    keys = np.stack([linewords.line_keys(lines, long_first) for long_first in (False, True)], axis=1)[kinds]
+    keys = (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    ends = np.concatenate([[0], np.cumsum(kinds.sum(axis=1))]) * linewords.KEYS
     longs = [pa.array(x.view(np.int64)) for x in (*linewords.line_codes(lines), *linewords.line_marks(lines))]
     numbers = [pa.array(x.astype(np.int32)) for x in (lines.pos, lines.n)]
     return lines.text, [numbers[0], *longs[:2], numbers[1], *longs[2:], lists(keys.reshape(-1), ends)]
@@ -89,7 +91,7 @@ def _may_be_near(least: float) -> Column:
 def _near_groups(rows: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
     """Groups (node, grp) of different lines that are near copies."""
     keyed = distinct.where(F.col("facts.n") >= LEAST_WORDS).select(F.col("line").alias("id"), "facts.n", *[f"facts.{m}" for m in _marks()], F.posexplode("facts.keys").alias("i", "key"))
-    keyed = keyed.select("id", "n", *_marks(), F.xxhash64("i", "key").alias("bucket"))
+    keyed = keyed.select("id", "n", *_marks(), F.xxhash64(F.col("i") % linewords.KEYS, "key").alias("bucket"))
     return groups_in_buckets(keyed, _may_be_near(least), lambda pairs: _near_lines(rows, distinct, pairs, least))
 
 

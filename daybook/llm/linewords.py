@@ -30,7 +30,7 @@ _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 _STOPS = np.isin(np.arange(256), list(b".,;:!?"))
 _SEEDS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 #: How much likelier a word is to be picked, as a power of two by its bytes: short words are mostly common ones.
-_LIKELIER = np.array([0, 0, 0, 1, 2, 3, 4, 5, 5], np.uint64)
+_LIKELIER = np.array([0, 0, 0, 1, 2, 3], np.uint64)
 
 
 def _code_points(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -80,6 +80,11 @@ def _word_spans(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return inside, np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
+#: Lines of fewer words than the second number have keys of any words, those of the first or more have keys of long words.
+#: Near copies differ in length by a fifth at most, so they always have one kind in common.
+BOTH_KINDS = (16, 20)
+
+
 @dataclass(frozen=True)
 class Lines:
     """The lines that are long enough to be compared: text and place in it, words, and the codes of all words in a row."""
@@ -134,9 +139,9 @@ def line_marks(lines: Lines) -> list[np.ndarray]:
     return [np.bitwise_xor.reduceat(np.where(cells == i, bits, np.uint64(0)), lines.firsts) for i in range(MARKS)]
 
 
-def line_keys(lines: Lines) -> np.ndarray:
-    """Per line ``KEYS`` codes, each of three words that a seeded order puts first; long words tend to come first."""
-    likelier = _LIKELIER[np.minimum(lines.sizes, len(_LIKELIER) - 1)]
+def line_keys(lines: Lines, long_first: bool = True) -> np.ndarray:
+    """Per line ``KEYS`` codes, each of three words that a seeded order puts first; long words can tend to come first."""
+    likelier = _LIKELIER[np.minimum(lines.sizes, len(_LIKELIER) - 1)] if long_first else np.uint64(0)
     least = [np.minimum.reduceat((lines.codes * seed ^ (lines.codes >> np.uint64(31))) >> likelier, lines.firsts) for seed in _SEEDS[: 2 * KEYS]]
     keys = [mix(mix(mix(least[i]) + least[KEYS + i]) + least[(i + 5) % KEYS]) for i in range(KEYS)]
     return np.stack(keys, axis=1)
