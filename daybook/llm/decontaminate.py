@@ -23,8 +23,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.exprs import split_by_keys, stored, text_key
+from daybook.llm.exprs import stored, text_key
 from daybook.llm.wordcodes import LOWER, shingle_codes, slices, utf8, word_bounds, word_codes
+from daybook.operators.split import split_by_keys
 
 WINDOW = 13
 SHINGLE = 5

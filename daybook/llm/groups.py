@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.exprs import split_by_keys, stored
+from daybook.llm.exprs import stored
+from daybook.operators.split import split_by_keys
 
 #: Buckets of so few members are compared pair by pair at once; in larger ones all meet a single member first.
 SMALL = 8

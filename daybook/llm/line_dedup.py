@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.llm import linewords
-from daybook.llm.exprs import let, split_by_keys, stored
+from daybook.llm.exprs import let, stored
 from daybook.llm.groups import groups_in_buckets
 from daybook.llm.linewords import LEAST_WORDS, MARKS
 from daybook.llm.wordcodes import PIECE, lists, slices
+from daybook.operators.split import split_by_keys
 
 #: Share of words that near copies have in common at least, in order.
 LEAST_SIMILAR = 0.8

@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.exprs import split_by_keys, stored, text_key
+from daybook.llm.exprs import stored, text_key
 from daybook.llm.groups import groups_in_buckets
 from daybook.llm.wordcodes import lists, mix, shingle_codes, slices, word_codes
+from daybook.operators.split import split_by_keys
 
 WORDS = 5
 PICKS = 2

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.split import split_by_keys
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -44,6 +46,18 @@ def latest_per_key(
     return df.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 
+def latest_of_few(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """The rows of :func:`latest_per_key`, for stored tables in which few keys repeat.
+
+    Codes of the keys tell which ones repeat. Only rows that may have such a key are
+    shuffled and ranked; all others stay as they are, in their order. ``df`` is read three times.
+    """
+    code = F.xxhash64(*keys)
+    repeated = df.groupBy(code.alias("_code")).agg(F.count("*").alias("_n")).where("_n > 1").select("_code")
+    several, single = split_by_keys(df, code, repeated)
+    return single.union(latest_per_key(several, keys, order_by))
+
+
 def repeated_keys(df: DataFrame, keys: Sequence[str], *, min_count: int = 2) -> DataFrame:
     """Keys occurring in at least ``min_count`` rows, with ``count``.
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from daybook.functions.times import days_between, duck_instant, parse_instant
 from daybook.operators.guards import assert_not_empty, require_columns
 from daybook.operators.lineage import drop_columns, for_day, for_days, stamp_load
-from daybook.operators.versions import duck_latest, latest_per_key, rows_with_repeated_key
+from daybook.operators.versions import duck_latest, latest_of_few, latest_per_key, rows_with_repeated_key
 from daybook.session import fresh_folder
 from daybook.sources.landing import landed_fields, read_landing_checked, write_landing
 from daybook.sources.partitions import replace_partitions, write_partitioned
@@ -59,7 +59,7 @@ def ingest_bronze(
     require_columns(batch, required, dataset=dataset, day=day)
     rows = for_day(batch, day)
     assert_not_empty(rows, day, dataset=dataset)
-    replace_partitions(rows.select(*batch.columns), bronze_path, [day], days_with_rows=[day])
+    replace_partitions(rows.select(*batch.columns), bronze_path, [day], days_with_rows=[day], rebalance=True)
 
 
 def ingest_bronze_days(batch: DataFrame, bronze_path: str, days: Sequence[str], *, dataset: str) -> None:
@@ -109,6 +109,19 @@ def history_rows(
     return latest_per_key(drop_columns(rows, drop), group, [parse_instant(c) for c in order_by])
 
 
+def replace_history(bronze: DataFrame, history_path: str, days: Sequence[str], keys: Sequence[str], order_by: Sequence[str]) -> None:
+    """Rebuild the history of ``days`` from rows of a stored bronze table.
+
+    The rows of :func:`history_rows`; as few keys repeat within a day, most rows go to their day's files without a shuffle.
+    """
+    if not days:
+        return
+    rows = drop_columns(bronze.where(F.col("ingest_date").isin(*days)), DROPPED_FOR_HISTORY)
+    built = latest_of_few(rows, [*keys, "ingest_date"], [parse_instant(c) for c in order_by])
+    with_rows = [r[0] for r in rows.select("ingest_date").distinct().collect()]
+    replace_partitions(stamp_load(built, F.col("ingest_date")), history_path, days, days_with_rows=with_rows)
+
+
 def history_schema(bronze_schema: T.StructType, drop: Sequence[str] = DROPPED_FOR_HISTORY) -> T.StructType:
     """Columns of a history table: bronze minus dropped ones, plus load lineage."""
     kept = [f for f in bronze_schema.fields if f.name not in set(drop)]
@@ -142,7 +155,7 @@ def build_history(
     built = stamp_load(history_rows(day_rows, keys, order_by, drop=drop), process_date, loaded_at)
     # A day with bronze rows has history rows; checking the input stops at its first row.
     with_rows = [] if day_rows.isEmpty() else [process_date]
-    replace_partitions(built, history_path, [process_date], days_with_rows=with_rows)
+    replace_partitions(built, history_path, [process_date], days_with_rows=with_rows, rebalance=True)
 
 
 def backfill_history(
@@ -166,7 +179,7 @@ def backfill_history(
     built = stamp_load(history_rows(rows, keys, order_by, drop=drop), F.col("ingest_date"), loaded_at)
     # Days with input rows are the days with history rows: one scan of the day column finds them.
     with_rows = [r[0] for r in rows.select("ingest_date").distinct().collect()]
-    replace_partitions(built, history_path, days_between(start, end), days_with_rows=with_rows)
+    replace_partitions(built, history_path, days_between(start, end), days_with_rows=with_rows, rebalance=True)
 
 
 def land_and_build(

@@ -19,40 +19,49 @@ from pyspark.sql import functions as F
 
 from daybook.operators.guards import conform_items, conform_orders
 from daybook.operators.lineage import stamp_load
-from daybook.operators.versions import duck_latest, latest_per_key
+from daybook.operators.versions import duck_latest, latest_of_few, latest_per_key
 from daybook.plans import gold, quality
 from daybook.sources.landing import LANDING_ITEMS_LOAD_SQL, COMBINED_ORDER_FEED_SQL, good_lines, landed_days, parse_lines, quarantine_rejects, rejected_lines
 from daybook.sources.partitions import replace_partitions, update_report
 from daybook.sources.schemas import ITEM_COLUMNS, ORDER_COLUMNS
-from daybook.sources.tables import read_table, staged, table_exists
+from daybook.sources.tables import CODEC, read_table, staged, table_exists
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's key, what makes one of its rows the current one, and its columns."""
+    """A feed's key, what makes one of its rows the current one, its columns, and whether keys commonly return on later days."""
 
     dataset: str
     key: str
     order_by: tuple[str, ...]
     columns: tuple[str, ...]
+    changes: bool
 
 
-ORDERS = Feed("orders", "order_id", ("updated_ts", "ingested_at", "status", "order_ts"), ORDER_COLUMNS)
-ITEMS = Feed("order_items", "order_item_id", ("ingested_at", "order_id", "qty", "unit_price"), ITEM_COLUMNS)
+ORDERS = Feed("orders", "order_id", ("updated_ts", "ingested_at", "status", "order_ts"), ORDER_COLUMNS, True)
+ITEMS = Feed("order_items", "order_item_id", ("ingested_at", "order_id", "qty", "unit_price"), ITEM_COLUMNS, False)
 
 
 def _load(feed: Feed, rows: DataFrame, root: str, days: Sequence[str]) -> None:
     """Bring bronze and history of ``days``, and the current state, to the rows of one feed."""
     spark = rows.sparkSession
-    bronze = f"{root}/bronze/{feed.dataset}"
-    replace_partitions(rows.select(*feed.columns), bronze, days)
-    loaded = read_table(spark, bronze, rows.select(*feed.columns).schema).where(F.col("ingest_date").isin(*days) & F.col(feed.key).isNotNull())
-    latest = staged(latest_per_key(loaded, [feed.key, "ingest_date"], feed.order_by), f"history-{feed.dataset}")
-    replace_partitions(stamp_load(latest, F.col("ingest_date")), f"{root}/history/{feed.dataset}", days)
-    current = f"{root}/current/{feed.dataset}"
-    known = latest.unionByName(spark.read.schema(latest.schema).parquet(current)) if table_exists(spark, current) else latest
-    # The new state is complete before it takes the old one's place; history can rebuild it at any time.
-    staged(latest_per_key(known, [feed.key], feed.order_by), f"current-{feed.dataset}").write.mode("overwrite").parquet(current)
+    bronze, past, current = (f"{root}/{zone}/{feed.dataset}" for zone in ("bronze", "history", "current"))
+    rows = rows.select(*feed.columns)
+    replace_partitions(rows, bronze, days)
+    of_days = F.col("ingest_date").isin(*days)
+    loaded = read_table(spark, bronze, rows.schema).where(of_days & F.col(feed.key).isNotNull())
+    latest = stamp_load(latest_of_few(loaded, [feed.key, "ingest_date"], feed.order_by), F.col("ingest_date"))
+    with_rows = [r[0] for r in loaded.select("ingest_date").distinct().collect()]
+    replace_partitions(latest, past, days, days_with_rows=with_rows)
+    built = read_table(spark, past, latest.schema).where(of_days).select(*feed.columns) if with_rows else loaded
+    newest = latest_per_key if feed.changes else latest_of_few
+    if table_exists(spark, current):
+        known = built.unionByName(spark.read.schema(built.schema).parquet(current))
+        # The new state is complete before it takes the old one's place; history can rebuild it at any time.
+        built = staged(newest(known, [feed.key], feed.order_by), f"current-{feed.dataset}")
+    else:
+        built = newest(built, [feed.key], feed.order_by)
+    built.write.mode("overwrite").parquet(current, compression=CODEC)
 
 
 def run_nightly(orders: DataFrame, items: DataFrame, lines: DataFrame, root: str, days: Sequence[str]) -> None:

@@ -403,7 +403,7 @@ def load_landing_lines(
     landed = landed_days(lines)
     parsed = staged(parse_lines(lines), "checked-lines")
     for dataset, path in good_paths.items():
-        replace_partitions(good_lines(parsed, dataset), path, [day for name, day in landed if name == dataset])
+        replace_partitions(good_lines(parsed, dataset), path, [day for name, day in landed if name == dataset], rebalance=True)
     quarantine_rejects(parsed, quarantine_path, landed)
 
 

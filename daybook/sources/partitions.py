@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.sources.tables import staged, table_exists
+from daybook.sources.tables import CODEC, staged, table_exists
 
 
 class SchemaMismatch(ValueError):
@@ -59,13 +59,16 @@ def replace_partitions(
     partition_column: str = "ingest_date",
     days_with_rows: Iterable[str] | None = None,
     files_per_day: int | None = None,
+    rebalance: bool = False,
 ) -> None:
     """Replace exactly the partitions ``days`` of the table at ``path`` with the rows of ``df``.
 
     Rows must belong to one of ``days``; a row of another day fails the write.
     Days without rows in ``df`` end up empty. Callers that already know which
     days have rows pass ``days_with_rows``; otherwise one scan of the
-    partition column finds them.
+    partition column finds them. Delivered feeds and stored
+    tables hold the rows of a day together and are written as they lie. Where rows
+    of many days are mixed, ``rebalance`` shuffles them, so that each day gets few files.
     """
     days = sorted(set(days))
     check_schema(df, path, partition_column)
@@ -94,7 +97,7 @@ def replace_partitions(
         # A fixed number of files per day, only on request.
         guarded = guarded.repartition(files_per_day, partition_column)
     if days_with_rows:
-        write_partitioned(guarded, path, [partition_column], rebalance=files_per_day is None)
+        write_partitioned(guarded, path, [partition_column], rebalance=rebalance and files_per_day is None)
     empty = [f"{path}/{partition_column}={day}" for day in days if day not in days_with_rows]
     empty_partitions(df, empty, [partition_column])
 
@@ -123,7 +126,7 @@ def write_partitioned(
         out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
-        .parquet(path)
+        .parquet(path, compression=CODEC)
     )
 
 

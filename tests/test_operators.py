@@ -314,3 +314,12 @@ def test_recent_days_lookback(spark):
         landing.write_landing(orders(spark, [("A", "PAID", f"{day}T10:00:00Z", day, ing)]), root, "orders", day)
     got = landing.read_recent_days(spark, root, "orders", "2026-01-16", RAW_ORDERS)
     assert sorted(r["ingest_date"] for r in got.collect()) == ["2026-01-13", "2026-01-15"]
+
+
+def test_latest_of_few_keeps_the_rows_of_latest_per_key_and_ranks_only_repeated_keys(spark, capsys):
+    rows = [(f"k{i}", i, "x") for i in range(50)] + [("k7", 9, "x"), ("k7", 9, "y"), ("k8", None, "z"), (None, 1, "x"), (None, 2, None)]
+    df = spark.createDataFrame(rows, "id string, at int, remark string")
+    got, want = (f(df, ["id"], ["at"]) for f in (versions.latest_of_few, versions.latest_per_key))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    plan = _plan_of(got, capsys)
+    assert plan.index("Union") < plan.index("Window")
