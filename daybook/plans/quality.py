@@ -1,9 +1,7 @@
 """Data-quality measures of the landed feeds.
 
-Every measure is a grouped aggregate built so that a hot key, or a large
-group of identical copies, is collapsed by partial aggregation before any
-shuffle: rows are first counted per distinct row, then per key, then per
-day, each step much smaller than the one before.
+Every measure is a grouped aggregate: rows are first counted per distinct
+row, then per key, then per day, each step much smaller than the one before.
 """
 
 from __future__ import annotations
@@ -40,24 +38,27 @@ def day_profile(df: DataFrame, key: str, time_columns: Sequence[str]) -> DataFra
     distinct_rows, duplicate_groups (distinct rows occurring twice or more),
     surplus_rows (rows minus distinct rows) and unreadable_times.
 
-    One chain of aggregates: per distinct row, then per (day, key), then per
-    day, each carrying the counts the next one needs, so the table is read
-    and shuffled once and every step is pre-aggregated before its shuffle.
-    Rows are told apart by 128 bits of hashes, which take a fraction of their memory.
+    Rows are told apart by hashes of their keys and of all their columns. These are
+    shuffled once, before anything is grouped: as most rows differ, grouping them where
+    they are read would hold nearly all in memory. Rows without a key are spread by their own hash.
     """
-    coded = df.select("ingest_date", key, *row_code(df), _unreadable(time_columns).alias("_bad"))
-    per_row = coded.groupBy("ingest_date", key, "_a", "_b", "_bad").agg(F.count("*").alias("_n"))
-    per_key = per_row.groupBy("ingest_date", key).agg(
+    none = F.col(key).isNull()
+    whole, other = row_code(df)
+    coded = df.select(
+        "ingest_date", none.alias("_none"), F.when(none, other).otherwise(F.xxhash64(key)).alias("_key"), whole, _unreadable(time_columns).alias("_bad")
+    ).repartition("ingest_date", "_key")
+    per_row = coded.groupBy("ingest_date", "_key", "_none", "_a").agg(F.count("*").alias("_n"), F.count_if("_bad").alias("_bad"))
+    per_key = per_row.groupBy("ingest_date", "_key", "_none").agg(
         F.sum("_n").alias("_k"),
         F.count("*").alias("_distinct"),
-        F.count(F.when(F.col("_n") >= 2, 1)).alias("_groups"),
-        F.sum(F.when(F.col("_bad"), F.col("_n")).otherwise(F.lit(0))).alias("_bad_rows"),
+        F.count_if(F.col("_n") >= 2).alias("_groups"),
+        F.sum("_bad").alias("_bad_rows"),
     )
     per_day = per_key.groupBy("ingest_date").agg(
         F.sum("_k").alias("rows"),
-        F.count("*").alias("distinct_keys"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_k"))), F.lit(0)).alias("null_keys"),
-        F.count(F.when(F.col(key).isNotNull() & (F.col("_k") >= 2), 1)).alias("repeated_keys"),
+        (F.count_if(~F.col("_none")) + F.max(F.col("_none").cast("int"))).alias("distinct_keys"),
+        F.sum(F.when(F.col("_none"), F.col("_k")).otherwise(F.lit(0))).alias("null_keys"),
+        F.count_if(~F.col("_none") & (F.col("_k") >= 2)).alias("repeated_keys"),
         F.sum("_distinct").alias("distinct_rows"),
         F.sum("_groups").alias("duplicate_groups"),
         (F.sum("_k") - F.sum("_distinct")).alias("surplus_rows"),

@@ -323,3 +323,11 @@ def test_latest_of_few_keeps_the_rows_of_latest_per_key_and_ranks_only_repeated_
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     plan = _plan_of(got, capsys)
     assert plan.index("Union") < plan.index("Window")
+
+
+def test_day_profile_groups_nothing_before_its_shuffle(spark, capsys):
+    df = spark.createDataFrame([("d", "k", "x"), ("d", None, "x"), ("d", None, "x"), ("d", None, None)], "ingest_date string, id string, at string")
+    profile = quality.day_profile(df, "id", ["at"])
+    assert "Aggregate" not in _plan_of(profile, capsys).rsplit("Exchange", 1)[1]
+    got = profile.first()
+    assert (got["rows"], got["distinct_keys"], got["null_keys"], got["repeated_keys"], got["distinct_rows"]) == (4, 2, 3, 0, 3)
