@@ -16,6 +16,7 @@ from daybook.functions.times import utc_date
 from daybook.operators.versions import duck_latest
 from daybook.plans import gold, nightly
 from daybook.sources.landing import COMBINED_ORDER_FEED_SQL, LANDING_ITEMS_LOAD_SQL
+from daybook.sources.tables import CODEC
 
 #: Columns of the stored table.
 SALES_FACTS = T.StructType(
@@ -36,7 +37,9 @@ def sales_facts(orders: DataFrame, items: DataFrame, customers: DataFrame, produ
     placed = orders.select("order_id", utc_date("order_ts").alias("order_date"), "status", "customer_id")
     catalog = products.select("product_id", "product_name", "category")
     lines = items.select("order_item_id", "order_id", "product_id", F.col("qty").cast("bigint").alias("qty"), "unit_price")
-    known = lines.join(placed.join(who, "customer_id", "left"), "order_id", "left").join(catalog, "product_id", "left")
+    # Rows of a date are brought together before they take on the catalog's texts, which are sent to all tasks.
+    dated = lines.join(placed.join(who, "customer_id", "left"), "order_id", "left").hint("rebalance", "order_date")
+    known = dated.join(catalog, "product_id", "left")
     return known.select(
         "order_item_id", "order_id", "order_date", "status", "customer_id", "country_code", "segment",
         "product_id", "product_name", "category", "qty", "unit_price",
@@ -51,7 +54,7 @@ def write_sales_facts(customers: DataFrame, products: DataFrame, root: str) -> N
     orders, items = (spark.read.parquet(f"{root}/current/{feed.dataset}") for feed in (nightly.ORDERS, nightly.ITEMS))
     facts = sales_facts(orders, items, customers, products)
     # All partitions are replaced, as an order can leave a date that then has none.
-    facts.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date").parquet(f"{root}/gold/sales")
+    facts.write.mode("overwrite").partitionBy("order_date").parquet(f"{root}/gold/sales", compression=CODEC)
 
 
 _ITEM_FEED = f"""

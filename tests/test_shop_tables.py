@@ -168,3 +168,13 @@ def test_forecast_beats_last_week(spark, folder):
         ours = sum((v - actual.get(k, 0)) ** 2 for k, v in got.items())
         naive = sum((known.get((p, d - dt.timedelta(7)), 0) - actual.get((p, d), 0)) ** 2 for p, d in got)
         assert ours <= 0.8 * naive
+
+
+def test_sales_facts_take_on_catalog_texts_after_their_shuffles(spark, capsys):
+    orders = spark.createDataFrame([], "order_id string, order_ts timestamp, status string, customer_id string")
+    items = spark.createDataFrame([], RAW_ITEMS)
+    customers = spark.createDataFrame([], "customer_id string, country_code string, segment string")
+    products = spark.createDataFrame([], "product_id string, product_name string, category string")
+    facts.sales_facts(orders, items, customers, products).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join [product_id") < plan.index("REBALANCE")
