@@ -8,7 +8,6 @@ again. Rows to be kept are written aside before a day is replaced.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,13 +41,6 @@ def _without(rows: DataFrame, gone: DataFrame, customer: Column | None = None) -
     return rows.join(gone, "order_id", "left_anti").select(*rows.columns)
 
 
-def _rebuild(bronze: DataFrame, history_path: str, days: Sequence[str], keys: Sequence[str], order_by: Sequence[str]) -> None:
-    if days:
-        rows = bronze.where(F.col("ingest_date").isin(*days))
-        built = history.stamp_load(history.history_rows(rows, keys, order_by), F.col("ingest_date"))
-        replace_partitions(built, history_path, days)
-
-
 def erase_customer(spark: SparkSession, tables: CustomerTables, customer_id: str) -> DataFrame:
     """Remove the customer ``customer_id`` (exact text) from all tables; return each table's row counts before and after.
 
@@ -76,11 +68,11 @@ def erase_customer(spark: SparkSession, tables: CustomerTables, customer_id: str
         kept = staged(_without(items().where(F.col("ingest_date").isin(*days)), gone), "kept-items")
         replace_partitions(kept, tables.bronze_order_items, days)
     days = _days(item_history().join(gone, "order_id", "left_semi"))
-    _rebuild(items(), tables.order_items_history, days, history.ITEM_KEYS, history.ITEM_VERSION_ORDER)
+    history.replace_history(items(), tables.order_items_history, days, history.ITEM_KEYS, history.ITEM_VERSION_ORDER)
 
     held = lambda rows: rows.where(theirs).select("ingest_date").union(rows.join(gone, "order_id", "left_semi").select("ingest_date"))
     days = _days(held(order_history()))
-    _rebuild(_without(orders(), gone, theirs), tables.orders_history, days, history.ORDER_KEYS, history.ORDER_VERSION_ORDER)
+    history.replace_history(_without(orders(), gone, theirs), tables.orders_history, days, history.ORDER_KEYS, history.ORDER_VERSION_ORDER)
 
     if not reads["customers"]().where(theirs).isEmpty():
         kept = staged(reads["customers"]().where(~F.coalesce(theirs, F.lit(False))), "kept-customers")

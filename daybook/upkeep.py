@@ -37,13 +37,13 @@ def stored_customer_tables(spark: SparkSession, folder: str) -> erasure.Customer
     base = fresh_folder(spark, "customer-tables")
     tables = erasure.CustomerTables(*[f"{base}/{name}" for name in erasure.CustomerTables.__dataclass_fields__])
     orders, items = raw_orders(spark, folder), raw_items(spark, folder)
-    for rows, bronze, past, dataset, keys, order in (
+    for rows, bronze, past, dataset, keys, order_by in (
         (orders, tables.bronze_orders, tables.orders_history, "orders", history.ORDER_KEYS, history.ORDER_VERSION_ORDER),
         (items, tables.bronze_order_items, tables.order_items_history, "order_items", history.ITEM_KEYS, history.ITEM_VERSION_ORDER),
     ):
         days = _landing_days(rows)
         history.ingest_bronze_days(rows, bronze, days, dataset=dataset)
-        history.backfill_history(rows, past, days[0], days[-1], keys=keys, order_by=order)
+        history.replace_history(read_table(spark, bronze, rows.schema), past, days, keys, order_by)
     read_named(spark, folder, "customers").write.parquet(tables.customers)
     return tables
 

@@ -306,3 +306,18 @@ def test_rolling_customers_are_near_the_exact_numbers(spark):
     want = {d: tuple(len(set().union(*[c for e, c in days.items() if 0 <= (d - e).days < n])) for n in (1, 7, 30)) for d in days}
     assert set(got) == set(want)
     assert all(abs(g - w) <= 0.05 * w for d in want for g, w in zip(got[d], want[d]))
+
+
+def test_history_of_stored_days_is_rebuilt_without_shuffling_them_whole(spark, monkeypatch, capsys):
+    feed = read_named(spark, data_dir("odd"), "raw_orders")
+    days = sorted(r[0] for r in feed.select("ingest_date").distinct().collect())
+    past, written = fresh_folder(spark, "history-test"), []
+    whole = history.replace_partitions
+    monkeypatch.setattr(history, "replace_partitions", lambda df, *args, **how: (written.append(df), whole(df, *args, **how)))
+    for some in (days, days[1:3], []):
+        history.replace_history(feed, past, some, history.ORDER_KEYS, history.ORDER_VERSION_ORDER)
+    got = read_table(spark, past, history.history_schema(RAW_ORDERS)).drop("_loaded_at", "process_date")
+    assert rows_of_spark(got) == rows_of_spark(history.history_rows(feed, history.ORDER_KEYS, history.ORDER_VERSION_ORDER))
+    written[0].explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Union") < plan.index("Window")
