@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.status import is_open
 from daybook.functions.times import duck_instant, parse_instant
-from daybook.operators.versions import duck_latest, latest_per_key
+from daybook.operators.versions import duck_latest, latest_of_few, latest_per_key
 
 STATE_COLUMNS = ("order_id", "customer_id", "order_ts", "status", "updated_ts", "ingest_date", "ingested_at")
 ITEM_STATE_COLUMNS = ("order_item_id", "order_id", "product_id", "qty", "unit_price", "ingest_date", "ingested_at")
@@ -64,7 +64,7 @@ def orders_as_of(raw: DataFrame, day: str) -> DataFrame:
 def current_items(raw_items: DataFrame) -> DataFrame:
     """One row per ``order_item_id``: the copy that arrived last, arrival read as an instant."""
     rows = raw_items.select(*ITEM_STATE_COLUMNS).withColumn("_ingested_at", parse_instant("ingested_at"))
-    latest = latest_per_key(rows, ["order_item_id"], ["_ingested_at"])
+    latest = latest_of_few(rows, ["order_item_id"], ["_ingested_at"])
     return latest.select(
         "order_item_id",
         "order_id",

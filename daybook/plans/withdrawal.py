@@ -44,10 +44,10 @@ _STATE = T.StructType([T.StructField(c, T.TimestampType() if c in ("order_ts", "
 
 def build_tables(orders: DataFrame, items: DataFrame, tables: FeedTables) -> None:
     """Bronze with all rows of both feeds, and the tables built from it."""
-    for rows, (bronze, past, _, keys, order_by) in zip((orders, items), _FEEDS):
-        write_partitioned(rows, getattr(tables, bronze), ["ingest_date"])
-        built = history.stamp_load(history.history_rows(rows, keys, order_by), F.col("ingest_date"))
-        write_partitioned(built, getattr(tables, past), ["ingest_date"])
+    for rows, (bronze, past, schema, keys, order_by) in zip((orders, items), _FEEDS):
+        write_partitioned(rows, getattr(tables, bronze), ["ingest_date"], rebalance=False)
+        stored = read_table(orders.sparkSession, getattr(tables, bronze), schema)
+        history.replace_history(stored, getattr(tables, past), _days(stored), keys, order_by)
     write_partitioned(state.current_orders(orders), tables.orders_state, ["ingest_date"])
     current = read_table(orders.sparkSession, tables.orders_state, _STATE)
     update_report(gold.daily_revenue(current, state.current_items(items)), tables.daily_revenue, "order_date")
@@ -88,14 +88,13 @@ def withdraw_run(spark: SparkSession, tables: FeedTables, run_id: str) -> DataFr
         return report
 
     for name, past, _, keys, order_by in _FEEDS:
-        rows = kept[name].where(F.col("ingest_date").isin(*days[name]))
         if days[name]:
-            built = history.stamp_load(history.history_rows(rows, keys, order_by), F.col("ingest_date"))
-            replace_partitions(built, getattr(tables, past), days[name])
+            history.replace_history(kept[name], getattr(tables, past), days[name], keys, order_by)
 
     touched = report.select("order_id")
     stored = read_table(spark, tables.orders_state, _STATE)
-    now = staged(state.current_orders(kept["bronze_orders"].join(touched, "order_id", "left_semi")), "states-without-run")
+    now = state.current_orders(kept["bronze_orders"].join(touched, "order_id", "left_semi"))
+    now = staged(now.hint("rebalance", "ingest_date"), "states-without-run")
     moved = sorted({*_days(stored.join(touched, "order_id", "left_semi")), *_days(now)})
     if moved:
         others = stored.where(F.col("ingest_date").isin(*moved)).join(touched, "order_id", "left_anti")

@@ -178,3 +178,13 @@ def test_sales_facts_take_on_catalog_texts_after_their_shuffles(spark, capsys):
     facts.sales_facts(orders, items, customers, products).explain()
     plan = capsys.readouterr().out
     assert plan.index("Join [product_id") < plan.index("REBALANCE")
+
+
+def test_current_items_rank_only_items_that_came_again(spark, capsys):
+    at = lambda hour: f"2026-01-16T{hour:02d}:00:00Z"
+    rows = [(i, "o", "p", qty, 1.0, "2026-01-16", "run", at(hour), "shop") for i, qty, hour in (("a", 1, 9), ("b", 2, 9), ("b", 3, 11), ("b", 4, 10))]
+    current = state.current_items(spark.createDataFrame(rows, RAW_ITEMS))
+    assert {r["order_item_id"]: r["qty"] for r in current.collect()} == {"a": 1, "b": 3}
+    current.explain()
+    plan = capsys.readouterr().out
+    assert "Union" in plan and plan.index("Union") < plan.index("Window")
