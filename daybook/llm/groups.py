@@ -13,8 +13,8 @@ from daybook.operators.split import split_by_keys
 #: Buckets of so few members are compared pair by pair at once; in larger ones all meet a single member first.
 SMALL = 8
 #: Members of a bucket that all others are compared with after that, and how many times more in each further round.
-HEADS = 4
-GROWTH = 4
+HEADS = 32
+GROWTH = 64
 #: Members of one bucket that are compared in one task; larger buckets are spread over several.
 PART = 1000
 
@@ -67,35 +67,42 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return members.join(least, "head").select("node", "grp")
 
 
+def in_shared_buckets(rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose ``bucket`` occurs more than once, with its number of ``members``."""
+    shared = stored(rows.sparkSession, rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "shared-buckets")
+    maybe, _ = split_by_keys(rows, F.xxhash64("bucket"), shared.select(F.xxhash64("bucket")))
+    return maybe.join(shared, "bucket")
+
+
 def groups_in_buckets(rows: DataFrame, may: Column, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected groups (node, grp) of the members of common buckets, as if all pairs in a bucket were compared.
 
-    ``rows`` has ``bucket``, ``id`` and what ``may`` reads: a cheap condition on
+    ``rows`` has ``bucket``, ``id``, perhaps the bucket's number of ``members``, and what ``may`` reads: a cheap condition on
     a member and a ``head`` (the same columns as a struct) that must hold for
     linked ones. ``linked`` keeps those rows of a table of pairs (``u``, ``v`` and
     others) that are links. Members that are in one group already aren't compared.
-    In a bucket where most members are in one group, these only meet the rest.
+    In a large bucket all meet the member with the most company in its buckets
+    first: an original shares more of them with its copies than these do with each
+    other. The group it then has only meets the rest.
     """
     spark = rows.sparkSession
-    shared = stored(spark, rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "shared-buckets")
-    maybe, _ = split_by_keys(rows, F.xxhash64("bucket"), shared.select(F.xxhash64("bucket")))
-    members = maybe.join(shared, "bucket").withColumns({"links": F.lit(0).cast("long"), "grp": F.col("id"), "main": F.lit(False)})
+    members = rows if "members" in rows.columns else in_shared_buckets(rows)
     members = stored(spark, members, "members")
+    company = members.groupBy("id").agg(F.sum("members").alias("company"))
+    members = stored(spark, members.join(company, "id").withColumns({"grp": F.col("id"), "main": F.lit(False)}), "open-members")
     place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
     parts = F.ceil(F.col("members") / PART).cast("int")
-    head = F.struct("links", "id", "grp", "main", *[c for c in rows.columns if c not in ("bucket", "id")])
+    head = F.struct("company", "id", "grp", "main", *[c for c in rows.columns if c not in ("bucket", "id", "members")])
     grouped = members.select(F.col("id").alias("node"), "grp").limit(0)
     below, reach = F.lit(0.0), SMALL
     while not members.isEmpty():
         if reach == SMALL:
             upto = F.lit(0.0)
-            large = members.where(F.col("members") > SMALL).groupBy("bucket", "members").agg(F.min_by(head, place).alias("head"))
+            large = members.where(F.col("members") > SMALL).groupBy("bucket", "members").agg(F.max(head).alias("head"))
             heads = members.where(F.col("members") <= SMALL).select("bucket", "members", head.alias("head")).union(large)
         else:
             upto = F.lit(float(reach)) / F.col("members")
             heads = members.where((place >= below) & (place < upto)).select("bucket", "members", head.alias("head"))
-            # The member with most links joins what only resembles it.
-            heads = heads.union(members.groupBy("bucket", "members").agg(F.max(head).alias("head")))
         spread = heads.select("bucket", "head", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
         meets = F.when(F.col("head.main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
         spread = spread.select("bucket", "head", "part", F.explode(meets).alias("main"))
@@ -114,19 +121,11 @@ def groups_in_buckets(rows: DataFrame, may: Column, linked: Callable[[DataFrame]
             .union(step.join(grouped, "node", "left_anti").select("node", "grp")),
             "groups",
         )
-        degrees = links.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count("*").alias("more"))
-        left = (
-            members.where(F.col("members") > reach)
-            .drop("grp")
-            .join(grouped.withColumnRenamed("node", "id"), "id", "left")
-            .join(degrees, "id", "left")
-            .withColumns({"links": F.col("links") + F.coalesce("more", F.lit(0)), "grp": F.coalesce("grp", "id")})
-            .select(members.columns)
-        )
-        left = stored(spark, left, "members")
+        left = members.where(F.col("members") > reach).drop("grp").join(grouped.withColumnRenamed("node", "id"), "id", "left")
+        left = stored(spark, left.withColumn("grp", F.coalesce("grp", "id")).select(members.columns), "members")
         several = (
             left.groupBy("bucket")
-            .agg(F.min("grp").alias("a"), F.max("grp").alias("b"), F.max_by("grp", "links").alias("largest"))
+            .agg(F.min("grp").alias("a"), F.max("grp").alias("b"), F.max_by("grp", F.struct("company", "id")).alias("largest"))
             .where("a < b")
         )
         still = left.join(several, "bucket").withColumn("main", F.col("grp") == F.col("largest")).select(members.columns)

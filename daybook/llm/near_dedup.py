@@ -10,8 +10,8 @@ are similar enough form groups.
 Equal texts are represented by one of them. Of the documents that agree on a
 sketch every pair is compared, except where both are known to be in one group
 already. So that this is soon known of large groups, their members are compared
-with a few of them first, then with the one that has most near copies so far
-and with ever more others, until the set is one group or all are compared.
+first with the one that shares most sketches with others, then with ever more
+others, until the set is one group or all are compared.
 Before texts are read, a bit map of each document's shingles tells most pairs
 that can't be similar enough.
 """

@@ -161,6 +161,19 @@ def test_a_large_group_of_copies_takes_few_comparisons(spark):
     assert sum(seen) == 599
 
 
+def test_copies_meet_the_original_that_shares_most_buckets_first(spark):
+    seen = []
+
+    def linked(pairs):
+        seen.append(pairs.count())
+        return pairs.where("u = 300 OR v = 300")
+
+    places = [(b, 300) for b in range(10)] + [(b, i) for i in range(600) if i != 300 for b in (i % 10, (i * 7 + 3) % 10)]
+    got = groups.groups_in_buckets(spark.createDataFrame(places, "bucket long, id long"), F.lit(True), linked).collect()
+    assert {r["grp"] for r in got} == {0} and len(got) == 600
+    assert sum(seen) == 599
+
+
 def test_connected_groups_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(900, 901), (5, 5)], "u long, v long")
     got = {r["node"]: r["grp"] for r in connected_groups(links).collect()}
