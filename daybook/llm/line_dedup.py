@@ -1,127 +1,127 @@
 """Remove lines that other documents, or the same one, have already: exact ones and near copies.
 
 Letter case and punctuation at the end of words don't count; digits and operators do.
-Of a line's words the least hash under each of several seeds is kept, where long
-words, which few lines share, tend to come first. Lines that agree on three of these in
-one of twelve sets are candidates, and the edit distance of their word sequences
-decides. All pairs of lines that agree on a set are compared, except where both
-are in one group already. Of each connected group of lines the first occurrence stays.
+Near copies share runs of words: between their changes lie at least three equal words
+in a row, or four in lines of 16 words or more. Of each line's runs those with the
+least hashes are kept, all of them in lines of up to 14 words. Lines that share one are
+candidates, and the edit distance of their word sequences decides. All pairs of lines
+that share a run are compared, except where both are in one group already. Of each
+connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from daybook.llm import linewords
 from daybook.llm.exprs import let, stored
-from daybook.llm.groups import groups_in_buckets
-from daybook.llm.linewords import LEAST_WORDS, MARKS
-from daybook.llm.wordcodes import PIECE, lists, slices
+from daybook.llm.groups import groups_in_buckets, in_shared_buckets
 from daybook.operators.split import split_by_keys
 
 #: Share of words that near copies have in common at least, in order.
 LEAST_SIMILAR = 0.8
-
-
-def _marks() -> list[str]:
-    return [f"marks{i}" for i in range(MARKS)]
-
-
-def _lower_lines(text: Column) -> Column:
-    return F.concat(F.lower(text), F.lit("\n"))
-
-
-def _line_columns(texts: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
-    """The text that each line is of, and the line's other columns."""
-    lines = linewords.lines_of(texts)
-    if not len(lines.n):
-        none = pa.array([], pa.int64())
-        return lines.text, [none.cast(pa.int32()), none, none, none.cast(pa.int32()), *[none] * MARKS, pa.array([], pa.list_(pa.int32()))]
-    low, high = linewords.BOTH_KINDS
-    kinds = np.stack([(lines.n >= LEAST_WORDS) & (lines.n < high), lines.n >= low], axis=1)
-    keys = np.stack([linewords.line_keys(lines, long_first) for long_first in (False, True)], axis=1)[kinds]
-    keys = (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    ends = np.concatenate([[0], np.cumsum(kinds.sum(axis=1))]) * linewords.KEYS
-    longs = [pa.array(x.view(np.int64)) for x in (*linewords.line_codes(lines), *linewords.line_marks(lines))]
-    numbers = [pa.array(x.astype(np.int32)) for x in (lines.pos, lines.n)]
-    return lines.text, [numbers[0], *longs[:2], numbers[1], *longs[2:], lists(keys.reshape(-1), ends)]
+#: Lines with fewer words, such as headings or closing brackets, have no near copies.
+LEAST_WORDS = 5
+#: Those that are shorter than this too are left alone altogether.
+LEAST_LENGTH = 20
+#: Runs of each length that a line is found by. More of them find more of the near copies that are just similar enough.
+KEYS = 12
+#: Lines of fewer words than the second number are found by runs of three words, those of the first or more by runs of four.
+#: Near copies differ in length by a fifth at most, so they always have one kind in common.
+BOTH_KINDS = (16, 20)
+#: Numbers of 64 bits that hold a line's marks: one bit for each word, by its hash.
+MARKS = 4
+
+#: Letters of scripts that put no spaces between words: Thai to Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF])"
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """Per line that is long enough: its document (id, a, b), number, code (ha, hb), and what near copies are found by."""
-    facts = ["pos int", "ha long", "hb long", "n int", *[f"{m} long" for m in _marks()], "keys array<int>"]
-    schema = T.StructType([*rows.select("id", "a", "b").schema.fields, *T.StructType.fromDDL(", ".join(facts)).fields])
-    names = schema.fieldNames()
+    """Per line that is long enough: its document and number (``at``), code (``line``), words (``l``) and their number (``n``).
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for part in slices(batch.column(3), PIECE):
-                text, columns = _line_columns(part)
-                own = [batch.column(i).take(pa.array(text + at)) for i in range(3)]
-                at += len(part)
-                yield pa.RecordBatch.from_arrays([*own, *columns], names)
+    Words are in lower case with one space between them, without punctuation after their last letter.
+    """
+    bare = F.regexp_replace(F.lower("t"), r"[.,;:!?]+(?=\s|\z)(?<=\p{L}[.,;:!?]{1,99})", "")
+    lines = rows.where("t IS NOT NULL").select("id", "a", "b", F.posexplode(F.split(bare, "\n")).alias("pos", "l"))
+    # The patterns are slow, and few lines need them: letters of these scripts take three bytes.
+    unspaced = F.when(F.octet_length("l") > F.length("l") + 1, F.regexp_replace("l", _UNSPACED, " $1 ")).otherwise(F.col("l"))
+    lines = lines.withColumn("l", unspaced)
+    odd = [F.contains("l", F.lit(space)) for space in ("  ", "\t", "\x0b", "\f", "\r")]
+    spaced = F.trim(F.when(reduce(or_, odd), F.regexp_replace("l", r"[ \t\x0B\f\r]+", " ")).otherwise(F.col("l")))
+    # Exploding an array of one keeps the filter below from repeating all this.
+    lines = lines.select("id", "a", "b", "pos", F.explode(F.array(spaced)).alias("l"))
+    lines = lines.withColumn("n", F.length("l") - F.length(F.replace("l", F.lit(" "), F.lit(""))) + 1)
+    long = lines.where((F.length("l") >= LEAST_LENGTH) | (F.col("n") >= LEAST_WORDS))
+    code = F.struct(F.xxhash64("l").alias("ha"), F.xxhash64(F.lit(1), F.col("l")).alias("hb"))
+    return long.select(F.struct("id", "a", "b", "pos").alias("at"), code.alias("line"), "l", "n")
+
+
+def _with_runs(lines: DataFrame) -> DataFrame:
+    """``lines`` with the hashes of the runs of words that near copies are found by (``runs``) instead of their words."""
+    n, codes, twos = F.col("n"), F.col("codes"), F.col("twos")
+    both = lambda a, b: F.xxhash64(a, b)
+    low, high = BOTH_KINDS
+    none = F.array().cast("array<bigint>")
+
+    def least(every: Column, size: int) -> Column:
+        return F.slice(F.sort_array(F.array_distinct(F.slice(every, 1, F.greatest(n - (size - 1), F.lit(0))))), 1, KEYS)
+
+    threes = F.when((n >= LEAST_WORDS) & (n < high), least(F.zip_with(twos, F.slice(codes, 3, n), both), 3)).otherwise(none)
+    fours = F.when(n >= low, least(F.zip_with(twos, F.slice(twos, 3, n), both), 4)).otherwise(none)
+    # Of five words with the third changed no three in a row are left.
+    five = F.when(n == LEAST_WORDS, F.array(F.xxhash64(F.lit(5), F.get(twos, F.lit(0)), F.get(twos, F.lit(3))))).otherwise(none)
+    return (
+        lines.withColumn("codes", F.transform(F.split("l", " "), lambda word: F.xxhash64(word)))
+        .withColumn("twos", F.zip_with("codes", F.slice("codes", 2, n), both))
+        .select("at", "line", "n", F.concat(five, threes, fours).alias("runs"))
+    )
 
-    lines = rows.where("t IS NOT NULL").select("id", "a", "b", _lower_lines(F.col("t")).alias("t")).mapInArrow(found, schema)
-    return lines.select(F.struct("id", "a", "b", "pos").alias("at"), F.struct("ha", "hb").alias("line"), F.struct("n", *_marks(), "keys").alias("facts"))
 
+def _word_string(codes: Column) -> Column:
+    """One character for each word of a line, so that an edit distance counts words.
 
-def _word_string(line: Column) -> Column:
-    """One character for each word of a line."""
+    There are a million characters; two different words share one about once in a million pairs.
+    """
+    point = lambda code: F.lpad(F.hex(code.bitwiseAND(F.lit((1 << 20) - 1)) + (1 << 16)), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(codes, point), "")), "UTF-32")
 
-    @F.arrow_udf("string")
-    def of(lines: pa.Array) -> pa.Array:
-        return pa.array(linewords.word_strings(lines), pa.string())
 
-    return of(_lower_lines(line))
+def _marks(i: int) -> Column:
+    """A bit map of a line's words (``codes``) in cell ``i``; a bit tells whether the words with it are odd in number."""
+    bit = f"if(pmod(c, {MARKS}) = {i}, shiftleft(1L, cast(shiftrightunsigned(c, 58) as int)), 0L)"
+    return F.expr(f"aggregate(codes, 0L, (m, c) -> m ^ {bit})").alias(f"marks{i}")
 
 
 def _may_be_near(least: float) -> Column:
     """Whether a line and a head can be near copies by their word counts, and by the marks, of which a changed word changes two at most."""
     most = F.floor(F.lit(round(1 - least, 6)) * F.greatest("n", "head.n"))
-    changed = sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"head.{m}"))) for m in _marks()), F.lit(0))
+    changed = sum((F.bit_count(F.col(f"marks{i}").bitwiseXOR(F.col(f"head.marks{i}"))) for i in range(MARKS)), F.lit(0))
     return (F.abs(F.col("n") - F.col("head.n")) <= most) & (changed <= most * 2)
 
 
-def _near_groups(rows: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
+def _near_groups(rows: DataFrame, lines: DataFrame, repeated: DataFrame, least: float) -> DataFrame:
     """Groups (node, grp) of different lines that are near copies."""
-    keyed = distinct.where(F.col("facts.n") >= LEAST_WORDS).select(F.col("line").alias("id"), "facts.n", *[f"facts.{m}" for m in _marks()], F.posexplode("facts.keys").alias("i", "key"))
-    keyed = keyed.select("id", "n", *_marks(), F.xxhash64(F.col("i") % linewords.KEYS, "key").alias("bucket"))
-    return groups_in_buckets(keyed, _may_be_near(least), lambda pairs: _near_lines(rows, distinct, pairs, least))
-
-
-def _near_lines(rows: DataFrame, distinct: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """The ``pairs`` (u, v) of lines whose words are near enough."""
     spark = rows.sparkSession
-    wanted = (
-        pairs.select(F.explode(F.array("u", "v")).alias("line"))
-        .distinct()
-        .join(distinct.select("line", "first"), "line")
-        .groupBy(F.col("first.id").alias("wid"), F.col("first.a").alias("wa"), F.col("first.b").alias("wb"))
-        .agg(F.collect_list(F.struct("line", "first.pos")).alias("places"))
-    )
-    wanted = stored(spark, wanted, "line-places")
-    near_rows, _ = split_by_keys(rows, F.col("a"), wanted.select("wa"))
-    same = near_rows["id"].eqNullSafe(wanted["wid"]) & (near_rows["a"] == wanted["wa"]) & (near_rows["b"] == wanted["wb"])
-    texts = (
-        near_rows.join(wanted, same)
-        .select(F.split("t", "\n").alias("lines"), F.explode("places").alias("p"))
-        .select("p.line", F.get("lines", F.col("p.pos")).alias("words"))
-        .dropDuplicates(["line"])
-        .select("line", _word_string(F.col("words")).alias("words"))
-    )
-    texts = stored(spark, texts, "line-words")
+    several, single = split_by_keys(lines.where(F.col("n") >= LEAST_WORDS), F.col("line.ha"), repeated.select("line.ha"))
+    distinct = single.select("line", "runs").union(several.select("line", "runs").dropDuplicates(["line"]))
+    shared = stored(spark, in_shared_buckets(distinct.select("line", F.explode("runs").alias("bucket"))), "shared-runs")
+    found, _ = split_by_keys(_lines(rows), F.col("line.ha"), shared.select("line.ha"))
+    codes = found.select("line", "n", F.transform(F.split("l", " "), lambda w: F.xxhash64(w)).alias("codes"))
+    words = codes.select("line", "n", _word_string(F.col("codes")).alias("words"), *[_marks(i) for i in range(MARKS)])
+    words = stored(spark, words.dropDuplicates(["line"]), "line-words")
+    members = shared.join(words.drop("words"), "line").withColumnRenamed("line", "id")
+    return groups_in_buckets(members, _may_be_near(least), lambda pairs: _near_lines(words, pairs, least))
+
+
+def _near_lines(words: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` (u, v) of lines whose words are near enough."""
     most = f"cast(floor({1 - least:.6f} * greatest(length(x), length(y))) as int)"
     near = (
-        pairs.join(texts.select(F.col("line").alias("u"), F.col("words").alias("x")), "u")
-        .join(texts.select(F.col("line").alias("v"), F.col("words").alias("y")), "v")
-        .where(f"abs(length(x) - length(y)) <= {most}")
+        pairs.join(words.select(F.col("line").alias("u"), F.col("words").alias("x")), "u")
+        .join(words.select(F.col("line").alias("v"), F.col("words").alias("y")), "v")
         .where(f"levenshtein(x, y, {most}) >= 0")
     )
     return near.drop("x", "y")
@@ -131,7 +131,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with the same rows and columns, each text without lines that occur earlier or elsewhere.
 
     Lines of at least ``LEAST_WORDS`` words are compared; those of fewer words but
-    ``linewords.LEAST_LENGTH`` characters go only where another is equal. Of equal lines and
+    ``LEAST_LENGTH`` characters go only where another is equal. Of equal lines and
     near copies the occurrence with the least id, and there the first one,
     stays. A document that loses all its lines keeps its row with an empty
     text. Null texts stay null. Rows equal in id and text count as one document
@@ -145,20 +145,15 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = full.select(
         F.col("r").getField(id_col).alias("id"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"), text.alias("t")
     )
-    lines = stored(spark, _lines(rows), "lines")
-    distinct = stored(
-        spark,
-        lines.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n"), F.first("facts").alias("facts")),
-        "distinct-lines",
-    )
-    groups = _near_groups(rows, distinct, least)
-    classed = distinct.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
-        "line", "first", "n", F.coalesce("grp", "line").alias("grp")
-    )
-    repeated = classed.groupBy("grp").agg(F.min("first").alias("stays"), F.sum("n").alias("n")).where("n > 1")
-    repeated = stored(spark, classed.select("line", "grp").join(repeated, "grp").select("line", "stays"), "repeated-lines")
+    lines = stored(spark, _with_runs(_lines(rows)), "lines")
+    repeated = stored(spark, lines.groupBy("line").agg(F.count("*").alias("times")).where("times > 1").select("line"), "repeated-lines")
+    groups = _near_groups(rows, lines, repeated, least).withColumnRenamed("node", "line")
+    alone = repeated.join(groups, "line", "left_anti").select("line", F.col("line").alias("grp"))
+    classes = stored(spark, groups.select("line", "grp").union(alone), "line-groups")
+    maybe, _ = split_by_keys(lines.select("at", "line"), F.col("line.ha"), classes.select("line.ha"))
+    places = stored(spark, maybe.join(classes, "line").select("at", "grp"), "line-places")
     gone = (
-        lines.join(repeated, "line")
+        places.join(places.groupBy("grp").agg(F.min("at").alias("stays")), "grp")
         .where(~F.col("at").eqNullSafe(F.col("stays")))
         .groupBy(F.col("at.id").alias("gid"), F.col("at.a").alias("ga"), F.col("at.b").alias("gb"))
         .agg(F.collect_set("at.pos").alias("gone"))

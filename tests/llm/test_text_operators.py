@@ -111,6 +111,15 @@ def test_near_copies_of_short_lines_and_of_one_common_line_go(spark):
     assert len(left) <= 201 + 6
 
 
+def test_every_near_copy_of_a_short_line_goes_wherever_it_differs(spark):
+    sizes = [5 + i % 10 for i in range(600)]
+    lines = [(2 * i, " ".join(words(5000 + i, n))) for i, n in enumerate(sizes)]
+    copies = [(2 * i + 1, " ".join(changed(words(5000 + i, n), i, n // 5))) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(lines + copies, "doc_id long, text string")
+    left = {r["doc_id"] for r in line_dedup.remove_repeated_lines(docs).where("text <> ''").collect()}
+    assert left == set(range(0, 1200, 2))
+
+
 def test_lines_that_differ_in_numbers_or_operators_stay(spark):
     lines = ["On 3 May 1990 the river rose 12 cm", "On 7 May 2004 the river rose 95 cm", "a + b = c * d", "a - b = c / d"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
